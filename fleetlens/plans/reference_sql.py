@@ -408,6 +408,106 @@ FROM ({DECODED_ALERTS}) d GROUP BY 1, 2""",
 }
 
 
+
+_ALERT_VIEW_COLS = ("alertId, alertType, eventId, roverId, eventTime, latitude, longitude, "
+                    "airQualityIndex, airQualityRaw, batteryPercent")
+
+# The feed over all pushes: a push more than 300 s after the previous one starts
+# a new run; the feed is the newest 100 pushes of the last run, empty once the
+# last push is more than 300 s old.
+ALERT_FEED_AT = f"""
+WITH pushes AS (
+  SELECT *, row_number() OVER (ORDER BY ingestTime DESC, "partition" DESC, "offset" DESC) AS newest,
+         coalesce(epoch_us(ingestTime) - epoch_us(lag(ingestTime) OVER (
+             ORDER BY ingestTime, "partition", "offset")) > 300000000, false) AS starts_run
+  FROM ({DECODED_ALERTS}) d),
+runs AS (SELECT *, sum(CAST(starts_run AS INTEGER)) OVER (ORDER BY ingestTime, "partition", "offset"
+                                                      ROWS UNBOUNDED PRECEDING) AS run FROM pushes),
+last_run AS (SELECT * FROM runs WHERE run = (SELECT max(run) FROM runs)
+             AND epoch_us({AS_OF}) - (SELECT max(epoch_us(ingestTime)) FROM runs) <= 300000000)
+SELECT CAST(newest AS INTEGER) AS feedRank, {ALERT_COLS} FROM last_run WHERE newest <= 100
+"""
+
+LATEST_ALERTS_VIEW = f"""
+SELECT CAST(row_number() OVER (ORDER BY eventTime DESC, feedRank ASC) AS INTEGER) AS viewRank,
+       {_ALERT_VIEW_COLS}
+FROM ({ALERT_FEED_AT}) f WHERE feedRank <= 20
+"""
+
+
+def _age(ts, as_of=AS_OF):
+    s = f"CAST(greatest(0, floor((epoch_ms({as_of}) - epoch_ms({ts})) / 1000 + 0.5)) AS BIGINT)"
+    return (f"CASE WHEN {ts} IS NULL THEN '--' WHEN {s} < 60 THEN CAST({s} AS VARCHAR) || 's ago' "
+            f"ELSE CAST(CAST(floor({s} / 60 + 0.5) AS BIGINT) AS VARCHAR) || 'm ago' END")
+
+
+_BATCH_FLEETS = f"""
+WITH b AS (SELECT batch_id AS b, max(ingestTime) AS snap_at FROM fleet_states GROUP BY batch_id),
+cur AS (SELECT * EXCLUDE (rn) FROM (
+          SELECT b.b, b.snap_at, f.*, row_number() OVER (PARTITION BY b.b, f.roverId
+                                                        ORDER BY f.batch_id DESC) AS rn
+          FROM b JOIN fleet_states f ON f.batch_id <= b.b) x WHERE rn = 1),
+live AS (SELECT * FROM cur WHERE epoch_us(snap_at) - epoch_us(ingestTime) <= 300000000 AND {VALID}),
+fleets AS (
+  SELECT b, snap_at, roverId, lat, lon, airQualityIndex,
+         CASE WHEN epoch_us(snap_at) - epoch_us(lastSeenUtc) > 30000000
+                   AND coalesce(status <> 'Dead', true) THEN 'Stale' ELSE status END AS status
+  FROM live)
+"""
+
+FLEET_SUMMARY_PER_BATCH = _BATCH_FLEETS + """
+SELECT b.b AS batch_id, count(f.roverId) AS total,
+""" + ", ".join(
+    f"count(f.roverId) FILTER (WHERE CASE WHEN f.status IS NULL OR f.status = '' THEN 'stale' "
+    f"ELSE lower(f.status) END = '{k}') AS {k}" for k in ("healthy", "warning", "stale", "dead")) + """
+FROM b LEFT JOIN fleets f ON f.b = b.b GROUP BY b.b
+"""
+
+AQI_TRACE = _BATCH_FLEETS + """
+SELECT b AS batch_id, roverId, airQualityIndex,
+  CASE WHEN lon IS NOT NULL THEN least(greatest(50 + (lon - 21.0122) / 0.06 * 50, 3), 97) END AS x,
+  CASE WHEN lat IS NOT NULL THEN least(greatest(50 - (lat - 52.2297) / 0.06 * 50, 3), 97) END AS y,
+  128 - 128 * CASE WHEN airQualityIndex IS NOT NULL
+                   THEN least(greatest((airQualityIndex - 50) / 90, 0), 1) END AS hue
+FROM fleets ORDER BY b DESC, encode(roverId) DESC LIMIT 900
+"""
+
+LAKE_ROWS = (f"SELECT {PARSED_COLS}, CAST(eventTime AS DATE) AS eventDate FROM ({PARSED_RAW}) p")
+
+SQL.update({
+    "alert_feed_at": ALERT_FEED_AT,
+    "latest_alerts_view": LATEST_ALERTS_VIEW,
+    "alert_report": f"""
+SELECT viewRank, alertType, coalesce(lower(alertType), '') AS typeKey, roverId, airQualityIndex,
+       round(batteryPercent, 1) AS battery,
+       CASE WHEN eventTime IS NULL THEN '--' ELSE strftime(eventTime, '%H:%M:%S') END AS clock,
+       {_age('eventTime')} AS age
+FROM ({LATEST_ALERTS_VIEW}) v""",
+    "fleet_position_forecast": f"""
+SELECT roverId,
+       CASE WHEN status = 'Dead' THEN lat ELSE lat2 END AS latNow,
+       CASE WHEN status = 'Dead' THEN lon
+            ELSE lon + d * sin(radians(h)) / (111320 * cos(radians(lat2))) END AS lonNow,
+       CASE WHEN status = 'Dead' THEN batteryPercent
+            WHEN batteryPercent IS NULL THEN NULL
+            ELSE greatest(0, batteryPercent - 0.03 * dt) END AS batteryNow
+FROM (SELECT *, lat + d * cos(radians(h)) / 111320 AS lat2 FROM (
+        SELECT *, ((headingDegrees % 360) + 360) % 360 AS h, speedMetersPerSecond * dt AS d FROM (
+          SELECT *, greatest(0, (epoch_us({AS_OF}) - epoch_us(lastSeenUtc)) / 1e6) AS dt
+          FROM ({FLEET_VIEW}) v) a) b) c""",
+    "fleet_summary_per_batch": FLEET_SUMMARY_PER_BATCH,
+    "aqi_trace": AQI_TRACE,
+    "lake_backfill": LAKE_ROWS,
+    "telemetry_ingest_job": LAKE_ROWS,
+    "alert_store_job": f"SELECT {ALERT_COLS} FROM ({DECODED_ALERTS}) d",
+    "alert_feed_stream": SQL["recent_alerts"],
+    "latest_state_stream": LATEST_ROVER_STATE,
+    "compact_state_store": STORED_CURRENT,
+    "replay_lake_to_clean_topic": None,
+})
+SQL.pop("replay_lake_to_clean_topic")
+
+
 def all_statements() -> dict[str, str]:
     return dict(SQL)
 
