@@ -15,20 +15,21 @@ from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions import parse_instant, year_one
-from fleetlens.operators.ingest import single_object
+from fleetlens.operators.ingest import parse_once, single_object
 
 _CORRUPT = "_corrupt_record"
 
 
 def _decode(envelopes: DataFrame, wire: T.StructType) -> DataFrame:
-    text = F.col("value").cast("string")
+    text = F.col("_text")
     with_corrupt = T.StructType(wire.fields + [T.StructField(_CORRUPT, T.StringType())])
     # The corrupt-record column is named explicitly so that the optimizer cannot
     # narrow the parse to the fields in use and let mistyped messages through.
     record = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE",
                                               "columnNameOfCorruptRecord": _CORRUPT})
     df = envelopes.select("partition", "offset", F.col("timestamp").alias("ingestTime"),
-                          F.when(single_object(text), record).alias("r"))
+                          F.col("value").cast("string").alias("_text"))
+    df = parse_once(df, F.when(single_object(text), record), "r")
     r = F.col("r")
     event_time = parse_instant(r["eventTime"])
     ok = (r.isNotNull() & r[_CORRUPT].isNull()

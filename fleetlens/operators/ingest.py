@@ -17,8 +17,19 @@ MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def single_object(text: Column) -> Column:
-    """Text that starts with '{' and ends with '}' (surrounding whitespace allowed)."""
-    return F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
+    """Text that starts with '{' and ends with '}' (surrounding JSON whitespace allowed)."""
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+
+
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Adds the parsed struct ``name`` so that it is computed once per row.
+
+    A filter on a parsed field would otherwise be pushed below the projection
+    and parse every message a second time; exploding a one-element array keeps
+    the parse in a single operator.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
 def to_json_utc(fields: list[Column], timestamp_format: str = MILLIS_FORMAT) -> Column:
@@ -28,11 +39,11 @@ def to_json_utc(fields: list[Column], timestamp_format: str = MILLIS_FORMAT) ->
 
 
 def _raw_payload(envelopes: DataFrame) -> DataFrame:
-    text = F.col("value").cast("string")
-    return envelopes.select(
+    df = envelopes.select(
         "partition", "offset", F.col("key").cast("string").alias("kafkaKey"),
-        F.col("timestamp").alias("kafkaTimestamp"), text.alias("json"),
-        F.when(single_object(text), F.from_json(text, schemas.RAW_PARSE)).alias("p"))
+        F.col("timestamp").alias("kafkaTimestamp"), F.col("value").cast("string").alias("json"))
+    text = F.col("json")
+    return parse_once(df, F.when(single_object(text), F.from_json(text, schemas.RAW_PARSE)), "p")
 
 
 def parse_raw_envelopes(envelopes: DataFrame) -> DataFrame:
