@@ -209,6 +209,11 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, first_batch: int = MIDWA
     return R.snapshot_diff(_fleet_at(versions, first_batch), _fleet_at(versions, second_batch))
 
 
+def fleet_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fleet view after every stored batch (batch_id, asOf and the 12 state fields)."""
+    return R.fleet_at_batches(t.state_versions(spark, tables_dir))
+
+
 def aqi_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last 900 rover positions across fleet snapshots, coloured by AQI."""
     return R.aqi_trace(t.state_versions(spark, tables_dir))

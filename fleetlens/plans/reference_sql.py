@@ -455,6 +455,19 @@ fleets AS (
   FROM live)
 """
 
+FLEET_HISTORY = _BATCH_FLEETS.replace(
+    "SELECT b, snap_at, roverId, lat, lon, airQualityIndex,",
+    "SELECT b, snap_at, roverId, lat, lon, headingDegrees, speedMetersPerSecond, batteryPercent, "
+    "airQualityIndex, lastSeenUtc, processedSequence, lastEventId, "
+    "CASE WHEN epoch_us(snap_at) - epoch_us(lastSeenUtc) > 30000000 "
+    "AND coalesce(status <> 'Dead', true) AND NOT list_contains(coalesce(activeAlerts, []::VARCHAR[]), "
+    "'STALE_ROVER') THEN list_append(coalesce(activeAlerts, []::VARCHAR[]), 'STALE_ROVER') "
+    "ELSE coalesce(activeAlerts, []::VARCHAR[]) END AS activeAlerts,") + """
+SELECT b AS batch_id, snap_at AS asOf, roverId, lat, lon, headingDegrees, speedMetersPerSecond,
+       batteryPercent, airQualityIndex, lastSeenUtc, status, activeAlerts, processedSequence,
+       lastEventId FROM fleets
+"""
+
 FLEET_SUMMARY_PER_BATCH = _BATCH_FLEETS + """
 SELECT b.b AS batch_id, count(f.roverId) AS total,
 """ + ", ".join(
@@ -501,6 +514,8 @@ FROM (SELECT *, lat + d * cos(radians(h)) / 111320 AS lat2 FROM (
     "telemetry_ingest_job": LAKE_ROWS,
     "alert_store_job": f"SELECT {ALERT_COLS} FROM ({DECODED_ALERTS}) d",
     "alert_feed_stream": SQL["recent_alerts"],
+    "alert_counts_stream": SQL["alert_counts_per_10min"],
+    "fleet_history": FLEET_HISTORY,
     "latest_state_stream": LATEST_ROVER_STATE,
     "compact_state_store": STORED_CURRENT,
     "replay_lake_to_clean_topic": None,
