@@ -9,7 +9,8 @@ from fleetlens import config as C
 from fleetlens.functions import aqi_band, dead_reckon, instant, micros_between
 from fleetlens.functions.timecols import MICROS_PER_SECOND
 from fleetlens.operators.ordered import time_bucket, with_previous
-from fleetlens.operators.state import _health_cols, fill_reading_defaults, to_fleet_state
+from fleetlens.operators.state import (
+    _health_cols, fill_reading_defaults, to_fleet_state, with_newest_before)
 
 LAKE_ORDER = ["eventTime", "kafkaTimestamp", "eventId", "json"]
 
@@ -115,26 +116,25 @@ def battery_drain_rate_per_rover(lake: DataFrame) -> DataFrame:
     return once.groupBy("roverId").agg(
         F.count(F.lit(1)).alias("readings"),
         (-F.regr_slope(F.col("b"), hours)).alias("drainPerHour"),
-        F.countDistinct("t").alias("_times")).select(
-        "roverId", "readings",
-        F.when(F.col("_times") >= 2, F.col("drainPerHour")).alias("drainPerHour"))
+        (F.min("t") < F.max("t")).alias("_spread")).select(
+        "roverId", "readings", F.when(F.col("_spread"), F.col("drainPerHour")).alias("drainPerHour"))
 
 
-def stale_episodes(flags: DataFrame, as_of, stale_after_seconds: float = C.STALE_AFTER_SECONDS,
+def stale_episodes(decoded: DataFrame, as_of, stale_after_seconds: float = C.STALE_AFTER_SECONDS,
                    bucket_seconds: int = C.SCAN_BUCKET_SECONDS) -> DataFrame:
     """Every stretch of more than the limit without an accepted reading, per rover.
 
     Accepted readings are those not out of order with an event time after the
-    epoch.  A rover silent since its last reading has an open episode
-    (resumedAt null) when ``as_of`` is past the limit.
+    epoch; for them the newest earlier event time of the rover is exactly the
+    previous accepted reading, so one ordered scan finds every gap.  A rover
+    silent since its last reading has an open episode (resumedAt null) when
+    ``as_of`` is past the limit.
     """
     limit = int(stale_after_seconds * MICROS_PER_SECOND)
-    acc = flags.where(~F.col("outOfOrder") & (F.col("eventTime") > F.timestamp_micros(F.lit(0))))
-    acc = acc.select("roverId", "eventTime")
-    scanned = with_previous(acc, ["roverId"], [F.col("eventTime")], ["eventTime"],
-                            time_bucket(F.col("eventTime"), bucket_seconds))
-    gaps = (scanned.where(micros_between(F.col("eventTime"), F.col("prev_eventTime")) > F.lit(limit))
-            .select("roverId", F.timestamp_micros(F.unix_micros("prev_eventTime") + F.lit(limit))
+    rows = with_newest_before(decoded, bucket_seconds)
+    acc = rows.where(~F.col("outOfOrder") & (F.col("eventTime") > F.timestamp_micros(F.lit(0))))
+    gaps = (acc.where(micros_between(F.col("eventTime"), F.col("newestBefore")) > F.lit(limit))
+            .select("roverId", F.timestamp_micros(F.unix_micros("newestBefore") + F.lit(limit))
                     .alias("staleFrom"), F.col("eventTime").alias("resumedAt")))
     last = acc.groupBy("roverId").agg(F.max("eventTime").alias("t"))
     open_ = (last.where(micros_between(instant(as_of), F.col("t")) > F.lit(limit))

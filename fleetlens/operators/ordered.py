@@ -9,6 +9,8 @@ across buckets through a small per-bucket summary table.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,17 +68,34 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], carry: li
     return d.drop(_BK, "_scan_pos", "_scan_before", *["_scan_lag_" + c for c in carry])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's reliable checkpoint folder.
+
+    Used where a result feeds two branches of a plan: both then read the same
+    stored rows, and a lost executor re-reads them instead of recomputing.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        from fleetlens.session import storage_root
+
+        sc.setCheckpointDir(posixpath.join(storage_root(df.sparkSession), "rdd-checkpoints"))
+    return df.checkpoint(eager=True)
+
+
 def with_position(df: DataFrame, order: list[str], name: str = "rank",
                   partitions: int | None = None) -> DataFrame:
     """1-based position of each row in ascending ``order``, computed in parallel.
 
     Rows are range-partitioned on the order, each partition numbers its rows,
     and a table of per-partition counts (one row per partition, so its size is
-    bounded by the partition count) supplies the offsets.
+    bounded by the partition count) supplies the offsets.  The input is
+    materialized first so that the counting pass and the numbering pass see the
+    same rows in the same partitions.
     """
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tagged = df.repartitionByRange(n, *order).withColumn("_pos_part", F.spark_partition_id())
+    tagged = materialize(df.repartitionByRange(n, *order)).withColumn(
+        "_pos_part", F.spark_partition_id())
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pos_part", F.coalesce(F.sum("_pos_n").over(before), F.lit(0))

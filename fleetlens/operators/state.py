@@ -96,13 +96,24 @@ def flag_out_of_order(decoded: DataFrame,
     eventTime is at or before M.  The running maximum is computed per time bucket
     of arrival and combined across buckets.
     """
+    scanned = with_newest_before(decoded, bucket_seconds)
+    return scanned.select("partition", "offset", "roverId", "eventId", "eventTime", "outOfOrder")
+
+
+def with_newest_before(decoded: DataFrame,
+                       bucket_seconds: int = C.SCAN_BUCKET_SECONDS) -> DataFrame:
+    """Decoded readings of known rovers with ``newestBefore`` (M) and ``outOfOrder``.
+
+    For an accepted reading M is also the event time of the rover's previous
+    accepted reading, since accepted event times only grow.
+    """
     rows = decoded.where(F.col("roverId").isNotNull())
     value = F.when(_after_epoch(F.col("eventTime")), F.col("eventTime"))
     scanned = with_prefix_max(rows, ["roverId"], [F.col(c) for c in ARRIVAL], value,
-                              time_bucket(F.col("ingestTime"), bucket_seconds), "_m")
-    flag = F.coalesce(F.col("_m").isNotNull() & (F.col("eventTime") <= F.col("_m")), F.lit(False))
-    return scanned.select("partition", "offset", "roverId", "eventId", "eventTime",
-                          flag.alias("outOfOrder"))
+                              time_bucket(F.col("ingestTime"), bucket_seconds), "newestBefore")
+    flag = F.coalesce(F.col("newestBefore").isNotNull()
+                      & (F.col("eventTime") <= F.col("newestBefore")), F.lit(False))
+    return scanned.withColumn("outOfOrder", flag)
 
 
 def out_of_order_per_rover(flags: DataFrame) -> DataFrame:

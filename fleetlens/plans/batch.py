@@ -109,7 +109,7 @@ def active_rovers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_episodes(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE) -> DataFrame:
     """Event-time stretches of silence longer than the stale limit, per rover."""
-    return H.stale_episodes(ST.flag_out_of_order(t.decoded_clean(spark, tables_dir)), as_of)
+    return H.stale_episodes(t.decoded_clean(spark, tables_dir), as_of)
 
 
 def merge_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,24 +176,30 @@ def fleet_state_view(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE)
     return ST.fleet_state_view(t.state_versions(spark, tables_dir), as_of)
 
 
+def _live(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    """The fleet view's rows without its rank (reports do not need the order)."""
+    current = ST.current_stored_states(t.state_versions(spark, tables_dir))
+    return ST.live_states(current, instant(as_of))
+
+
 def fleet_summary(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE) -> DataFrame:
     """One-row fleet health summary."""
-    return R.fleet_summary(fleet_state_view(spark, tables_dir, as_of))
+    return R.fleet_summary(_live(spark, tables_dir, as_of))
 
 
 def roster_report(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE) -> DataFrame:
     """Per-rover roster lines."""
-    return R.roster_report(fleet_state_view(spark, tables_dir, as_of), as_of)
+    return R.roster_report(_live(spark, tables_dir, as_of), as_of)
 
 
 def rover_map_positions(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE) -> DataFrame:
     """Grid positions and AQI colours of live rovers."""
-    return R.rover_map_positions(fleet_state_view(spark, tables_dir, as_of))
+    return R.rover_map_positions(_live(spark, tables_dir, as_of))
 
 
 def fleet_position_forecast(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE) -> DataFrame:
     """Dead-reckoned positions of the fleet now."""
-    return R.fleet_position_forecast(fleet_state_view(spark, tables_dir, as_of), as_of)
+    return R.fleet_position_forecast(_live(spark, tables_dir, as_of), as_of)
 
 
 def _fleet_at(versions: DataFrame, batch_id: int) -> DataFrame:

@@ -30,14 +30,30 @@ def _split_file(path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan with fewer splits than task slots over all slots.
+
+    A captured topic is often one large file (one row group): its JSON payloads
+    would then be parsed by a single task.  Scans that already have at least as
+    many splits as slots are returned unchanged, so large inputs pay no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_topic(spark: SparkSession, path: str | None = None, *, servers: str | None = None,
-               topic: str | None = None, options: dict | None = None) -> DataFrame:
+               topic: str | None = None, options: dict | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """A topic as a batch DataFrame of envelopes (key, value, topic, partition, offset, timestamp)."""
     if servers:
         opts = {"startingOffsets": "earliest", "endingOffsets": "latest"}
+        if min_partitions:
+            opts["minPartitions"] = str(min_partitions)
         opts.update(_kafka_options(servers, topic, options))
         return spark.read.format("kafka").options(**opts).load().select(*schemas.ENVELOPE.names)
-    return spark.read.schema(schemas.ENVELOPE).parquet(path)
+    return spread(spark.read.schema(schemas.ENVELOPE).parquet(path))
 
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, *,

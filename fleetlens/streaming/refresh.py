@@ -18,6 +18,7 @@ from fleetlens import config as C
 from fleetlens.operators.alerts import alert_feed_at, latest_alerts_view
 from fleetlens.operators.decode import decode_alert_records
 from fleetlens.operators.reports import fleet_summary
+from fleetlens.operators.ordered import materialize
 from fleetlens.operators.state import fleet_state_view
 from fleetlens.sources.stores import read_state_versions, read_versions, write_version
 from fleetlens.sources.topics import read_topic
@@ -49,6 +50,7 @@ def start_fleet_refresh(tick_stream: DataFrame, states_path: str, alerts_path: s
         spark = batch.sparkSession
         as_of = batch.agg(F.max("timestamp")).scalar()
         view = fleet_state_view(read_state_versions(spark, states_path), as_of)
+        view = materialize(view)
         write_version(view.withColumn("snapshotTime", as_of), posixpath.join(root, "fleet_view"),
                       batch_id)
         write_version(fleet_summary(view).withColumn("snapshotTime", as_of),
