@@ -91,8 +91,7 @@ def dedupe_stream_watermark(spark: SparkSession, tables_dir: str, root: str | No
     root = root or fresh_location(spark, "dedupe-stream")
     raw = t.topic_stream(spark, tables_dir, "raw_messages")
     await_all([event_time_jobs.start_dedupe_stream(raw, root)])
-    probe = I.parse_raw_envelopes(t.raw_topic(spark, tables_dir))
-    return event_time_jobs.read_deduped(spark, root, probe.schema)
+    return event_time_jobs.read_deduped(spark, root, schemas.PARSED_ENVELOPE)
 
 
 def stale_rover_events_stream(spark: SparkSession, tables_dir: str,

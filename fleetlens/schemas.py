@@ -92,3 +92,7 @@ def _decoded(wire: T.StructType, names: list[str]) -> T.StructType:
 DECODED_ALERT = _decoded(ALERT_WIRE, DECODED_ALERT_COLUMNS)
 DECODED_CLEAN = _decoded(CLEAN_WIRE, DECODED_CLEAN_COLUMNS)
 ALERT_FEED = T.StructType([T.StructField("feedRank", I)] + DECODED_ALERT.fields)
+
+# A parsed raw message with its envelope position (what de-duplication keeps).
+PARSED_ENVELOPE = T.StructType([T.StructField("partition", I), T.StructField("offset", L)]
+                               + [f for f in LAKE.fields if f.name != "eventDate"])

@@ -17,19 +17,36 @@ from fleetlens import schemas
 
 def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
     """Store ``rows`` as version ``batch_id``; a retried batch replaces its own folder."""
-    rows.drop("batch_id").write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    rows.drop("batch_id").write.mode("overwrite").parquet(version_path(path, batch_id))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def version_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
 
 
 def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All stored versions with their ``batch_id``; empty when nothing is stored yet."""
     full = schema if "batch_id" in schema.names else T.StructType(
         [T.StructField("batch_id", T.LongType())] + schema.fields)
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as err:  # a store that no batch has written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+def read_version(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """One stored version (without batch_id); empty when that batch stored nothing."""
+    location = version_path(path, batch_id)
+    if batch_id < 0 or not path_exists(spark, location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(location)
 
 
 def read_state_versions(spark: SparkSession, path: str) -> DataFrame:
