@@ -20,7 +20,12 @@ from fleetlens.operators.ingest import parse_once, single_object
 _CORRUPT = "_corrupt_record"
 
 
-def _decode(envelopes: DataFrame, wire: T.StructType) -> DataFrame:
+def decode_records(envelopes: DataFrame, wire: T.StructType) -> DataFrame:
+    """Decode message values strictly into the ``wire`` record, skipping bad messages whole.
+
+    Returns partition, offset, ingestTime (broker time) and the wire fields as
+    sent (absent fields null; eventTime still text).
+    """
     text = F.col("_text")
     with_corrupt = T.StructType(wire.fields + [T.StructField(_CORRUPT, T.StringType())])
     # The corrupt-record column is named explicitly so that the optimizer cannot
@@ -31,27 +36,40 @@ def _decode(envelopes: DataFrame, wire: T.StructType) -> DataFrame:
                           F.col("value").cast("string").alias("_text"))
     df = parse_once(df, F.when(single_object(text), record), "r")
     r = F.col("r")
-    event_time = parse_instant(r["eventTime"])
-    ok = (r.isNotNull() & r[_CORRUPT].isNull()
-          & (r["eventTime"].isNull() | event_time.isNotNull()))
+    ok = r.isNotNull() & r[_CORRUPT].isNull()
+    if "eventTime" in wire.names:
+        ok = ok & (r["eventTime"].isNull() | parse_instant(r["eventTime"]).isNotNull())
+    return (df.where(F.coalesce(ok, F.lit(False)))
+            .select("partition", "offset", "ingestTime", *[r[f.name].alias(f.name) for f in wire.fields]))
+
+
+def fill_defaults(records: DataFrame, wire: T.StructType) -> DataFrame:
+    """Absent values take type defaults: numbers 0, booleans false, eventTime
+    0001-01-01T00:00:00Z (parsed from text); text stays null."""
     out = []
-    for field in wire.fields:
-        c = r[field.name]
-        if field.name == "eventTime":
-            c = F.coalesce(event_time, year_one())
+    for c in records.columns:
+        field = wire[c] if c in wire.names else None
+        col = F.col(c)
+        if field is None:
+            out.append(col)
+        elif c == "eventTime":
+            out.append(F.coalesce(parse_instant(col), year_one()).alias(c))
         elif isinstance(field.dataType, (T.DoubleType, T.IntegerType)):
-            c = F.coalesce(c, F.lit(0).cast(field.dataType))
+            out.append(F.coalesce(col, F.lit(0).cast(field.dataType)).alias(c))
         elif isinstance(field.dataType, T.BooleanType):
-            c = F.coalesce(c, F.lit(False))
-        out.append(c.alias(field.name))
-    return df.where(F.coalesce(ok, F.lit(False))).select("partition", "offset", "ingestTime", *out)
+            out.append(F.coalesce(col, F.lit(False)).alias(c))
+        else:
+            out.append(col)
+    return records.select(*out)
 
 
 def decode_clean_records(envelopes: DataFrame) -> DataFrame:
     """Decoded clean readings with partition, offset and ingestTime (= broker time)."""
-    return _decode(envelopes, schemas.CLEAN_WIRE).select(*schemas.DECODED_CLEAN_COLUMNS)
+    return fill_defaults(decode_records(envelopes, schemas.CLEAN_WIRE),
+                         schemas.CLEAN_WIRE).select(*schemas.DECODED_CLEAN_COLUMNS)
 
 
 def decode_alert_records(envelopes: DataFrame) -> DataFrame:
     """Decoded alerts with partition, offset and ingestTime (= broker time)."""
-    return _decode(envelopes, schemas.ALERT_WIRE).select(*schemas.DECODED_ALERT_COLUMNS)
+    return fill_defaults(decode_records(envelopes, schemas.ALERT_WIRE),
+                         schemas.ALERT_WIRE).select(*schemas.DECODED_ALERT_COLUMNS)

@@ -38,33 +38,67 @@ def to_json_utc(fields: list[Column], timestamp_format: str = MILLIS_FORMAT) ->
                                          "ignoreNullFields": "true"})
 
 
-def _raw_payload(envelopes: DataFrame) -> DataFrame:
-    df = envelopes.select(
+def decode_envelope(envelopes: DataFrame) -> DataFrame:
+    """Key and value as text, with the broker time and the message position."""
+    return envelopes.select(
         "partition", "offset", F.col("key").cast("string").alias("kafkaKey"),
         F.col("timestamp").alias("kafkaTimestamp"), F.col("value").cast("string").alias("json"))
-    text = F.col("json")
-    return parse_once(df, F.when(single_object(text), F.from_json(text, schemas.RAW_PARSE)), "p")
 
 
-def parse_raw_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Parsed raw messages plus their envelope position (partition, offset).
+def parse_telemetry(decoded: DataFrame, into: str = "payload") -> DataFrame:
+    """Parse ``json`` permissively into the 13-field raw struct ``into``.
 
-    Parsing is permissive: a missing, null or mistyped field becomes null and the
-    other fields stand; only a message without an eventId (null, empty or broken
-    value included) is dropped.  Field names are case-sensitive and text is kept
-    exactly as sent.
+    A missing, null or mistyped field becomes null while the others stand; a
+    value that is not a single JSON object gives a null struct.  Field names are
+    case-sensitive.
     """
-    p = F.col("p")
-    return (_raw_payload(envelopes).where(p["eventId"].isNotNull()).select(
+    text = F.col("json")
+    return parse_once(decoded, F.when(single_object(text), F.from_json(text, schemas.RAW_PARSE)),
+                      into)
+
+
+def _identified(into: str = "payload") -> Column:
+    return F.coalesce(F.col(into)["eventId"].isNotNull(), F.lit(False))
+
+
+def drop_unidentified(parsed: DataFrame, into: str = "payload") -> DataFrame:
+    """Keep messages whose payload has an eventId (empty text counts as one)."""
+    return parsed.where(_identified(into))
+
+
+def parse_event_time(text: Column) -> Column:
+    """ISO-8601 text to a UTC instant; zoneless text is UTC, bad text is null."""
+    return parse_instant(text)
+
+
+def normalize_telemetry(parsed: DataFrame, into: str = "payload") -> DataFrame:
+    """Flatten the payload: lat/lon become latitude/longitude, timestampUtc eventTime."""
+    p = F.col(into)
+    return parsed.select(
         "partition", "offset", "kafkaKey", "kafkaTimestamp",
         p["eventId"].alias("eventId"), p["roverId"].alias("roverId"),
-        parse_instant(p["timestampUtc"]).alias("eventTime"),
+        parse_event_time(p["timestampUtc"]).alias("eventTime"),
         p["lat"].alias("latitude"), p["lon"].alias("longitude"),
         p["headingDegrees"].alias("headingDegrees"),
         p["speedMetersPerSecond"].alias("speedMetersPerSecond"),
         p["airQualityIndex"].alias("airQualityIndex"), p["airQualityRaw"].alias("airQualityRaw"),
         p["batteryPercent"].alias("batteryPercent"), p["isAlive"].alias("isAlive"),
-        p["eventType"].alias("eventType"), p["sequence"].alias("sequence"), "json"))
+        p["eventType"].alias("eventType"), p["sequence"].alias("sequence"), "json")
+
+
+def normalize_utc(df: DataFrame, *columns: str) -> DataFrame:
+    """Text instants to UTC timestamps: zoneless text is UTC, others are converted."""
+    return df.select(*[parse_instant(F.col(c)).alias(c) if c in columns else F.col(c)
+                       for c in df.columns])
+
+
+def parse_raw_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Parsed raw messages plus their envelope position (partition, offset).
+
+    Only a message without an eventId (null, empty or broken value included) is
+    dropped; text is kept exactly as sent.
+    """
+    return normalize_telemetry(drop_unidentified(parse_telemetry(decode_envelope(envelopes))))
 
 
 def parse_raw_telemetry(envelopes: DataFrame) -> DataFrame:
@@ -74,8 +108,7 @@ def parse_raw_telemetry(envelopes: DataFrame) -> DataFrame:
 
 def rejected_raw_messages(envelopes: DataFrame) -> DataFrame:
     """Raw messages that ingest drops, for auditing silent losses."""
-    return (_raw_payload(envelopes)
-            .where(F.col("p").isNull() | F.col("p")["eventId"].isNull())
+    return (parse_telemetry(decode_envelope(envelopes)).where(~_identified())
             .select("partition", "offset", F.col("kafkaTimestamp").alias("timestamp"),
                     "kafkaKey", "json"))
 
@@ -89,32 +122,53 @@ def lake_rows(parsed: DataFrame) -> DataFrame:
     return with_event_date(parsed.select(*schemas.PARSED_COLUMNS))
 
 
-def clean_messages(parsed: DataFrame) -> DataFrame:
-    """Clean-topic messages: key = payload roverId, value = the 13-field clean record."""
+def encode_clean(parsed: DataFrame) -> DataFrame:
+    """Clean-topic messages: key = payload roverId, value = the 13-field clean record
+    (null fields left out, eventTime in UTC milliseconds)."""
     return parsed.select(F.col("roverId").alias("key"),
                          to_json_utc([F.col(c) for c in schemas.CLEAN_FIELDS]).alias("value"))
 
 
+clean_messages = encode_clean
+
+
+def filter_alerting(parsed: DataFrame, low_battery: float = C.LOW_BATTERY_PERCENT,
+                    pollution_aqi: int = C.POLLUTION_AQI) -> DataFrame:
+    """Readings with AQI >= 100 or battery <= 20; a null value fails its test."""
+    return parsed.where(is_alerting(F.col("batteryPercent"), F.col("airQualityIndex"),
+                                    low_battery, pollution_aqi))
+
+
+def classify_alert(readings: DataFrame, pollution_aqi: int = C.POLLUTION_AQI) -> DataFrame:
+    """alertType: HIGH_AIR_POLLUTION when AQI >= 100, else LOW_BATTERY (one per reading)."""
+    return readings.withColumn("alertType", alert_type(F.col("airQualityIndex"), pollution_aqi))
+
+
+def with_alert_id(alerts: DataFrame) -> DataFrame:
+    """The deterministic alertId ``eventId:alertType``."""
+    return alerts.withColumn("alertId", F.concat(F.col("eventId"), F.lit(":"), F.col("alertType")))
+
+
 def stream_alerts(parsed: DataFrame, low_battery: float = C.LOW_BATTERY_PERCENT,
                   pollution_aqi: int = C.POLLUTION_AQI) -> DataFrame:
     """At most one alert per reading: pollution first, else low battery.
 
     A lasting condition alerts on every reading and repeats give repeats.
     """
-    kind = alert_type(F.col("airQualityIndex"), pollution_aqi)
-    return (parsed.where(is_alerting(F.col("batteryPercent"), F.col("airQualityIndex"),
-                                     low_battery, pollution_aqi))
-            .select(F.concat(F.col("eventId"), F.lit(":"), kind).alias("alertId"),
-                    kind.alias("alertType"), "eventId", "roverId", "eventTime", "latitude",
-                    "longitude", "airQualityIndex", "airQualityRaw", "batteryPercent"))
+    alerts = with_alert_id(classify_alert(filter_alerting(parsed, low_battery, pollution_aqi),
+                                          pollution_aqi))
+    return alerts.select(*schemas.ALERT_FIELDS)
 
 
-def alert_messages(alerts: DataFrame) -> DataFrame:
+def encode_alerts(alerts: DataFrame) -> DataFrame:
     """Alert-topic messages: key = roverId, value = the 10-field alert."""
     return alerts.select(F.col("roverId").alias("key"),
                          to_json_utc([F.col(c) for c in schemas.ALERT_FIELDS]).alias("value"))
 
 
+alert_messages = encode_alerts
+
+
 def dedupe_by_event_id(parsed_envelopes: DataFrame) -> DataFrame:
     """First arrival (kafkaTimestamp, partition, offset) of each eventId.
 

@@ -40,6 +40,9 @@ def backfill_liveness(readings: DataFrame) -> DataFrame:
             .withColumn("traceId", trace).select(*schemas.RAW_RECORD.names))
 
 
+with_liveness = backfill_liveness
+
+
 def encode_raw_messages(readings: DataFrame) -> DataFrame:
     """Keyed 15-field raw messages (times with six fraction digits) for replay or backfill."""
     fields = [F.col(c) for c in schemas.RAW_RECORD.names]
@@ -47,6 +50,9 @@ def encode_raw_messages(readings: DataFrame) -> DataFrame:
                            to_json_utc(fields, MICROS_FORMAT).alias("value"))
 
 
+encode_raw = encode_raw_messages
+
+
 def project_position(readings: DataFrame, dt_seconds: float = 60.0) -> DataFrame:
     """Where each live reading's rover will be ``dt`` later; others stay put."""
     lat2, lon2 = dead_reckon(F.col("lat"), F.col("lon"), F.col("headingDegrees"),

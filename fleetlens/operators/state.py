@@ -22,6 +22,16 @@ def _health_cols(low_battery=C.LOW_BATTERY_PERCENT, pollution_aqi=C.POLLUTION_AQ
     return status(*args).alias("status"), active_alerts(*args).alias("activeAlerts")
 
 
+def with_status(readings: DataFrame, **rules) -> DataFrame:
+    """status: Dead, else Warning (low battery or pollution), else Healthy."""
+    return readings.withColumn("status", _health_cols(**rules)[0])
+
+
+def with_active_alerts(readings: DataFrame, **rules) -> DataFrame:
+    """activeAlerts: every rule that holds (DEAD_ROVER, LOW_BATTERY, HIGH_AIR_POLLUTION)."""
+    return readings.withColumn("activeAlerts", _health_cols(**rules)[1])
+
+
 def reading_health(decoded: DataFrame, **rules) -> DataFrame:
     """Status (Dead, Warning, Healthy) and every alert rule that holds, per decoded reading."""
     return decoded.select("partition", "offset", "roverId", "eventId", *_health_cols(**rules))
@@ -70,6 +80,9 @@ def pick_latest(readings: DataFrame, arrival: list[str]) -> DataFrame:
             .agg(F.max_by(F.struct(*payload), order).alias("w")).select("roverId", "w.*"))
 
 
+latest_per_rover = pick_latest
+
+
 def latest_rover_state(decoded: DataFrame, **rules) -> DataFrame:
     """Each rover's newest decoded reading mapped to the 12-field fleet state."""
     return to_fleet_state(pick_latest(decoded, ARRIVAL), **rules)
@@ -149,6 +162,23 @@ def is_valid_state(df_cols=None) -> Column:
             & F.coalesce(F.col("lon").between(-180.0, 180.0), F.lit(False)))
 
 
+def valid_states(states: DataFrame) -> DataFrame:
+    """States the fleet query can show (see ``is_valid_state``)."""
+    return states.where(is_valid_state())
+
+
+def active_states(ids: DataFrame, states: DataFrame) -> DataFrame:
+    """The state of each active rover id; ids without a state drop out (a semi join)."""
+    return states.join(ids.select("roverId").distinct(), "roverId", "left_semi")
+
+
+def expire_keys(stored: DataFrame, as_of, ttl_seconds: float = C.STATE_TTL_SECONDS,
+                write_time: str = "ingestTime") -> DataFrame:
+    """Rows written at most ``ttl`` before ``as_of``: the read side of key expiry."""
+    return stored.where(F.coalesce(micros_between(instant(as_of), F.col(write_time))
+                                   <= F.lit(int(ttl_seconds * MICROS_PER_SECOND)), F.lit(False)))
+
+
 def with_freshness(states: DataFrame, as_of: Column,
                    stale_after_seconds: float = C.STALE_AFTER_SECONDS) -> DataFrame:
     """Read-time staleness: older than the limit and not Dead becomes Stale + STALE_ROVER."""
@@ -166,12 +196,9 @@ def with_freshness(states: DataFrame, as_of: Column,
 def live_states(stored: DataFrame, as_of: Column, ttl_seconds: float | None = C.STATE_TTL_SECONDS,
                 stale_after_seconds: float = C.STALE_AFTER_SECONDS) -> DataFrame:
     """Unexpired, valid states with read-time freshness (no ordering)."""
-    rows = stored
-    if ttl_seconds is not None:
-        rows = rows.where(F.coalesce(micros_between(as_of, F.col("ingestTime"))
-                                     <= F.lit(int(ttl_seconds * MICROS_PER_SECOND)), F.lit(False)))
-    rows = rows.where(is_valid_state())
-    return with_freshness(rows, as_of, stale_after_seconds).select(*schemas.STATE_COLUMNS)
+    rows = stored if ttl_seconds is None else expire_keys(stored, as_of, ttl_seconds)
+    return with_freshness(valid_states(rows), as_of, stale_after_seconds).select(
+        *schemas.STATE_COLUMNS)
 
 
 def fleet_state_view(versions: DataFrame, as_of, ttl_seconds: float | None = C.STATE_TTL_SECONDS,
@@ -183,6 +210,14 @@ def fleet_state_view(versions: DataFrame, as_of, ttl_seconds: float | None = C.S
     return with_position(live, ["roverId"], "rank")
 
 
+def fleet_state(states: DataFrame, as_of, ids: DataFrame | None = None,
+                stale_after_seconds: float = C.STALE_AFTER_SECONDS) -> DataFrame:
+    """The fleet query over current states: active ids, validity, freshness, rank by roverId."""
+    rows = states if ids is None else active_states(ids, states)
+    live = with_freshness(valid_states(rows), instant(as_of), stale_after_seconds)
+    return with_position(live.select(*schemas.STATE_COLUMNS), ["roverId"], "rank")
+
+
 def merge_state(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert incoming states: incoming wins when nothing usable is stored or it is newer.
 
