@@ -106,11 +106,18 @@ def stale_rover_events_stream(spark: SparkSession, tables_dir: str,
 def fleet_refresh_stream(spark: SparkSession, tables_dir: str, refreshes: int = 3,
                          start_at=CAPTURE_CLOSE, root: str | None = None) -> DataFrame:
     """Replay ``refreshes`` dashboard refreshes two seconds apart from ``start_at``;
-    return the fleet summary written at each."""
+    return the fleet summary written at each.
+
+    The alert service first stores the feed from the alert topic; each refresh
+    then reads the stored states and that feed.
+    """
     root = root or fresh_location(spark, "fleet-refresh")
+    alert_root = posixpath.join(root, "alert-service")
+    await_all([alert_jobs.start_alert_feed(t.topic_stream(spark, tables_dir, "alert_messages"),
+                                           alert_root)])
     for _ in range(refreshes):
         ticks = refresh.ticks(spark, 2.0, start_at)
         await_all([refresh.start_fleet_refresh(
-            ticks, t.path(tables_dir, "fleet_states"), t.path(tables_dir, "alert_messages"), root,
+            ticks, t.path(tables_dir, "fleet_states"), alert_root, root,
             trigger={"availableNow": True})])
     return refresh.read_refresh_summaries(spark, root)

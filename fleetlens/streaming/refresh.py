@@ -1,8 +1,9 @@
 """Re-evaluate the fleet views on a timer so silent rovers turn stale without new data.
 
 An idle topic triggers no micro-batch, so the refresh is driven by a tick
-source: every tick reads the stored states and the alert topic and writes the
-fleet view, the summary and the latest alerts as of the tick's time.
+source: every tick reads the stored states and the alert service's bounded
+feed (never the whole alert topic) and writes the fleet view, the summary and
+the latest alerts as of the tick's time.
 """
 
 from __future__ import annotations
@@ -15,13 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import config as C
-from fleetlens.operators.alerts import alert_feed_at, latest_alerts_view
-from fleetlens.operators.decode import decode_alert_records
+from fleetlens.operators.alerts import expire_feed, latest_alerts
 from fleetlens.operators.reports import fleet_summary
-from fleetlens.operators.ordered import materialize
 from fleetlens.operators.state import fleet_state_view
 from fleetlens.sources.stores import read_state_versions, read_versions, write_version
-from fleetlens.sources.topics import read_topic
+from fleetlens.streaming.alert_jobs import AlertStore
 from fleetlens.streaming.runner import checkpoint, start
 
 
@@ -41,22 +40,26 @@ def ticks(spark: SparkSession, every_seconds: float = 2.0, start_at=None) -> Dat
             .option("startTimestamp", int(start_at.timestamp() * 1000)).load())
 
 
-def start_fleet_refresh(tick_stream: DataFrame, states_path: str, alerts_path: str, root: str,
-                        *, take: int = C.LATEST_ALERTS_TAKE,
+def start_fleet_refresh(tick_stream: DataFrame, states_path: str, alert_store_root: str,
+                        root: str, *, take: int = C.LATEST_ALERTS_TAKE,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Every tick: fleet view, fleet summary and latest alerts as of the tick time."""
+    """Every tick: fleet view, fleet summary and latest alerts as of the tick time.
+
+    ``states_path`` holds stored state versions; ``alert_store_root`` is the root
+    of a running alert service (see ``alert_jobs``), whose feed is read.
+    """
+    alert_store = AlertStore(alert_store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         as_of = batch.agg(F.max("timestamp")).scalar()
         view = fleet_state_view(read_state_versions(spark, states_path), as_of)
-        view = materialize(view)
         write_version(view.withColumn("snapshotTime", as_of), posixpath.join(root, "fleet_view"),
                       batch_id)
         write_version(fleet_summary(view).withColumn("snapshotTime", as_of),
                       posixpath.join(root, "fleet_summary"), batch_id)
-        feed = alert_feed_at(decode_alert_records(read_topic(spark, alerts_path)), as_of)
-        write_version(latest_alerts_view(feed, take).withColumn("snapshotTime", as_of),
+        feed = expire_feed(alert_store.read_feed(spark), as_of)
+        write_version(latest_alerts(feed, take).withColumn("snapshotTime", as_of),
                       posixpath.join(root, "latest_alerts"), batch_id)
 
     writer = tick_stream.writeStream.foreachBatch(handle).option(
