@@ -11,6 +11,9 @@ POLLUTION_AQI = 100          # airQualityIndex >= this raises HIGH_AIR_POLLUTION
 LOW_BATTERY_PERCENT = 20.0   # batteryPercent <= this raises LOW_BATTERY
 DEAD_BATTERY_PERCENT = 0.0   # batteryPercent <= this means the rover is dead
 
+# The state service writes one batch of changed rovers every this many seconds.
+STATE_BATCH_SECONDS = 5
+
 # Read-time freshness and write-time expiry, in seconds.
 STALE_AFTER_SECONDS = 30
 STATE_TTL_SECONDS = 300

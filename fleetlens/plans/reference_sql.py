@@ -220,7 +220,8 @@ def _summary(src):
 
 
 def _write_time(n):
-    return f"(SELECT max(ingestTime) FROM fleet_states WHERE batch_id = {n})"
+    # Batch N is written at 2026-03-01T21:00:00Z + N x 5 s.
+    return f"(TIMESTAMPTZ '2026-03-01 21:00:00+00' + INTERVAL ({n * 5}) SECOND)"
 
 
 def _fleet_at(n):

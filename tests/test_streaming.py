@@ -124,3 +124,16 @@ def test_state_materializer_matches_sequential_fold(spark, data_root, scratch):
     assert got == {k: (v["eventId"], v["writeUs"]) for k, v in expected.items()}
     at_close = state_jobs.states_at(spark, root, "2026-03-02T03:00:00Z")
     assert {r.roverId for r in at_close.collect()} == set(alive)
+
+
+def test_lake_replay_as_a_stream(spark, data_root, scratch):
+    from fleetlens.sources.lake import read_lake_stream
+
+    lake_file = os.path.join(data_root, "sf0.01", "lake_history.parquet")
+    out = os.path.join(scratch, "replay")
+    stream = read_lake_stream(spark, lake_file, "2026-02-24", "2026-02-26")
+    q = (stream.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(scratch, "cp")).trigger(availableNow=True).start())
+    await_all([q])
+    batch = read_lake(spark, lake_file, "2026-02-24", "2026-02-26")
+    assert _same_rows(spark.read.schema(batch.schema).parquet(out), batch)
