@@ -20,13 +20,25 @@ RECOMMENDED_CONF = {
 }
 
 
+# Streaming state in RocksDB (off the JVM heap, checkpointed as changelogs).
+# Worth it when state is large, e.g. event-id de-duplication over a long
+# watermark at a high event rate; for per-rover state of a modest fleet the
+# default in-memory store commits faster.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "fleetlens", master: str | None = None,
-                  **conf: str) -> SparkSession:
+                  large_state: bool = False, **conf: str) -> SparkSession:
     """A session with the recommended settings; extra settings override them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    base = {**RECOMMENDED_CONF, **(LARGE_STATE_CONF if large_state else {})}
+    for key, value in {**base, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -27,7 +27,9 @@ def start_dedupe_stream(raw_envelopes: DataFrame, root: str, watermark: str = "1
     """Parsed raw messages, each eventId kept once while within the watermark.
 
     Messages without an event time cannot be placed against the watermark and
-    are left out.
+    are left out.  The state holds every eventId seen within the watermark, so
+    at high event rates run it in a session built with ``large_state=True``
+    (RocksDB state store).
     """
     parsed = parse_raw_envelopes(raw_envelopes).where(F.col("eventTime").isNotNull())
     deduped = parsed.withWatermark("eventTime", watermark).dropDuplicatesWithinWatermark(["eventId"])
