@@ -1,9 +1,10 @@
 """Versioned stores written by streaming jobs, and recorded readings.
 
 Plain Parquet has no upsert, so a store is a folder of versions: every
-micro-batch writes the rows it changed into its own ``batch_id=N`` folder,
-overwriting it when the batch is retried.  Readers resolve the newest version
-of each key.
+micro-batch writes the rows it changed into its own ``batch_id=N`` folder.  A
+retried batch finds its folder already committed and writes nothing, so a
+version is never stored twice and nothing is ever deleted.  Readers resolve the
+newest version of each key.
 """
 
 from __future__ import annotations
@@ -16,8 +17,16 @@ from fleetlens import schemas
 
 
 def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store ``rows`` as version ``batch_id``; a retried batch replaces its own folder."""
-    rows.drop("batch_id").write.mode("overwrite").parquet(version_path(path, batch_id))
+    """Store ``rows`` as version ``batch_id`` unless that version is already committed.
+
+    With Spark's default file output committer a write becomes visible only when
+    the job commits, and its ``_SUCCESS`` marker appears last; an attempt that
+    failed before committing left no data files, so appending completes it.
+    """
+    target = version_path(path, batch_id)
+    if path_exists(rows.sparkSession, f"{target}/_SUCCESS"):
+        return
+    rows.drop("batch_id").write.mode("append").parquet(target)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -3,7 +3,7 @@
 Both bound their state with a watermark, so readings later than the watermark
 delay are dropped before the stateful step; that is the price of bounded state.
 The batch operators (``dedupe_by_event_id``, ``stale_episodes``) have no such
-bound and are the exact reference for replays.
+bound and give the exact answer for replays.
 """
 
 from __future__ import annotations

@@ -67,3 +67,15 @@ def test_liveness_and_raw_encoding_aliases(spark):
 def test_read_snapshot_of_empty_store(spark, scratch):
     assert services.read_snapshot(spark, os.path.join(scratch, "none"), "feed").count() == 0
     assert services.read_snapshot(spark, os.path.join(scratch, "none"), "states").count() == 0
+
+
+def test_version_written_once_when_retried(spark, scratch):
+    from fleetlens.sources.stores import read_versions, write_version
+    from pyspark.sql import types as T
+
+    rows = spark.createDataFrame([("a",), ("b",)], "roverId string")
+    for _ in range(2):
+        write_version(rows, os.path.join(scratch, "store"), 7)
+    got = read_versions(spark, os.path.join(scratch, "store"),
+                        T.StructType([T.StructField("roverId", T.StringType())]))
+    assert sorted((r.batch_id, r.roverId) for r in got.collect()) == [(7, "a"), (7, "b")]

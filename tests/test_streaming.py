@@ -91,7 +91,7 @@ def test_alert_counts_stream_equals_batch(spark, data_root, scratch):
 
 
 def _fold_by_hand(rows, ttl_us):
-    """Sequential reference of the TTL state fold: rows are dicts in arrival order."""
+    """The TTL state fold done sequentially by hand: rows are dicts in arrival order."""
     states = {}
     for r in rows:
         cur = states.get(r["roverId"])
