@@ -143,13 +143,23 @@ def stale_episodes(decoded: DataFrame, as_of, stale_after_seconds: float = C.STA
     return gaps.unionByName(open_)
 
 
-def impossible_jumps(lake: DataFrame, tolerance_meters: float = 50.0, speed_slack: float = 0.25,
+def _meters(lat1, lon1, lat2, lon2):
+    """Equirectangular distance in metres; accurate for the short hops between readings."""
+    dy = (lat2 - lat1) * F.lit(C.METERS_PER_DEGREE)
+    dx = (lon2 - lon1) * F.lit(C.METERS_PER_DEGREE) * F.cos(F.radians((lat1 + lat2) / 2))
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def impossible_jumps(lake: DataFrame, tolerance_meters: float = 100.0,
                      bucket_seconds: int = C.SCAN_BUCKET_SECONDS) -> DataFrame:
     """Readings whose position cannot be reached from the rover's previous reading.
 
-    The previous reading (event time order) is dead-reckoned forward by the time
-    between them; a reading more than ``tolerance + slack x speed x dt`` metres
-    from that prediction is flagged.  Dead rovers are predicted to stay put.
+    Between consecutive readings (event time order) a rover covers at most its
+    speed times the elapsed time, whatever its heading; a reading farther than
+    that from the previous one, beyond ``tolerance_meters`` of positioning
+    error, is flagged.  Each flagged row also gives its distance from the
+    dead-reckoned prediction (previous position advanced along its heading;
+    dead rovers predicted to stay put).
     """
     rows = lake.where(F.col("roverId").isNotNull() & F.col("eventTime").isNotNull()
                       & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -159,18 +169,19 @@ def impossible_jumps(lake: DataFrame, tolerance_meters: float = 50.0, speed_slac
                       time_bucket(F.col("eventTime"), bucket_seconds))
     s = s.where(F.col("prev_eventTime").isNotNull())
     dt = micros_between(F.col("eventTime"), F.col("prev_eventTime")) / F.lit(float(MICROS_PER_SECOND))
-    speed = F.coalesce(F.col("prev_speedMetersPerSecond"), F.lit(0.0))
+    top_speed = F.greatest(F.coalesce(F.col("prev_speedMetersPerSecond"), F.lit(0.0)),
+                           F.coalesce(F.col("speedMetersPerSecond"), F.lit(0.0)))
     moving = F.coalesce(F.col("prev_isAlive"), F.lit(False))
     plat, plon = dead_reckon(F.col("prev_latitude"), F.col("prev_longitude"),
-                             F.coalesce(F.col("prev_headingDegrees"), F.lit(0.0)), speed, dt)
+                             F.coalesce(F.col("prev_headingDegrees"), F.lit(0.0)),
+                             F.coalesce(F.col("prev_speedMetersPerSecond"), F.lit(0.0)), dt)
     plat = F.when(moving, plat).otherwise(F.col("prev_latitude"))
     plon = F.when(moving, plon).otherwise(F.col("prev_longitude"))
-    dy = (F.col("latitude") - plat) * F.lit(C.METERS_PER_DEGREE)
-    dx = ((F.col("longitude") - plon) * F.lit(C.METERS_PER_DEGREE)
-          * F.cos(F.radians((F.col("latitude") + plat) / 2)))
-    deviation = F.sqrt(dx * dx + dy * dy)
-    allowed = F.lit(tolerance_meters) + F.lit(speed_slack) * speed * dt
-    out = s.select("roverId", "eventId", "eventTime", F.col("prev_eventId").alias("prevEventId"),
-                   F.col("prev_eventTime").alias("prevEventTime"),
-                   deviation.alias("deviationMeters"), allowed.alias("allowedMeters"))
-    return out.where(~(F.col("deviationMeters") <= F.col("allowedMeters")))
+    out = s.select(
+        "roverId", "eventId", "eventTime", F.col("prev_eventId").alias("prevEventId"),
+        F.col("prev_eventTime").alias("prevEventTime"),
+        _meters(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"),
+                F.col("longitude")).alias("distanceMeters"),
+        (top_speed * dt).alias("reachableMeters"),
+        _meters(plat, plon, F.col("latitude"), F.col("longitude")).alias("deviationMeters"))
+    return out.where(~(F.col("distanceMeters") <= F.col("reachableMeters") + F.lit(tolerance_meters)))

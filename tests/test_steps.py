@@ -79,3 +79,17 @@ def test_version_written_once_when_retried(spark, scratch):
     got = read_versions(spark, os.path.join(scratch, "store"),
                         T.StructType([T.StructField("roverId", T.StringType())]))
     assert sorted((r.batch_id, r.roverId) for r in got.collect()) == [(7, "a"), (7, "b")]
+
+
+def test_impossible_jumps_flags_unreachable_positions(spark):
+    from fleetlens.operators import history
+    from fleetlens import schemas
+
+    # Made-up archive rows of one rover: a plausible move, then a teleport.
+    rows = [("k", at(0), "e1", "r", at(0), 52.0, 21.0, 0.0, 1.0, 80, 0.2, 50.0, True, "telemetry", 1, "{}", None),
+            ("k", at(100), "e2", "r", at(100), 52.0009, 21.0, 0.0, 1.0, 80, 0.2, 50.0, True, "telemetry", 2, "{}", None),
+            ("k", at(110), "e3", "r", at(110), 52.1, 21.0, 0.0, 1.0, 80, 0.2, 50.0, True, "telemetry", 3, "{}", None)]
+    lake = spark.createDataFrame(rows, schemas.LAKE)
+    got = history.impossible_jumps(lake).collect()
+    assert [r.eventId for r in got] == ["e3"]
+    assert got[0].distanceMeters > 10000 and got[0].reachableMeters == 10.0
