@@ -137,3 +137,49 @@ def test_lake_replay_as_a_stream(spark, data_root, scratch):
     await_all([q])
     batch = read_lake(spark, lake_file, "2026-02-24", "2026-02-26")
     assert _same_rows(spark.read.schema(batch.schema).parquet(out), batch)
+
+
+def test_watermark_dedupe_keeps_each_event_once(spark, data_root, scratch):
+    from fleetlens.streaming import event_time_jobs
+    from fleetlens import schemas
+
+    tables = os.path.join(data_root, "sf0.01")
+    raw_file = os.path.join(tables, "raw_messages.parquet")
+    await_all([event_time_jobs.start_dedupe_stream(read_topic_stream(spark, raw_file), scratch)])
+    got = event_time_jobs.read_deduped(spark, scratch, schemas.PARSED_ENVELOPE)
+    parsed = ingest.parse_raw_envelopes(read_topic(spark, raw_file)).where(F.col("eventTime").isNotNull())
+    assert got.count() == got.select("eventId").distinct().count()
+    assert got.count() == parsed.select("eventId").distinct().count()
+    assert got.drop("partition", "offset", "kafkaTimestamp").exceptAll(
+        parsed.drop("partition", "offset", "kafkaTimestamp")).count() == 0
+
+
+def test_stale_events_match_batch_episodes(spark, data_root, scratch):
+    from fleetlens.operators import history
+    from fleetlens.streaming import event_time_jobs
+
+    tables = os.path.join(data_root, "sf0.01")
+    clean_file = os.path.join(tables, "clean_messages.parquet")
+    # With an unbounded watermark no reading is dropped, so every closed gap the
+    # stream reports is one the batch computation finds.
+    await_all([event_time_jobs.start_stale_events(read_topic_stream(spark, clean_file), scratch,
+                                                  watermark="3650 days")])
+    got = event_time_jobs.read_stale_events(spark, scratch).where(F.col("event") == "resumed")
+    dec = decode.decode_clean_records(read_topic(spark, clean_file))
+    want = history.stale_episodes(dec, "2026-03-02T03:00:00Z").where(F.col("resumedAt").isNotNull())
+    assert _same_rows(got.select("roverId", "staleFrom", "resumedAt"), want)
+
+
+def test_refresh_ticks_equal_batch_views(spark, data_root, scratch):
+    from fleetlens.plans import jobs
+    from fleetlens.operators import reports
+    from fleetlens.sources.stores import read_state_versions
+
+    tables = os.path.join(data_root, "sf0.01")
+    summaries = jobs.fleet_refresh_stream(spark, tables, refreshes=2, root=scratch)
+    rows = summaries.orderBy("batch_id").collect()
+    assert len(rows) == 2
+    versions = read_state_versions(spark, os.path.join(tables, "fleet_states.parquet"))
+    for r in rows:
+        want = reports.fleet_summary(state.fleet_state_view(versions, r.snapshotTime)).first()
+        assert (r.total, r.healthy, r.warning, r.stale, r.dead) == tuple(want)
