@@ -73,3 +73,39 @@ def decode_alert_records(envelopes: DataFrame) -> DataFrame:
     """Decoded alerts with partition, offset and ingestTime (= broker time)."""
     return fill_defaults(decode_records(envelopes, schemas.ALERT_WIRE),
                          schemas.ALERT_WIRE).select(*schemas.DECODED_ALERT_COLUMNS)
+
+
+def rejected_records(envelopes: DataFrame, wire: T.StructType) -> DataFrame:
+    """Messages the strict decoder skips, with the reason, for auditing.
+
+    Reasons: ``empty`` (null or blank value), ``malformed`` (not a single JSON
+    object), ``mistyped`` (a present field of the wrong type) and ``bad time``
+    (an eventTime that is not an instant).  Together with the decoded records
+    this accounts for every message once.
+    """
+    text = F.col("_text")
+    with_corrupt = T.StructType(wire.fields + [T.StructField(_CORRUPT, T.StringType())])
+    record = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE",
+                                              "columnNameOfCorruptRecord": _CORRUPT})
+    df = envelopes.select("partition", "offset", "timestamp",
+                          F.col("value").cast("string").alias("_text"))
+    df = parse_once(df, F.when(single_object(text), record), "r")
+    r = F.col("r")
+    blank = text.isNull() | (F.btrim(text, F.lit(" \t\n\r")) == "")
+    malformed = r.isNull() | F.json_object_keys(text).isNull()
+    mistyped = r[_CORRUPT].isNotNull()
+    bad_time = F.lit(False)
+    if "eventTime" in wire.names:
+        bad_time = r["eventTime"].isNotNull() & parse_instant(r["eventTime"]).isNull()
+    reason = (F.when(blank, "empty").when(malformed, "malformed").when(mistyped, "mistyped")
+              .when(bad_time, "bad time"))
+    return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("partition", "offset", "timestamp", F.col("_text").alias("json"), "reason"))
+
+
+def rejected_clean_messages(envelopes: DataFrame) -> DataFrame:
+    return rejected_records(envelopes, schemas.CLEAN_WIRE)
+
+
+def rejected_alert_messages(envelopes: DataFrame) -> DataFrame:
+    return rejected_records(envelopes, schemas.ALERT_WIRE)

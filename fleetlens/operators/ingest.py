@@ -195,3 +195,21 @@ def ingest_delay_per_rover(parsed: DataFrame) -> DataFrame:
                                     F.min("_d").alias("minDelaySeconds"),
                                     F.max("_d").alias("maxDelaySeconds"),
                                     F.avg("_d").alias("avgDelaySeconds")))
+
+
+def redelivery_audit(envelopes: DataFrame) -> DataFrame:
+    """Per topic partition: messages, distinct messages and redelivered copies.
+
+    A copy has the same key and value as an earlier message.  Payloads are
+    reduced to SHA-256 digests before the shuffle, so only fixed-size keys move
+    however large the values are.
+    """
+    digest = envelopes.select(
+        "topic", "partition",
+        F.sha2(F.coalesce(F.col("key"), F.lit(b"")), 256).alias("k"), F.col("key").isNull().alias("kn"),
+        F.sha2(F.coalesce(F.col("value"), F.lit(b"")), 256).alias("v"), F.col("value").isNull().alias("vn"))
+    per_message = digest.groupBy("topic", "partition", "k", "kn", "v", "vn").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_message.groupBy("topic", "partition").agg(
+        F.sum("n").alias("messages"), F.count(F.lit(1)).alias("distinctMessages"),
+        (F.sum("n") - F.count(F.lit(1))).alias("redelivered"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens import config as C
 from fleetlens.functions import instant
 from fleetlens.operators import alerts as A
+from fleetlens.operators import decode as D
 from fleetlens.operators import history as H
 from fleetlens.operators import ingest as I
 from fleetlens.operators import reports as R
@@ -74,6 +75,13 @@ def fleet_state_from_raw(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLO
     return with_position(live, ["roverId"], "rank")
 
 
+def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At-least-once copies per topic partition, over the raw, clean and alert topics."""
+    topics = t.raw_topic(spark, tables_dir).unionByName(t.clean_topic(spark, tables_dir)) \
+        .unionByName(t.alert_topic(spark, tables_dir))
+    return I.redelivery_audit(topics)
+
+
 # --- clean topic -----------------------------------------------------------
 
 
@@ -121,6 +129,16 @@ def merge_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- alert topic -----------------------------------------------------------
 
 
+def rejected_clean_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean-topic messages the strict decoder skips, with the reason."""
+    return D.rejected_clean_messages(t.clean_topic(spark, tables_dir))
+
+
+def rejected_alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert-topic messages the strict decoder skips, with the reason."""
+    return D.rejected_alert_messages(t.alert_topic(spark, tables_dir))
+
+
 def decode_alert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strictly decoded alerts with defaults."""
     return t.decoded_alerts(spark, tables_dir)

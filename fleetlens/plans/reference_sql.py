@@ -117,6 +117,29 @@ WHERE {' AND '.join(ok)}
 """
 
 
+def _rejected(table, fields):
+    mistyped = []
+    for f, k in fields:
+        if k == "int":
+            mistyped.append(f"NOT (json_type(j, '$.{f}') IS NULL OR json_type(j, '$.{f}') = 'NULL' "
+                            f"OR {_int(f)} IS NOT NULL)")
+        else:
+            mistyped.append(f"NOT coalesce(json_type(j, '$.{f}') IN {_ACCEPT[k]}, true)")
+    ws = "' ' || chr(9) || chr(10) || chr(13)"
+    bad_time = (f"(json_extract_string(j, '$.eventTime') IS NOT NULL AND json_type(j, '$.eventTime') <> 'NULL' "
+                f"AND {_zoned(_text('eventTime'))} IS NULL)")
+    return f"""
+SELECT * FROM (
+  SELECT "partition", "offset", "timestamp", v AS json,
+         CASE WHEN v IS NULL OR trim(v, {ws}) = '' THEN 'empty'
+              WHEN j IS NULL THEN 'malformed'
+              WHEN {' OR '.join(mistyped)} THEN 'mistyped'
+              WHEN {bad_time} THEN 'bad time' END AS reason
+  FROM ({_envelope(table)}) e) x
+WHERE reason IS NOT NULL
+"""
+
+
 DECODED_CLEAN = _strict("clean_messages", _CLEAN_FIELDS, None)
 DECODED_ALERTS = _strict("alert_messages", _ALERT_FIELDS, None)
 
@@ -516,6 +539,17 @@ FROM (SELECT *, lat + d * cos(radians(h)) / 111320 AS lat2 FROM (
     "alert_store_job": f"SELECT {ALERT_COLS} FROM ({DECODED_ALERTS}) d",
     "alert_feed_stream": SQL["recent_alerts"],
     "alert_counts_stream": SQL["alert_counts_per_10min"],
+    "rejected_clean_messages": _rejected("clean_messages", _CLEAN_FIELDS),
+    "rejected_alert_messages": _rejected("alert_messages", _ALERT_FIELDS),
+    "redelivery_audit": """
+SELECT topic, "partition", sum(n) AS messages, count(*) AS distinctMessages,
+       sum(n) - count(*) AS redelivered
+FROM (SELECT topic, "partition", key, value, count(*) AS n
+      FROM (SELECT * FROM raw_messages UNION ALL SELECT * FROM clean_messages
+            UNION ALL SELECT * FROM alert_messages) m
+      GROUP BY topic, "partition", key, value) d
+GROUP BY topic, "partition"
+""",
     "fleet_history": FLEET_HISTORY,
     "latest_state_stream": LATEST_ROVER_STATE,
     "compact_state_store": STORED_CURRENT,

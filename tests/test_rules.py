@@ -140,3 +140,21 @@ def test_worked_example(spark):
     assert (st.status, st.activeAlerts, st.processedSequence) == ("Warning", ["HIGH_AIR_POLLUTION"], 142)
     assert st.lastSeenUtc.isoformat().startswith("2026-05-12T12:14:10.212")
     assert (st.lat, st.lon) == (52.231284, 21.019447)
+
+
+def test_decoded_and_rejected_account_for_every_message(spark, data_root):
+    import os
+
+    from fleetlens.sources.topics import read_topic
+
+    for name, decoder, rejected in [
+            ("clean_messages", decode.decode_clean_records, decode.rejected_clean_messages),
+            ("alert_messages", decode.decode_alert_records, decode.rejected_alert_messages)]:
+        env = read_topic(spark, os.path.join(data_root, "odd", f"{name}.parquet"))
+        kept = decoder(env).select("partition", "offset")
+        dropped = rejected(env).select("partition", "offset")
+        assert kept.join(dropped, ["partition", "offset"]).count() == 0
+        assert kept.count() + dropped.count() == env.count()
+    raw = read_topic(spark, os.path.join(data_root, "odd", "raw_messages.parquet"))
+    assert (ingest.parse_raw_envelopes(raw).count() + ingest.rejected_raw_messages(raw).count()
+            == raw.count())
