@@ -121,7 +121,7 @@ def battery_drain_rate_per_rover(lake: DataFrame) -> DataFrame:
 
 
 def stale_episodes(decoded: DataFrame, as_of, stale_after_seconds: float = C.STALE_AFTER_SECONDS,
-                   bucket_seconds: int = C.SCAN_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int | None = None) -> DataFrame:
     """Every stretch of more than the limit without an accepted reading, per rover.
 
     Accepted readings are those not out of order with an event time after the

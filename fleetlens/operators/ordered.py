@@ -45,6 +45,22 @@ def with_prefix_max(df: DataFrame, keys: list[str], order: list[Column], value:
         _BK, "_scan_v", "_scan_in", "_scan_before")
 
 
+def range_bucket(df: DataFrame, keys: list[str], order: list[Column],
+                 partitions: int | None = None) -> tuple[DataFrame, Column]:
+    """Balanced scan buckets: contiguous, equally sized slices of (key, order).
+
+    Range partitioning on the key and the order splits even one key holding a
+    large share of the rows, or rows crowded into one instant, into slices of
+    similar size; the slice number is non-decreasing along the order.  The
+    slices are materialized so that every later use sees the same assignment.
+    """
+    spark = df.sparkSession
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = materialize(df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+                         .withColumn("_range_bucket", F.spark_partition_id().cast("long")))
+    return ranged, F.col("_range_bucket")
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[Column], carry: list[str],
                   bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Adds ``prefix + c`` for each carried column: its value on the previous row of the key.

@@ -10,7 +10,7 @@ from fleetlens import schemas
 from fleetlens.functions import (
     active_alerts, instant, micros_between, status, truncate_to_millis, year_one)
 from fleetlens.functions.timecols import MICROS_PER_SECOND
-from fleetlens.operators.ordered import time_bucket, with_position, with_prefix_max
+from fleetlens.operators.ordered import range_bucket, time_bucket, with_position, with_prefix_max
 
 ARRIVAL = ["ingestTime", "partition", "offset"]
 RAW_ARRIVAL = ["kafkaTimestamp", "partition", "offset"]
@@ -100,30 +100,38 @@ def latest_rover_state_by(readings: DataFrame, arrival: list[str], **rules) -> D
     return to_fleet_state(pick_latest(readings, arrival), **rules)
 
 
-def flag_out_of_order(decoded: DataFrame,
-                      bucket_seconds: int = C.SCAN_BUCKET_SECONDS) -> DataFrame:
+def flag_out_of_order(decoded: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Readings the state store would skip: at or before the greatest earlier event time.
 
     Per rover, in arrival order, M is the greatest eventTime after the epoch among
     strictly earlier arrivals; a reading is out of order when M exists and its
-    eventTime is at or before M.  The running maximum is computed per time bucket
-    of arrival and combined across buckets.
+    eventTime is at or before M.  The running maximum is computed per slice of
+    the arrival order and combined across slices.
     """
     scanned = with_newest_before(decoded, bucket_seconds)
     return scanned.select("partition", "offset", "roverId", "eventId", "eventTime", "outOfOrder")
 
 
 def with_newest_before(decoded: DataFrame,
-                       bucket_seconds: int = C.SCAN_BUCKET_SECONDS) -> DataFrame:
+                       bucket_seconds: int | None = None) -> DataFrame:
     """Decoded readings of known rovers with ``newestBefore`` (M) and ``outOfOrder``.
 
     For an accepted reading M is also the event time of the rover's previous
-    accepted reading, since accepted event times only grow.
+    accepted reading, since accepted event times only grow.  Arrival times can
+    be crowded (a replayed or back-filled topic), so by default the scan is
+    split into balanced range slices of (rover, arrival); ``bucket_seconds``
+    splits by arrival-time windows instead, which avoids materializing the input.
     """
     rows = decoded.where(F.col("roverId").isNotNull())
     value = F.when(_after_epoch(F.col("eventTime")), F.col("eventTime"))
-    scanned = with_prefix_max(rows, ["roverId"], [F.col(c) for c in ARRIVAL], value,
-                              time_bucket(F.col("ingestTime"), bucket_seconds), "newestBefore")
+    order = [F.col(c) for c in ARRIVAL]
+    if bucket_seconds is None:
+        rows, bucket = range_bucket(rows, ["roverId"], order)
+    else:
+        bucket = time_bucket(F.col("ingestTime"), bucket_seconds)
+    scanned = with_prefix_max(rows, ["roverId"], order, value, bucket, "newestBefore")
+    if bucket_seconds is None:
+        scanned = scanned.drop("_range_bucket")
     flag = F.coalesce(F.col("newestBefore").isNotNull()
                       & (F.col("eventTime") <= F.col("newestBefore")), F.lit(False))
     return scanned.withColumn("outOfOrder", flag)

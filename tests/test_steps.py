@@ -93,3 +93,26 @@ def test_impossible_jumps_flags_unreachable_positions(spark):
     got = history.impossible_jumps(lake).collect()
     assert [r.eventId for r in got] == ["e3"]
     assert got[0].distanceMeters > 10000 and got[0].reachableMeters == 10.0
+
+
+def test_crowded_hot_rover_is_split_and_flagged_exactly(spark):
+    from fleetlens.operators.ordered import range_bucket
+
+    # Made-up crowded replay: one rover's 400 readings share one broker instant
+    # and arrive in offset order; event times go up and down.
+    n = 400
+    msgs = [clean(rover="hot", t=(i * 7) % 97, eventId=f"h{i}") for i in range(n)]
+    msgs += [clean(rover=f"r{i}", t=i, eventId=f"c{i}") for i in range(20)]
+    env = envelopes(spark, msgs).withColumn("timestamp", F.lit(at(0)))
+    dec = decode.decode_clean_records(env)
+    ranged, bucket = range_bucket(dec.where(F.col("roverId") == "hot"), ["roverId"],
+                                  [F.col("ingestTime"), F.col("partition"), F.col("offset")], 8)
+    buckets = [r.b for r in ranged.select(bucket.alias("b")).orderBy("offset").collect()]
+    assert buckets == sorted(buckets) and len(set(buckets)) > 1
+    flags = {r.eventId: r.outOfOrder for r in state.flag_out_of_order(dec).collect()}
+    best, expected = None, {}
+    for i in range(n):
+        t = (i * 7) % 97
+        expected[f"h{i}"] = best is not None and t <= best
+        best = t if best is None else max(best, t)
+    assert {k: v for k, v in flags.items() if k.startswith("h")} == expected
