@@ -48,13 +48,14 @@ def fill_reading_defaults(readings: DataFrame) -> DataFrame:
     return out
 
 
-def to_fleet_state(readings: DataFrame, **rules) -> DataFrame:
-    """Map readings to the 12 fleet-state fields."""
+def to_fleet_state(readings: DataFrame, carry: tuple[str, ...] = (), **rules) -> DataFrame:
+    """Map readings to the 12 fleet-state fields (plus any ``carry`` columns)."""
     return readings.select(
         "roverId", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
         "headingDegrees", "speedMetersPerSecond", "batteryPercent", "airQualityIndex",
         F.col("eventTime").alias("lastSeenUtc"), *_health_cols(**rules),
-        F.col("sequence").alias("processedSequence"), F.col("eventId").alias("lastEventId"))
+        F.col("sequence").alias("processedSequence"), F.col("eventId").alias("lastEventId"),
+        *carry)
 
 
 def _after_epoch(ts: Column) -> Column:
