@@ -65,3 +65,15 @@ def test_freshness_is_idempotent_and_counts_add_up(spark, rows):
     assert once.exceptAll(twice).count() == 0
     s = reports.fleet_summary(once).first()
     assert s.healthy + s.warning + s.stale + s.dead <= s.total == len({r for r, _, _ in rows})
+
+
+@SETTINGS
+@given(st.lists(st.text(min_size=0, max_size=6), min_size=0, max_size=40, unique=True),
+       st.integers(min_value=1, max_value=9))
+def test_parallel_position_is_bytewise_rank(spark, ids, partitions):
+    from fleetlens.operators.ordered import with_position
+
+    df = spark.createDataFrame([(i,) for i in ids], "roverId string")
+    got = {r.roverId: r.rank for r in with_position(df, ["roverId"], "rank", partitions).collect()}
+    want = {v: i + 1 for i, v in enumerate(sorted(ids, key=lambda s: s.encode("utf-8")))}
+    assert got == want
