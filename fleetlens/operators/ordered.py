@@ -3,8 +3,10 @@
 A window partitioned by rover alone sends all of a rover's rows to one task, and
 a rover that reports very often can hold a large share of the table.  These
 helpers split each key's rows into buckets that are monotone in the scan order
-(time buckets), scan within each (key, bucket) partition, and carry the state
-across buckets through a small per-bucket summary table.
+(time windows, or balanced range slices of the order), scan within each
+(key, bucket) partition, and carry the state across buckets through a small
+per-bucket summary table.  Positions in a global order are computed the same
+way: per range partition, plus an offset table with one row per partition.
 """
 
 from __future__ import annotations
