@@ -48,3 +48,16 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(batch.key_mismatch_audit(spark, os.path.join(data_root, "sf0.001")))
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "topic" not in schema
+
+
+def test_partitioned_lake_prunes_dates(spark, data_root, scratch):
+    from fleetlens.plans import jobs
+    from fleetlens.sources.lake import read_lake
+
+    jobs.lake_backfill(spark, os.path.join(data_root, "sf0.001"), root=scratch)
+    lake = read_lake(spark, os.path.join(scratch, "lake"), "2026-03-01", "2026-03-01")
+    plan = _plan(lake)
+    partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert partition_filters and "eventDate" in partition_filters[0]
+    dates = {r.eventDate.isoformat() for r in lake.select("eventDate").distinct().collect()}
+    assert dates == {"2026-03-01"}
