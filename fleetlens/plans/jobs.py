@@ -78,6 +78,19 @@ def state_materializer_job(spark: SparkSession, tables_dir: str, as_of=CAPTURE_C
     return state_jobs.states_at(spark, root, as_of)
 
 
+def fleet_view_from_clean_topic(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE,
+                                root: str | None = None) -> DataFrame:
+    """The dashboard path end to end: the state service (with expiry) runs over the
+    clean topic, then the fleet query reads its store: active ids, unexpired and
+    valid states, staleness at ``as_of``, ranked by rover id."""
+    root = root or fresh_location(spark, "fleet-view")
+    await_all([state_jobs.start_state_materializer(
+        t.topic_stream(spark, tables_dir, "clean_messages"), root)])
+    store = state_jobs.StateStore(root)
+    states = state_jobs.states_at(spark, root, as_of)
+    return ST.fleet_state(states, as_of, ids=store.read_active_ids(spark))
+
+
 def compact_state_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write the current row of each rover to a new location; return the compacted table."""
     target = posixpath.join(root or fresh_location(spark, "state-compaction"), "fleet_states")

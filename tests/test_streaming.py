@@ -183,3 +183,15 @@ def test_refresh_ticks_equal_batch_views(spark, data_root, scratch):
     for r in rows:
         want = reports.fleet_summary(state.fleet_state_view(versions, r.snapshotTime)).first()
         assert (r.total, r.healthy, r.warning, r.stale, r.dead) == tuple(want)
+
+
+def test_fleet_view_from_clean_topic_composes_the_service(spark, data_root, scratch):
+    from fleetlens.plans import jobs
+
+    tables = os.path.join(data_root, "sf0.01")
+    view = jobs.fleet_view_from_clean_topic(spark, tables, root=scratch)
+    stored = state_jobs.states_at(spark, scratch, "2026-03-02T03:00:00Z")
+    want = state.live_states(stored, F.lit("2026-03-02T03:00:00Z").cast("timestamp"), None)
+    assert _same_rows(view.drop("rank"), want)
+    ranks = [r.rank for r in view.orderBy("rank").collect()]
+    assert ranks == list(range(1, len(ranks) + 1))
