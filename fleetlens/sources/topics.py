@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens import schemas
@@ -53,7 +54,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *, servers: str | N
             opts["minPartitions"] = str(min_partitions)
         opts.update(_kafka_options(servers, topic, options))
         return spark.read.format("kafka").options(**opts).load().select(*schemas.ENVELOPE.names)
-    return spread(spark.read.schema(schemas.ENVELOPE).parquet(path))
+    return spread(spark.read.schema(schemas.ENVELOPE).parquet(path).select(*schemas.ENVELOPE.names))
 
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, *,
@@ -80,7 +81,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *,
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*schemas.ENVELOPE.names)
 
 
 def write_topic(messages: DataFrame, *, path: str | None = None, servers: str | None = None,
@@ -94,14 +95,37 @@ def write_topic(messages: DataFrame, *, path: str | None = None, servers: str |
         messages.write.mode("append").parquet(path)
 
 
+def as_envelopes(messages: DataFrame, topic: str, batch_id: int, partitions: int = 4) -> DataFrame:
+    """(key, value) text messages as captured envelopes, as a broker would store them.
+
+    The partition is chosen by key hash; offsets grow with the micro-batch id
+    (batch x 2^40 plus a per-batch unique id) and the timestamp is the write time.
+    """
+    return messages.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.pmod(F.hash(F.col("key")), F.lit(int(partitions))).cast("int").alias("partition"),
+        (F.lit(int(batch_id)).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id())
+        .alias("offset"),
+        F.current_timestamp().alias("timestamp"))
+
+
 def topic_sink(messages: DataFrame, checkpoint: str, *, path: str | None = None,
-               servers: str | None = None, topic: str | None = None) -> DataStreamWriter:
+               servers: str | None = None, topic: str | None = None,
+               partitions: int = 4) -> DataStreamWriter:
     """A streaming writer appending (key, value) messages, with its own checkpoint.
 
-    Kafka delivery is at least once; the file sink used for captures is exactly once.
+    Kafka delivery is at least once.  A captured topic (``path``) receives
+    envelope rows, one ``batch_id=N`` folder per micro-batch written once, so the
+    capture can be read back like the topic itself (``read_topic``).
     """
     writer = messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if servers:
         return (writer.format("kafka").option("kafka.bootstrap.servers", servers)
                 .option("topic", topic))
-    return writer.format("parquet").option("path", path)
+    from fleetlens.sources.stores import write_version
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_version(as_envelopes(batch, topic or "", batch_id, partitions), path, batch_id)
+
+    return messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

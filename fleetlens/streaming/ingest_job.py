@@ -12,6 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens import config as C
 from fleetlens.operators.ingest import (
     alert_messages, clean_messages, lake_rows, parse_raw_telemetry, stream_alerts)
 from fleetlens.sources.lake import lake_sink
@@ -31,8 +32,8 @@ def start_telemetry_ingest(raw_envelopes: DataFrame, root: str, *,
     """
     parsed = parse_raw_telemetry(raw_envelopes)
     lake = lake_path or posixpath.join(root, "lake")
-    clean = clean_sink or {"path": posixpath.join(root, "clean_topic")}
-    alerts = alert_sink or {"path": posixpath.join(root, "alert_topic")}
+    clean = clean_sink or {"path": posixpath.join(root, "clean_topic"), "topic": C.CLEAN_TOPIC}
+    alerts = alert_sink or {"path": posixpath.join(root, "alert_topic"), "topic": C.ALERT_TOPIC}
     return [
         start(lake_sink(lake_rows(parsed), lake, checkpoint(root, "lake")), trigger, None),
         start(topic_sink(clean_messages(parsed), checkpoint(root, "clean"), **clean), trigger),

@@ -35,6 +35,11 @@ def _feed_parts(spark, parts, source, run):
             run()  # a restart with no new input changes nothing
 
 
+def _text_messages(envelopes):
+    return envelopes.select(F.col("key").cast("string").alias("key"),
+                            F.col("value").cast("string").alias("value"))
+
+
 def test_ingest_job_survives_restarts(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     parts = _split_topic(spark, tables, "raw_messages", scratch)
@@ -44,9 +49,9 @@ def test_ingest_job_survives_restarts(spark, data_root, scratch):
     raw = read_topic(spark, os.path.join(tables, "raw_messages.parquet"))
     expected = ingest.lake_rows(ingest.parse_raw_telemetry(raw))
     assert _same_rows(read_lake(spark, os.path.join(root, "lake")), expected)
-    clean = spark.read.parquet(os.path.join(root, "clean_topic")).distinct()
+    clean = _text_messages(read_topic(spark, os.path.join(root, "clean_topic"))).distinct()
     assert _same_rows(clean, ingest.clean_messages(ingest.parse_raw_telemetry(raw)).distinct())
-    alert = spark.read.parquet(os.path.join(root, "alert_topic")).distinct()
+    alert = _text_messages(read_topic(spark, os.path.join(root, "alert_topic"))).distinct()
     assert _same_rows(alert, ingest.alert_messages(
         ingest.stream_alerts(ingest.parse_raw_telemetry(raw))).distinct())
 
@@ -195,3 +200,27 @@ def test_fleet_view_from_clean_topic_composes_the_service(spark, data_root, scra
     assert _same_rows(view.drop("rank"), want)
     ranks = [r.rank for r in view.orderBy("rank").collect()]
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_pipeline_from_raw_topic_to_fleet_view(spark, data_root, scratch):
+    """Raw topic -> ingest job -> captured clean topic -> state service -> fleet query."""
+    from fleetlens.functions import truncate_to_millis
+
+    tables = os.path.join(data_root, "sf0.01")
+    raw_file = os.path.join(tables, "raw_messages.parquet")
+    ingest_root, state_root = os.path.join(scratch, "ingest"), os.path.join(scratch, "state")
+    await_all(start_telemetry_ingest(read_topic_stream(spark, raw_file), ingest_root))
+    clean_topic = os.path.join(ingest_root, "clean_topic")
+    captured = read_topic(spark, clean_topic)
+    assert captured.select("partition", "offset").distinct().count() == captured.count()
+    await_all([state_jobs.start_latest_state(read_topic_stream(spark, clean_topic), state_root)])
+    got = state_jobs.StateStore(state_root).current(spark)
+    # Each rover's newest reading among its messages; ties in the same millisecond
+    # may go either way between two captures, so compare the winning event times.
+    parsed = ingest.parse_raw_telemetry(read_topic(spark, raw_file)).where(F.col("roverId").isNotNull())
+    newest = parsed.groupBy("roverId").agg(
+        F.max(F.when(F.col("eventTime") > F.lit("1970-01-01").cast("timestamp"),
+                     truncate_to_millis(F.col("eventTime")))).alias("t"))
+    joined = got.join(newest, "roverId", "full_outer")
+    assert joined.where(F.col("lastSeenUtc").isNull() & F.col("t").isNotNull()).count() == 0
+    assert joined.where(F.col("t").isNotNull() & (F.col("lastSeenUtc") != F.col("t"))).count() == 0
