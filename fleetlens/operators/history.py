@@ -185,3 +185,51 @@ def impossible_jumps(lake: DataFrame, tolerance_meters: float = 100.0,
         (top_speed * dt).alias("reachableMeters"),
         _meters(plat, plon, F.col("latitude"), F.col("longitude")).alias("deviationMeters"))
     return out.where(~(F.col("distanceMeters") <= F.col("reachableMeters") + F.lit(tolerance_meters)))
+
+
+def aqi_grid_per_hour(lake: DataFrame, cell_degrees: float = 0.005) -> DataFrame:
+    """Air quality mapped per hour and square grid cell of ``cell_degrees``.
+
+    Each archived reading counts once (redelivered copies share an eventId);
+    readings need an event time, an AQI and valid coordinates.  Cells are given
+    by integer indices floor(lat / cell), floor(lon / cell) and their south-west
+    corner.  Aggregation combines rows inside each task first, so a crowded cell
+    does not overload one task.
+    """
+    rows = lake.where(F.col("eventId").isNotNull() & F.col("eventTime").isNotNull()
+                      & F.col("airQualityIndex").isNotNull()
+                      & F.col("latitude").between(-90.0, 90.0)
+                      & F.col("longitude").between(-180.0, 180.0))
+    once = rows.groupBy("eventId").agg(*[F.min_by(c, F.struct("kafkaTimestamp", "json")).alias(c)
+                                         for c in ("roverId", "eventTime", "latitude", "longitude",
+                                                   "airQualityIndex")])
+    hour = 3600 * MICROS_PER_SECOND
+    us = F.unix_micros("eventTime")
+    cells = once.select(
+        F.timestamp_micros(us - F.pmod(us, F.lit(hour))).alias("hourStart"),
+        F.floor(F.col("latitude") / F.lit(cell_degrees)).alias("latCell"),
+        F.floor(F.col("longitude") / F.lit(cell_degrees)).alias("lonCell"),
+        "roverId", "airQualityIndex")
+    return (cells.groupBy("hourStart", "latCell", "lonCell").agg(
+        F.count(F.lit(1)).alias("readings"), F.countDistinct("roverId").alias("rovers"),
+        F.avg("airQualityIndex").alias("avgAqi"), F.max("airQualityIndex").alias("maxAqi"))
+        .withColumn("cellLat", F.col("latCell") * F.lit(cell_degrees))
+        .withColumn("cellLon", F.col("lonCell") * F.lit(cell_degrees))
+        .select("hourStart", "latCell", "lonCell", "cellLat", "cellLon", "readings", "rovers",
+                "avgAqi", "maxAqi"))
+
+
+def depletion_forecast(view: DataFrame, drain: DataFrame, as_of) -> DataFrame:
+    """When each live rover's battery runs out at its measured drain rate.
+
+    hoursLeft = batteryPercent / drainPerHour for draining rovers (0 once the
+    battery is empty); null when the rover is not measured as draining.
+    """
+    j = view.select("roverId", "batteryPercent").join(
+        drain.select("roverId", "drainPerHour"), "roverId", "left")
+    hours = (F.when(F.col("batteryPercent") <= 0, F.lit(0.0))
+             .when(F.col("drainPerHour") > 0, F.col("batteryPercent") / F.col("drainPerHour")))
+    at = F.timestamp_micros(F.unix_micros(instant(as_of))
+                            + (hours * F.lit(3600.0 * MICROS_PER_SECOND)).cast("long"))
+    return j.select("roverId", "batteryPercent", "drainPerHour", hours.alias("hoursLeft"),
+                    at.alias("depletesAt"))

@@ -308,6 +308,17 @@ def battery_drain_rate_per_rover(spark: SparkSession, tables_dir: str) -> DataFr
     return H.battery_drain_rate_per_rover(t.lake(spark, tables_dir))
 
 
+def aqi_grid_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly air-quality map: readings, rovers, mean and worst AQI per grid cell."""
+    return H.aqi_grid_per_hour(t.lake(spark, tables_dir))
+
+
+def rover_depletion_forecast(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE) -> DataFrame:
+    """When each live rover's battery runs out, at the drain rate measured in the archive."""
+    drain = H.battery_drain_rate_per_rover(t.lake(spark, tables_dir))
+    return H.depletion_forecast(_live(spark, tables_dir, as_of), drain, as_of)
+
+
 def impossible_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose position is unreachable from the previous one."""
     return H.impossible_jumps(t.lake(spark, tables_dir))

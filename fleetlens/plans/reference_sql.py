@@ -539,6 +539,33 @@ FROM (SELECT *, lat + d * cos(radians(h)) / 111320 AS lat2 FROM (
     "alert_store_job": f"SELECT {ALERT_COLS} FROM ({DECODED_ALERTS}) d",
     "alert_feed_stream": SQL["recent_alerts"],
     "alert_counts_stream": SQL["alert_counts_per_10min"],
+    "aqi_grid_per_hour": """
+SELECT make_timestamptz(epoch_us(eventTime) - ((epoch_us(eventTime) % 3600000000) + 3600000000) % 3600000000)
+         AS hourStart,
+       CAST(floor(latitude / 0.005) AS BIGINT) AS latCell, CAST(floor(longitude / 0.005) AS BIGINT) AS lonCell,
+       CAST(floor(latitude / 0.005) AS BIGINT) * 0.005 AS cellLat,
+       CAST(floor(longitude / 0.005) AS BIGINT) * 0.005 AS cellLon,
+       count(*) AS readings, count(DISTINCT roverId) AS rovers, avg(airQualityIndex) AS avgAqi,
+       max(airQualityIndex) AS maxAqi
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY eventId ORDER BY kafkaTimestamp, json) AS rn
+                     FROM lake_history WHERE eventId IS NOT NULL AND eventTime IS NOT NULL
+                     AND airQualityIndex IS NOT NULL AND latitude BETWEEN -90 AND 90
+                     AND longitude BETWEEN -180 AND 180) x WHERE rn = 1) o
+GROUP BY 1, 2, 3, 4, 5
+""",
+    "rover_depletion_forecast": f"""
+SELECT v.roverId, v.batteryPercent, d.drainPerHour,
+       CASE WHEN v.batteryPercent <= 0 THEN 0.0 WHEN d.drainPerHour > 0 THEN v.batteryPercent / d.drainPerHour END
+         AS hoursLeft,
+       make_timestamptz(epoch_us({AS_OF}) + CAST(trunc(3600000000.0 * CASE WHEN v.batteryPercent <= 0 THEN 0.0
+         WHEN d.drainPerHour > 0 THEN v.batteryPercent / d.drainPerHour END) AS BIGINT)) AS depletesAt
+FROM ({_view(STORED_CURRENT, AS_OF)}) v LEFT JOIN (""" + '''
+SELECT roverId, CASE WHEN min(t) < max(t) THEN -regr_slope(b, epoch_us(t) / 3.6e9) END AS drainPerHour
+FROM (SELECT roverId, eventId, any_value(eventTime) AS t, any_value(batteryPercent) AS b
+      FROM lake_history WHERE roverId IS NOT NULL AND eventTime IS NOT NULL
+      AND batteryPercent IS NOT NULL AND isAlive AND eventId IS NOT NULL AND eventId <> ''
+      GROUP BY roverId, eventId) x GROUP BY roverId''' + """) d ON v.roverId = d.roverId
+""",
     "rejected_clean_messages": _rejected("clean_messages", _CLEAN_FIELDS),
     "rejected_alert_messages": _rejected("alert_messages", _ALERT_FIELDS),
     "redelivery_audit": """
