@@ -61,6 +61,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *,
                       servers: str | None = None, topic: str | None = None,
                       starting_offsets: str = "latest", max_files_per_trigger: int | None = None,
                       max_offsets_per_trigger: int | None = None,
+                      min_partitions: int | None = None,
                       options: dict | None = None) -> DataFrame:
     """A topic as a streaming DataFrame of envelopes.
 
@@ -72,6 +73,8 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *,
         opts = {"startingOffsets": starting_offsets, "failOnDataLoss": "false"}
         if max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+        if min_partitions:
+            opts["minPartitions"] = str(min_partitions)
         opts.update(_kafka_options(servers, topic, options))
         return (spark.readStream.format("kafka").options(**opts).load()
                 .select(*schemas.ENVELOPE.names))

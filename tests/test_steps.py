@@ -116,3 +116,11 @@ def test_crowded_hot_rover_is_split_and_flagged_exactly(spark):
         expected[f"h{i}"] = best is not None and t <= best
         best = t if best is None else max(best, t)
     assert {k: v for k, v in flags.items() if k.startswith("h")} == expected
+
+
+def test_kafka_reader_options_are_set_without_connecting(spark):
+    from fleetlens.sources.topics import _kafka_options
+
+    opts = _kafka_options("broker:9092", "rover.telemetry.raw", {"minPartitions": "64"})
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "rover.telemetry.raw",
+                    "minPartitions": "64"}
