@@ -58,9 +58,13 @@ def read_version(spark: SparkSession, path: str, batch_id: int, schema: T.Struct
     return spark.read.schema(schema).parquet(location)
 
 
-def read_state_versions(spark: SparkSession, path: str) -> DataFrame:
-    """Stored fleet-state versions: batch_id, ingestTime and the 12 state fields."""
-    return spark.read.schema(schemas.STORED_STATE).parquet(path)
+def read_state_versions(spark: SparkSession, *paths: str) -> DataFrame:
+    """Stored fleet-state versions: batch_id, ingestTime and the 12 state fields.
+
+    Several locations may be given, e.g. a compacted table and the versions
+    written after it; resolving the newest batch per rover works across them.
+    """
+    return spark.read.schema(schemas.STORED_STATE).parquet(*paths)
 
 
 def read_recorded_readings(spark: SparkSession, path: str) -> DataFrame:

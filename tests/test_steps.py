@@ -124,3 +124,17 @@ def test_kafka_reader_options_are_set_without_connecting(spark):
     opts = _kafka_options("broker:9092", "rover.telemetry.raw", {"minPartitions": "64"})
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "rover.telemetry.raw",
                     "minPartitions": "64"}
+
+
+def test_compacted_table_plus_newer_versions_resolve_together(spark, scratch):
+    from fleetlens.sources.stores import read_state_versions
+
+    old = stored(spark, [dict(batch_id=1, roverId="a", lastEventId="a1"),
+                         dict(batch_id=2, roverId="a", lastEventId="a2"),
+                         dict(batch_id=2, roverId="b", lastEventId="b2")])
+    compacted = os.path.join(scratch, "compacted")
+    state.current_stored_states(old).write.parquet(compacted)
+    newer = os.path.join(scratch, "newer")
+    stored(spark, [dict(batch_id=3, roverId="b", lastEventId="b3")]).write.parquet(newer)
+    got = state.current_stored_states(read_state_versions(spark, compacted, newer))
+    assert {r.roverId: r.lastEventId for r in got.collect()} == {"a": "a2", "b": "b3"}
