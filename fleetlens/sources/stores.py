@@ -37,6 +37,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder (and parents) if it does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        fs.mkdirs(hadoop_path)
+
+
 def version_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
 

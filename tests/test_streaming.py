@@ -224,3 +224,23 @@ def test_pipeline_from_raw_topic_to_fleet_view(spark, data_root, scratch):
     joined = got.join(newest, "roverId", "full_outer")
     assert joined.where(F.col("lastSeenUtc").isNull() & F.col("t").isNotNull()).count() == 0
     assert joined.where(F.col("t").isNotNull() & (F.col("lastSeenUtc") != F.col("t"))).count() == 0
+
+
+def test_ingest_job_with_a_processing_time_trigger(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    raw_file = os.path.join(tables, "raw_messages.parquet")
+    queries = start_telemetry_ingest(read_topic_stream(spark, raw_file), scratch,
+                                     trigger={"processingTime": "1 second"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries[1:]:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    raw = read_topic(spark, raw_file)
+    assert _same_rows(read_lake(spark, os.path.join(scratch, "lake")),
+                      ingest.lake_rows(ingest.parse_raw_telemetry(raw)))
+    clean = _text_messages(read_topic(spark, os.path.join(scratch, "clean_topic"))).distinct()
+    assert _same_rows(clean, ingest.clean_messages(ingest.parse_raw_telemetry(raw)).distinct())
