@@ -557,8 +557,9 @@ GROUP BY 1, 2, 3, 4, 5
 SELECT v.roverId, v.batteryPercent, d.drainPerHour,
        CASE WHEN v.batteryPercent <= 0 THEN 0.0 WHEN d.drainPerHour > 0 THEN v.batteryPercent / d.drainPerHour END
          AS hoursLeft,
-       make_timestamptz(epoch_us({AS_OF}) + CAST(trunc(3600000000.0 * CASE WHEN v.batteryPercent <= 0 THEN 0.0
-         WHEN d.drainPerHour > 0 THEN v.batteryPercent / d.drainPerHour END) AS BIGINT)) AS depletesAt
+       make_timestamptz(1000000 * (epoch({AS_OF})::BIGINT + CAST(round(3600.0 * CASE WHEN v.batteryPercent <= 0
+         THEN 0.0 WHEN d.drainPerHour > 0 THEN v.batteryPercent / d.drainPerHour END) AS BIGINT)))
+         AS depletesAt
 FROM ({_view(STORED_CURRENT, AS_OF)}) v LEFT JOIN (""" + '''
 SELECT roverId, CASE WHEN min(t) < max(t) THEN -regr_slope(b, epoch_us(t) / 3.6e9) END AS drainPerHour
 FROM (SELECT roverId, eventId, any_value(eventTime) AS t, any_value(batteryPercent) AS b
