@@ -138,3 +138,21 @@ def test_compacted_table_plus_newer_versions_resolve_together(spark, scratch):
     stored(spark, [dict(batch_id=3, roverId="b", lastEventId="b3")]).write.parquet(newer)
     got = state.current_stored_states(read_state_versions(spark, compacted, newer))
     assert {r.roverId: r.lastEventId for r in got.collect()} == {"a": "a2", "b": "b3"}
+
+
+def test_empty_inputs_give_empty_or_zero_results(spark):
+    from fleetlens import schemas
+    from fleetlens.operators import history
+
+    versions = spark.createDataFrame([], schemas.STORED_STATE)
+    assert state.fleet_state_view(versions, at(0)).count() == 0
+    assert tuple(reports.fleet_summary(state.fleet_state_view(versions, at(0))).first()) == (0,) * 5
+    assert reports.fleet_summary_per_batch(versions).count() == 0
+    env = spark.createDataFrame([], schemas.ENVELOPE)
+    dec = decode.decode_alert_records(env)
+    assert alerts.alert_feed_at(dec, at(0)).count() == 0
+    assert alerts.latest_alerts(alerts.recent_alerts(dec)).count() == 0
+    clean_dec = decode.decode_clean_records(env)
+    assert state.flag_out_of_order(clean_dec).count() == 0
+    assert history.stale_episodes(clean_dec, at(0)).count() == 0
+    assert state.latest_rover_state(clean_dec).count() == 0
