@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens import config as C
 from fleetlens.functions import aqi_band, dead_reckon, instant, micros_between
 from fleetlens.functions.timecols import MICROS_PER_SECOND
-from fleetlens.operators.ordered import time_bucket, with_previous
+from fleetlens.operators.ordered import range_bucket, time_bucket, with_previous
 from fleetlens.operators.state import (
     _health_cols, fill_reading_defaults, to_fleet_state, with_newest_before)
 
@@ -33,12 +33,24 @@ def rebuild_state_from_lake(lake: DataFrame) -> DataFrame:
     return to_fleet_state(winners.select("roverId", "w.*"))
 
 
-def status_transitions(lake: DataFrame, bucket_seconds: int = C.SCAN_BUCKET_SECONDS) -> DataFrame:
+def _scan_slices(rows: DataFrame, bucket_seconds: int | None):
+    """Scan buckets for the archive's event-time order.
+
+    By default balanced range slices of (rover, event time, broker time): many
+    redelivered copies of one reading share an event time and would otherwise
+    crowd one window.  ``bucket_seconds`` uses event-time windows instead.
+    """
+    order = [F.col(c) for c in LAKE_ORDER]
+    if bucket_seconds is None:
+        return range_bucket(rows, ["roverId"], order)
+    return rows, time_bucket(F.col("eventTime"), bucket_seconds)
+
+
+def status_transitions(lake: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Each change of a rover's status between consecutive archived readings
     (event time, then broker time)."""
-    rows = _timed_rows(lake)
-    scanned = with_previous(rows, ["roverId"], [F.col(c) for c in LAKE_ORDER], ["status"],
-                            time_bucket(F.col("eventTime"), bucket_seconds))
+    rows, bucket = _scan_slices(_timed_rows(lake), bucket_seconds)
+    scanned = with_previous(rows, ["roverId"], [F.col(c) for c in LAKE_ORDER], ["status"], bucket)
     return (scanned.where(F.col("prev_status").isNotNull()
                           & (F.col("prev_status") != F.col("status")))
             .select("roverId", "eventTime", "eventId", F.col("prev_status").alias("fromStatus"),
@@ -151,7 +163,7 @@ def _meters(lat1, lon1, lat2, lon2):
 
 
 def impossible_jumps(lake: DataFrame, tolerance_meters: float = 100.0,
-                     bucket_seconds: int = C.SCAN_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int | None = None) -> DataFrame:
     """Readings whose position cannot be reached from the rover's previous reading.
 
     Between consecutive readings (event time order) a rover covers at most its
@@ -165,8 +177,8 @@ def impossible_jumps(lake: DataFrame, tolerance_meters: float = 100.0,
                       & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     carry = ["eventId", "eventTime", "latitude", "longitude", "headingDegrees",
              "speedMetersPerSecond", "isAlive"]
-    s = with_previous(rows, ["roverId"], [F.col(c) for c in LAKE_ORDER], carry,
-                      time_bucket(F.col("eventTime"), bucket_seconds))
+    rows, bucket = _scan_slices(rows, bucket_seconds)
+    s = with_previous(rows, ["roverId"], [F.col(c) for c in LAKE_ORDER], carry, bucket)
     s = s.where(F.col("prev_eventTime").isNotNull())
     dt = micros_between(F.col("eventTime"), F.col("prev_eventTime")) / F.lit(float(MICROS_PER_SECOND))
     top_speed = F.greatest(F.coalesce(F.col("prev_speedMetersPerSecond"), F.lit(0.0)),

@@ -156,3 +156,18 @@ def test_empty_inputs_give_empty_or_zero_results(spark):
     assert state.flag_out_of_order(clean_dec).count() == 0
     assert history.stale_episodes(clean_dec, at(0)).count() == 0
     assert state.latest_rover_state(clean_dec).count() == 0
+
+
+def test_many_copies_of_one_reading_keep_transitions_exact(spark):
+    from fleetlens import schemas
+    from fleetlens.operators import history
+
+    # Made-up archive: 300 redelivered copies of one healthy reading, then a dead one.
+    base = ("k", None, "e1", "r", at(10), 52.0, 21.0, 0.0, 1.0, 80, 0.2, 50.0, True, "telemetry", 1,
+            "{}", None)
+    rows = [base[:1] + (at(10 + i),) + base[2:] for i in range(300)]
+    rows.append(("k", at(400), "e2", "r", at(20), 52.0, 21.0, 0.0, 0.0, 80, 0.2, 0.0, False,
+                 "rover_died", 2, "{}", None))
+    lake = spark.createDataFrame(rows, schemas.LAKE)
+    got = history.status_transitions(lake).collect()
+    assert [(r.eventId, r.fromStatus, r.toStatus) for r in got] == [("e2", "Healthy", "Dead")]
