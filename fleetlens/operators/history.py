@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import config as C
@@ -57,30 +57,26 @@ def status_transitions(lake: DataFrame, bucket_seconds: int | None = None) -> Da
                     F.col("status").alias("toStatus")))
 
 
-def rover_deaths(lake: DataFrame, bucket_seconds: int = C.SCAN_BUCKET_SECONDS) -> DataFrame:
+def rover_deaths(lake: DataFrame, salts: int = 16) -> DataFrame:
     """First Dead reading per rover, its last live reading before that, and revival.
 
-    Rows are first summarised per (rover, time bucket), so a rover with many
-    readings is spread over many tasks; the per-rover step only sees bucket rows.
+    The first death per rover is an aggregation (combined inside each task before
+    the shuffle).  Rows are then matched with it by a join salted on the row, with
+    the small per-rover table repeated once per salt, so a rover holding many
+    rows is spread over ``salts`` tasks; the final figures are aggregations again.
     """
-    rows = _timed_rows(lake).withColumn("_bk", time_bucket(F.col("eventTime"), bucket_seconds))
+    rows = _timed_rows(lake)
     dead = F.col("status") == F.lit(C.STATUS_DEAD)
-    t = F.col("eventTime")
-    in_bucket = Window.partitionBy("roverId", "_bk")
-    rows = rows.withColumn("_bdead", F.min(F.when(dead, t)).over(in_bucket))
-    buckets = rows.groupBy("roverId", "_bk").agg(
-        F.min(F.when(dead, t)).alias("minDead"),
-        F.max(F.when(~dead, t)).alias("maxAlive"),
-        F.max(F.when(~dead & (F.col("_bdead").isNull() | (t < F.col("_bdead"))), t))
-        .alias("maxAliveBeforeDead"))
-    per_rover = Window.partitionBy("roverId")
-    buckets = buckets.withColumn("firstDeadAt", F.min("minDead").over(per_rover))
-    first_bk = time_bucket(F.col("firstDeadAt"), bucket_seconds)
-    before = (F.when(F.col("_bk") < first_bk, F.col("maxAlive"))
-              .when(F.col("_bk") == first_bk, F.col("maxAliveBeforeDead")))
-    return (buckets.where(F.col("firstDeadAt").isNotNull()).groupBy("roverId").agg(
-        F.first("firstDeadAt").alias("firstDeadAt"), F.max(before).alias("lastAliveBefore"),
-        F.coalesce(F.max(F.col("maxAlive") > F.col("firstDeadAt")), F.lit(False)).alias("revived")))
+    first = (rows.where(dead).groupBy("roverId").agg(F.min("eventTime").alias("firstDeadAt"))
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(int(salts) - 1)))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash("eventId", "kafkaTimestamp", "json"),
+                                             F.lit(int(salts))))
+    j = salted.join(first, ["roverId", "_salt"])
+    t, first_at = F.col("eventTime"), F.col("firstDeadAt")
+    return j.groupBy("roverId").agg(
+        F.min(first_at).alias("firstDeadAt"),
+        F.max(F.when(~dead & (t < first_at), t)).alias("lastAliveBefore"),
+        F.coalesce(F.max(~dead & (t > first_at)), F.lit(False)).alias("revived"))
 
 
 def rover_daily_summary(lake: DataFrame) -> DataFrame:
