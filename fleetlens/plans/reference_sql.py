@@ -509,7 +509,8 @@ SELECT b AS batch_id, roverId, airQualityIndex,
 FROM fleets ORDER BY b DESC, encode(roverId) DESC LIMIT 900
 """
 
-LAKE_ROWS = (f"SELECT {PARSED_COLS}, CAST(eventTime AS DATE) AS eventDate FROM ({PARSED_RAW}) p")
+LAKE_ROWS = (f"SELECT {PARSED_COLS}, CAST(eventTime AT TIME ZONE 'UTC' AS DATE) AS eventDate "
+             f"FROM ({PARSED_RAW}) p")
 
 SQL.update({
     "alert_feed_at": ALERT_FEED_AT,
@@ -517,7 +518,7 @@ SQL.update({
     "alert_report": f"""
 SELECT viewRank, alertType, coalesce(lower(alertType), '') AS typeKey, roverId, airQualityIndex,
        round(batteryPercent, 1) AS battery,
-       CASE WHEN eventTime IS NULL THEN '--' ELSE strftime(eventTime, '%H:%M:%S') END AS clock,
+       CASE WHEN eventTime IS NULL THEN '--' ELSE strftime(eventTime AT TIME ZONE 'UTC', '%H:%M:%S') END AS clock,
        {_age('eventTime')} AS age
 FROM ({LATEST_ALERTS_VIEW}) v""",
     "fleet_position_forecast": f"""
