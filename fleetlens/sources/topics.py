@@ -88,14 +88,20 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *,
 
 
 def write_topic(messages: DataFrame, *, path: str | None = None, servers: str | None = None,
-                topic: str | None = None) -> None:
-    """Publish (key, value) messages in batch, to Kafka or to a captured-topic folder."""
+                topic: str | None = None, batch_id: int = 0, partitions: int = 4) -> None:
+    """Publish (key, value) messages in batch, to Kafka or to a captured-topic folder.
+
+    A captured topic receives envelope rows (see ``as_envelopes``) in its
+    ``batch_id=N`` folder, written once, so it reads back like the topic itself.
+    """
     if servers:
         messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value") \
             .write.format("kafka").option("kafka.bootstrap.servers", servers) \
             .option("topic", topic).save()
     else:
-        messages.write.mode("append").parquet(path)
+        from fleetlens.sources.stores import write_version
+
+        write_version(as_envelopes(messages, topic or "", batch_id, partitions), path, batch_id)
 
 
 def as_envelopes(messages: DataFrame, topic: str, batch_id: int, partitions: int = 4) -> DataFrame:

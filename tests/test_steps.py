@@ -171,3 +171,14 @@ def test_many_copies_of_one_reading_keep_transitions_exact(spark):
     lake = spark.createDataFrame(rows, schemas.LAKE)
     got = history.status_transitions(lake).collect()
     assert [(r.eventId, r.fromStatus, r.toStatus) for r in got] == [("e2", "Healthy", "Dead")]
+
+
+def test_batch_published_messages_read_back_as_a_topic(spark, scratch):
+    from fleetlens.sources.topics import read_topic, write_topic
+
+    msgs = spark.createDataFrame([("rover-1", '{"eventId":"e1"}'), ("rover-2", '{"eventId":"e2"}')],
+                                 "key string, value string")
+    write_topic(msgs, path=os.path.join(scratch, "topic"), topic="rover.telemetry.raw")
+    env = read_topic(spark, os.path.join(scratch, "topic"))
+    assert sorted(r.eventId for r in ingest.parse_raw_telemetry(env).collect()) == ["e1", "e2"]
+    assert env.select("partition", "offset").distinct().count() == 2
