@@ -12,7 +12,13 @@ from fleetlens.operators.ordered import range_bucket, time_bucket, with_previous
 from fleetlens.operators.state import (
     _health_cols, fill_reading_defaults, to_fleet_state, with_newest_before)
 
-LAKE_ORDER = ["eventTime", "kafkaTimestamp", "eventId", "json"]
+# Order of a rover's archived readings: event time, broker time, then eventId and
+# a 64-bit hash of the payload text to break the remaining ties deterministically.
+LAKE_ORDER = ["eventTime", "kafkaTimestamp", "eventId", "_payloadHash"]
+
+
+def _with_tie_break(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_payloadHash", F.xxhash64("json"))
 
 
 def _timed_rows(lake: DataFrame) -> DataFrame:
@@ -49,7 +55,8 @@ def _scan_slices(rows: DataFrame, bucket_seconds: int | None):
 def status_transitions(lake: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Each change of a rover's status between consecutive archived readings
     (event time, then broker time)."""
-    rows, bucket = _scan_slices(_timed_rows(lake), bucket_seconds)
+    rows = _with_tie_break(_timed_rows(lake)).select("roverId", "eventId", "status", *LAKE_ORDER)
+    rows, bucket = _scan_slices(rows, bucket_seconds)
     scanned = with_previous(rows, ["roverId"], [F.col(c) for c in LAKE_ORDER], ["status"], bucket)
     return (scanned.where(F.col("prev_status").isNotNull()
                           & (F.col("prev_status") != F.col("status")))
@@ -173,6 +180,7 @@ def impossible_jumps(lake: DataFrame, tolerance_meters: float = 100.0,
                       & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     carry = ["eventId", "eventTime", "latitude", "longitude", "headingDegrees",
              "speedMetersPerSecond", "isAlive"]
+    rows = _with_tie_break(rows).select(*dict.fromkeys(["roverId", *carry, *LAKE_ORDER]))
     rows, bucket = _scan_slices(rows, bucket_seconds)
     s = with_previous(rows, ["roverId"], [F.col(c) for c in LAKE_ORDER], carry, bucket)
     s = s.where(F.col("prev_eventTime").isNotNull())

@@ -115,7 +115,8 @@ def flag_out_of_order(decoded: DataFrame, bucket_seconds: int | None = None) ->
 
 def with_newest_before(decoded: DataFrame,
                        bucket_seconds: int | None = None) -> DataFrame:
-    """Decoded readings of known rovers with ``newestBefore`` (M) and ``outOfOrder``.
+    """Readings of known rovers (partition, offset, ingestTime, roverId, eventId,
+    eventTime) with ``newestBefore`` (M) and ``outOfOrder``.
 
     For an accepted reading M is also the event time of the rover's previous
     accepted reading, since accepted event times only grow.  Arrival times can
@@ -123,7 +124,9 @@ def with_newest_before(decoded: DataFrame,
     split into balanced range slices of (rover, arrival); ``bucket_seconds``
     splits by arrival-time windows instead, which avoids materializing the input.
     """
-    rows = decoded.where(F.col("roverId").isNotNull())
+    # Only the columns the scan and its callers need are carried (and materialized).
+    rows = decoded.where(F.col("roverId").isNotNull()).select(
+        "partition", "offset", "ingestTime", "roverId", "eventId", "eventTime")
     value = F.when(_after_epoch(F.col("eventTime")), F.col("eventTime"))
     order = [F.col(c) for c in ARRIVAL]
     if bucket_seconds is None:
