@@ -182,3 +182,16 @@ def test_batch_published_messages_read_back_as_a_topic(spark, scratch):
     env = read_topic(spark, os.path.join(scratch, "topic"))
     assert sorted(r.eventId for r in ingest.parse_raw_telemetry(env).collect()) == ["e1", "e2"]
     assert env.select("partition", "offset").distinct().count() == 2
+
+
+def test_captured_envelopes_have_growing_offsets(spark):
+    from fleetlens.sources.topics import as_envelopes
+
+    msgs = spark.createDataFrame([(f"rover-{i % 5}", f'{{"i":{i}}}') for i in range(50)],
+                                 "key string, value string").repartition(3)
+    first = as_envelopes(msgs, "t", 1).collect()
+    second = as_envelopes(msgs, "t", 2).collect()
+    assert len({(r.partition, r.offset) for r in first}) == 50
+    for p in {r.partition for r in first}:
+        assert max(r.offset for r in first if r.partition == p) < min(
+            r.offset for r in second if r.partition == p)
