@@ -92,7 +92,9 @@ def rejected_records(envelopes: DataFrame, wire: T.StructType) -> DataFrame:
     df = parse_once(df, F.when(single_object(text), record), "r")
     r = F.col("r")
     blank = text.isNull() | (F.btrim(text, F.lit(" \t\n\r")) == "")
-    malformed = r.isNull() | F.json_object_keys(text).isNull()
+    # Only messages the parser flagged are parsed a second time to tell a broken
+    # document from a mistyped field.
+    malformed = r.isNull() | (r[_CORRUPT].isNotNull() & F.json_object_keys(text).isNull())
     mistyped = r[_CORRUPT].isNotNull()
     bad_time = F.lit(False)
     if "eventTime" in wire.names:
