@@ -23,9 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    rest = tuple(c for c in docs.columns if c != "doc_id")
-    judged = rule_verdicts(docs, table(spark, tables_dir, "labels"), keep=rest)
-    return judged.where("kept").select(docs.columns)
+    bad = rule_verdicts(docs, table(spark, tables_dir, "labels")).where("not kept").select("doc_id")
+    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -91,10 +91,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
 
 
-def rule_verdicts(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Counts, score and verdict per document; labelled good documents are the trusted target."""
-    ratios = likelihood_ratios(docs, labels.where("quality = 1"))
-    return quality_rules(docs, ratios, keep=keep)
+    return quality_rules(docs, likelihood_ratios(docs, labels.where("quality = 1")))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

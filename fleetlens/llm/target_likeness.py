@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.ordered import materialize
+
 _SYMBOLS = "#*$%&|<>"
 _WINDOW = 8
 
@@ -81,19 +83,18 @@ def _repeat_columns(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(docs: DataFrame, ratios: list[float], least_score: float = -0.12,
-                  doc_id: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document its counts, ``score`` and whether to keep it.
 
-    ``ratios`` come from ``likelihood_ratios``.  Returns ``doc_id``, the columns named
-    in ``keep``, then ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``,
-    ``base_failed`` (under 20 words, or over 30 % of them in repeated passages),
-    ``score`` and ``kept`` (not failed and a score of at least ``least_score``).
+    ``ratios`` come from ``likelihood_ratios``.  Returns ``doc_id, n_words,
+    word_chars, n_symbols, n_dup_lines, n_repeat_words, score``, ``base_failed`` (under 20 words, or over 30 % of them in repeated passages),
+    and ``kept`` (not failed and a score of at least ``least_score``).
     Null and empty texts have no words, score 0 and fail.  Every text is judged whole.
     """
     buckets = len(ratios)
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
     body = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.select(F.col(doc_id).alias("doc_id"), *keep, body.alias("body")).withColumn("words", _words(F.col("body")))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), body.alias("body")).withColumn("words", _words(F.col("body")))
     lines = F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     docs = docs.withColumn("joined", F.array_join("words", "")).withColumn("lines", lines)
     bare = F.col("joined")
@@ -103,10 +104,12 @@ def quality_rules(docs: DataFrame, ratios: list[float], least_score: float = -0.
     total = F.aggregate(_grams("words", buckets), F.lit(0.0), lambda a, b: a + F.get(table, b))
     n = F.size("words").cast("long")
     counted = docs.select(
-        "doc_id", *keep, n.alias("n_words"), F.length("joined").cast("long").alias("word_chars"),
+        "doc_id", n.alias("n_words"), F.length("joined").cast("long").alias("word_chars"),
         (F.length("joined") - F.length(bare)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", (total / F.greatest(2 * n - 1, F.lit(1))).alias("score"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & (F.col("score") >= least_score))
+    # Stored, as a filter on the verdict would otherwise be planned as the whole computation
+    # over again for every count that it uses.
+    return materialize(counted.withColumn("base_failed", failed).withColumn(
+        "kept", ~failed & (F.col("score") >= least_score)))
