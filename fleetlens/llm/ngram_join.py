@@ -168,6 +168,23 @@ def _merge(percent: int):
     return run
 
 
+def _may_link(percent: int, differing: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes (summed) can be similar if so many outline bits differ."""
+    return (100 + percent) * differing <= (100 - percent) * sizes
+
+
+def _plausible(percent: int):
+    """Drop the pairs whose outlines already show too many differing shingles."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint64)
+                    .reshape(-1, _OUTLINE_BITS // 64) for c in ("outline_a", "outline_b"))
+            apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            fits = _may_link(percent, apart, batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy())
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+    return run
+
+
 def _across(percent: int):
     """All pairs of one bucket's lists that can be similar and lie in different components."""
     def run(table: pa.Table) -> pa.Table:
@@ -196,7 +213,7 @@ def _across(percent: int):
                 x, y = np.nonzero(ok)
                 x = i[x, 0]
                 apart = np.bitwise_count(shape[x] ^ shape[y]).sum(axis=1, dtype=np.int64)
-                fits = (100 + percent) * apart <= (100 - percent) * (n[x] + n[y])
+                fits = _may_link(percent, apart, n[x] + n[y])
                 a, b = e[x[fits]], e[y[fits]]
                 found.append(np.stack((np.minimum(a, b), np.maximum(a, b)), axis=1))
                 waiting += len(a)
@@ -257,8 +274,20 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     # One document stands for each entry that has candidates.
     first = profile.where("entry is not null").groupBy("entry").agg(
-        F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"))
-    wanted = first.join(shared.select("entry").distinct(), "entry", "left_semi")
+        F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"),
+        F.first("n_shingles").alias("n"))
+    outlines = first.select("entry", "outline", "n")
+    near = materialize(
+        shared.where("near is not null").select(
+            F.least("entry", "near").alias("a"), F.greatest("entry", "near").alias("b")).distinct()
+        .join(outlines.toDF("a", "outline_a", "n_a"), "a").join(outlines.toDF("b", "outline_b", "n_b"), "b")
+        .mapInArrow(_plausible(percent), "a long, b long"))
+    # The first round compares the only pair of a list of two.
+    long_lists = shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 2").select("key")
+    in_long = materialize(shared.drop("near").join(long_lists, "key"))
+    wanted = first.select("entry", "doc_id").join(
+        near.select("a").union(near.select("b")).union(in_long.select("entry")).distinct()
+        .withColumnRenamed("a", "entry"), "entry")
     texts = materialize(docs.join(wanted.hint("shuffle_hash"), "doc_id").select("entry", "text"))
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -266,13 +295,9 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
                 .select("a", "b", "text_a", "text_b"))
         return materialize(both.mapInArrow(_probe(width, percent), "a long, b long"))
 
-    near = links(shared.where("near is not null").select(
-        F.least("entry", "near").alias("a"), F.greatest("entry", "near").alias("b")).distinct())
+    near = links(near)
     groups = connected_components(near)
-    # The first round has compared the only pair of a list of two.
-    long_lists = shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 2").select("key")
-    labelled = (shared.drop("near").join(long_lists, "key")
-                .join(groups.withColumnRenamed("node", "entry"), "entry", "left")
+    labelled = (in_long.join(groups.withColumnRenamed("node", "entry"), "entry", "left")
                 .join(first.select("entry", "outline"), "entry")
                 .withColumn("component", F.coalesce("component", "entry")))
     rest = links(labelled.groupBy("bucket").applyInArrow(_across(percent), "a long, b long").distinct())
