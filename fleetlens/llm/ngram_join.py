@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -32,7 +32,7 @@ _PROFILE = "doc_id long, n_shingles long, entry long, outline binary, block int,
 _LISTS = "bucket int, keys binary, entries binary, sizes binary, early binary"
 _SHARED = "bucket int, key long, entry long, size int, early boolean, near long"
 _BLOCKS = 64
-_OUTLINE_BITS = 1024
+_OUTLINE_BITS = 4096
 
 
 def _entry(shingles: np.ndarray) -> int:
@@ -244,7 +244,7 @@ def _probe(width: int, percent: int):
 
 def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              width: int = 5, percent: int = 75, count_bits: int = 22,
-                             entries_per_bucket: int = 2_000) -> DataFrame:
+                             entries_per_bucket: int = 2_000, neighbours: int = 4) -> DataFrame:
     """Per document its shingle count and the smallest document id reachable by links.
 
     ``docs`` needs a unique long id and a text column; others are ignored.  Two
@@ -256,7 +256,8 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     ``count_bits``: the table that tells common from rare shingles has 2**count_bits
     bytes, however large the corpus; it steers the order of the lists only, never
-    what is found.
+    what is found.  ``neighbours``: how many an entry of long lists is compared with in
+    the first round; the second covers the rest.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -282,6 +283,13 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
             F.least("entry", "near").alias("a"), F.greatest("entry", "near").alias("b")).distinct()
         .join(outlines.toDF("a", "outline_a", "n_a"), "a").join(outlines.toDF("b", "outline_b", "n_b"), "b")
         .mapInArrow(_plausible(percent), "a long, b long"))
+    # A few neighbours each are enough to join near copies; entries that share only lists
+    # of two meet in this round alone, so those pairs all stay.
+    pairs_only = shared.groupBy("key").agg(F.count("*").alias("n"), F.min("entry").alias("a"),
+                                           F.max("entry").alias("b")).where("n = 2").select("a", "b").distinct()
+    turn = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))
+    near = materialize(near.withColumn("turn", turn).where(F.col("turn") <= neighbours).select("a", "b")
+                       .union(near.join(pairs_only, ["a", "b"], "left_semi")).distinct())
     # The first round compares the only pair of a list of two.
     long_lists = shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 2").select("key")
     in_long = materialize(shared.drop("near").join(long_lists, "key"))
@@ -297,9 +305,11 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     near = links(near)
     groups = connected_components(near)
-    labelled = (in_long.join(groups.withColumnRenamed("node", "entry"), "entry", "left")
-                .join(first.select("entry", "outline"), "entry")
-                .withColumn("component", F.coalesce("component", "entry")))
+    labelled = materialize(in_long.join(groups.withColumnRenamed("node", "entry"), "entry", "left")
+                           .withColumn("component", F.coalesce("component", "entry")))
+    open_lists = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    labelled = (labelled.join(open_lists.where("low < high").select("key"), "key")
+                .join(first.select("entry", "outline"), "entry"))
     rest = links(labelled.groupBy("bucket").applyInArrow(_across(percent), "a long, b long").distinct())
     found = near.union(rest)
     groups = connected_components(found)
