@@ -13,6 +13,7 @@ EPOCH_MICROS = 0
 # 0001-01-01T00:00:00Z, the default instant of an absent time field.
 YEAR_ONE_MICROS = -62_135_596_800 * MICROS_PER_SECOND
 
+_DATE_AND_TIME = r"^[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}[T ]"
 _ZONE_SUFFIX = r"([Zz]|[+-][0-9]{2}:?[0-9]{2})$"
 
 
@@ -38,11 +39,11 @@ def parse_instant(text: Column) -> Column:
     """ISO-8601 text to a UTC instant.
 
     A ``Z`` or ``+hh:mm`` suffix is honoured, a text without a zone is read as
-    UTC, fractions beyond microseconds are truncated and anything unparsable
-    gives null.
+    UTC, fractions beyond microseconds are truncated and anything unparsable or
+    without a full date and time gives null.
     """
     zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.try_to_timestamp(zoned)
+    return F.when(text.rlike(_DATE_AND_TIME), F.try_to_timestamp(zoned))
 
 
 def micros_between(later: Column, earlier: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions import parse_instant, year_one
-from fleetlens.operators.ingest import parse_once, single_object
+from fleetlens.operators.ingest import STRICT_JSON, parse_once, single_object
 
 _CORRUPT = "_corrupt_record"
 
@@ -30,7 +30,7 @@ def decode_records(envelopes: DataFrame, wire: T.StructType) -> DataFrame:
     with_corrupt = T.StructType(wire.fields + [T.StructField(_CORRUPT, T.StringType())])
     # The corrupt-record column is named explicitly so that the optimizer cannot
     # narrow the parse to the fields in use and let mistyped messages through.
-    record = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE",
+    record = F.from_json(text, with_corrupt, {**STRICT_JSON, "mode": "PERMISSIVE",
                                               "columnNameOfCorruptRecord": _CORRUPT})
     df = envelopes.select("partition", "offset", F.col("timestamp").alias("ingestTime"),
                           F.col("value").cast("string").alias("_text"))
@@ -85,7 +85,7 @@ def rejected_records(envelopes: DataFrame, wire: T.StructType) -> DataFrame:
     """
     text = F.col("_text")
     with_corrupt = T.StructType(wire.fields + [T.StructField(_CORRUPT, T.StringType())])
-    record = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE",
+    record = F.from_json(text, with_corrupt, {**STRICT_JSON, "mode": "PERMISSIVE",
                                               "columnNameOfCorruptRecord": _CORRUPT})
     df = envelopes.select("partition", "offset", "timestamp",
                           F.col("value").cast("string").alias("_text"))

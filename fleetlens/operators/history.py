@@ -240,13 +240,14 @@ def depletion_forecast(view: DataFrame, drain: DataFrame, as_of) -> DataFrame:
 
     hoursLeft = batteryPercent / drainPerHour for draining rovers (0 once the
     battery is empty); null when the rover is not measured as draining.
-    depletesAt = as_of + hoursLeft, to the second.
+    depletesAt = as_of + hoursLeft, to the second; null when that is over a century away.
     """
     j = view.select("roverId", "batteryPercent").join(
         drain.select("roverId", "drainPerHour"), "roverId", "left")
     hours = (F.when(F.col("batteryPercent") <= 0, F.lit(0.0))
              .when(F.col("drainPerHour") > 0, F.col("batteryPercent") / F.col("drainPerHour")))
-    # A forecast instant is meaningful to the second.
-    at = F.timestamp_seconds(F.unix_seconds(instant(as_of)) + F.round(hours * F.lit(3600.0)).cast("long"))
+    # A forecast instant is meaningful to the second; beyond a century it means nothing.
+    soon = F.when(hours < F.lit(876_000.0), hours)
+    at = F.timestamp_seconds(F.unix_seconds(instant(as_of)) + F.round(soon * F.lit(3600.0)).cast("long"))
     return j.select("roverId", "batteryPercent", "drainPerHour", hours.alias("hoursLeft"),
                     at.alias("depletesAt"))

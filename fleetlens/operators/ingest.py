@@ -17,9 +17,14 @@ MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def single_object(text: Column) -> Column:
-    """Text that starts with '{' and ends with '}' (surrounding JSON whitespace allowed)."""
+    """Text that is one JSON object and nothing else (surrounding JSON whitespace allowed)."""
     trimmed = F.btrim(text, F.lit(" \t\n\r"))
-    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & alone, F.lit(False))
+
+
+# Standard JSON only: no NaN or infinity, no single quotes.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -53,7 +58,7 @@ def parse_telemetry(decoded: DataFrame, into: str = "payload") -> DataFrame:
     case-sensitive.
     """
     text = F.col("json")
-    return parse_once(decoded, F.when(single_object(text), F.from_json(text, schemas.RAW_PARSE)),
+    return parse_once(decoded, F.when(single_object(text), F.from_json(text, schemas.RAW_PARSE, STRICT_JSON)),
                       into)
 
 

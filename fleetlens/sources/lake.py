@@ -49,9 +49,9 @@ def read_lake(spark: SparkSession, path: str, start=None, end=None) -> DataFrame
 def read_lake_stream(spark: SparkSession, path: str, start=None, end=None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Lake rows replayed as a stream, with the same date range rule."""
-    from fleetlens.sources.topics import _split_file
+    from fleetlens.sources.topics import stream_source
 
-    folder, name = _split_file(path)
+    folder, name = stream_source(spark, path)
     reader = spark.readStream.schema(schemas.LAKE)
     if name:
         reader = reader.option("pathGlobFilter", name)

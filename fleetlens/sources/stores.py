@@ -19,14 +19,13 @@ from fleetlens import schemas
 def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
     """Store ``rows`` as version ``batch_id`` unless that version is already committed.
 
-    With Spark's default file output committer a write becomes visible only when
-    the job commits, and its ``_SUCCESS`` marker appears last; an attempt that
-    failed before committing left no data files, so appending completes it.
+    The ``_SUCCESS`` marker appears last.  A folder without one is what a failed
+    attempt left; the retry replaces this version's own rows, so none is stored twice.
     """
     target = version_path(path, batch_id)
     if path_exists(rows.sparkSession, f"{target}/_SUCCESS"):
         return
-    rows.drop("batch_id").write.mode("append").parquet(target)
+    rows.drop("batch_id").write.mode("overwrite").parquet(target)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

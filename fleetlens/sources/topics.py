@@ -23,38 +23,35 @@ def _kafka_options(servers: str, topic: str, extra: dict | None) -> dict:
     return opts
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
-    """A single captured file is streamed as its folder filtered to that file name."""
-    base = posixpath.basename(path.rstrip("/"))
-    if base.endswith(".parquet"):
-        return posixpath.dirname(path.rstrip("/")) or ".", base
-    return path, None
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan with fewer splits than task slots over all slots.
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """The folder to stream, and the file name to filter it by if ``path`` is a single file.
 
-    A captured topic is often one large file (one row group): its JSON payloads
-    would then be parsed by a single task.  Scans that already have at least as
-    many splits as slots are returned unchanged, so large inputs pay no shuffle.
+    Whether it is one is asked of the file system: a table stored as a folder of part
+    files may carry any name, also one that ends in ``.parquet``.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(target) and fs.getFileStatus(target).isFile():
+        return posixpath.dirname(path.rstrip("/")) or ".", posixpath.basename(path)
+    return path, None
 
 
 def read_topic(spark: SparkSession, path: str | None = None, *, servers: str | None = None,
                topic: str | None = None, options: dict | None = None,
-               min_partitions: int | None = None) -> DataFrame:
-    """A topic as a batch DataFrame of envelopes (key, value, topic, partition, offset, timestamp)."""
+               min_partitions: int | None = None, spread_over: int | None = None) -> DataFrame:
+    """A topic as a batch DataFrame of envelopes (key, value, topic, partition, offset, timestamp).
+
+    ``spread_over``: deal a captured topic out over so many partitions before its
+    payloads are parsed; useful for a capture in one large row group.
+    """
     if servers:
         opts = {"startingOffsets": "earliest", "endingOffsets": "latest"}
         if min_partitions:
             opts["minPartitions"] = str(min_partitions)
         opts.update(_kafka_options(servers, topic, options))
         return spark.read.format("kafka").options(**opts).load().select(*schemas.ENVELOPE.names)
-    return spread(spark.read.schema(schemas.ENVELOPE).parquet(path).select(*schemas.ENVELOPE.names))
+    captured = spark.read.schema(schemas.ENVELOPE).parquet(path).select(*schemas.ENVELOPE.names)
+    return captured.repartition(spread_over) if spread_over else captured
 
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, *,
@@ -78,7 +75,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *,
         opts.update(_kafka_options(servers, topic, options))
         return (spark.readStream.format("kafka").options(**opts).load()
                 .select(*schemas.ENVELOPE.names))
-    folder, name = _split_file(path)
+    folder, name = stream_source(spark, path)
     reader = spark.readStream.schema(schemas.ENVELOPE)
     if name:
         reader = reader.option("pathGlobFilter", name)

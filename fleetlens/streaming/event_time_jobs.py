@@ -26,13 +26,14 @@ def start_dedupe_stream(raw_envelopes: DataFrame, root: str, watermark: str = "1
                         trigger: dict | None = None) -> StreamingQuery:
     """Parsed raw messages, each eventId kept once while within the watermark.
 
-    Messages without an event time cannot be placed against the watermark and
-    are left out.  The state holds every eventId seen within the watermark, so
+    The watermark follows the broker's clock, which every message has: late uploads,
+    undated readings and rovers whose clocks run ahead lose nothing.  ``watermark`` is how
+    much later a copy may arrive, and how far topic partitions may lag.  The state holds every eventId seen within the watermark, so
     at high event rates run it in a session built with ``large_state=True``
     (RocksDB state store).
     """
-    parsed = parse_raw_envelopes(raw_envelopes).where(F.col("eventTime").isNotNull())
-    deduped = parsed.withWatermark("eventTime", watermark).dropDuplicatesWithinWatermark(["eventId"])
+    parsed = parse_raw_envelopes(raw_envelopes)
+    deduped = parsed.withWatermark("kafkaTimestamp", watermark).dropDuplicatesWithinWatermark(["eventId"])
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("path", posixpath.join(root, "deduped"))
               .option("checkpointLocation", checkpoint(root, "dedupe")))
