@@ -152,7 +152,7 @@ def test_watermark_dedupe_keeps_each_event_once(spark, data_root, scratch):
     raw_file = os.path.join(tables, "raw_messages.parquet")
     await_all([event_time_jobs.start_dedupe_stream(read_topic_stream(spark, raw_file), scratch)])
     got = event_time_jobs.read_deduped(spark, scratch, schemas.PARSED_ENVELOPE)
-    parsed = ingest.parse_raw_envelopes(read_topic(spark, raw_file)).where(F.col("eventTime").isNotNull())
+    parsed = ingest.parse_raw_envelopes(read_topic(spark, raw_file))
     assert got.count() == got.select("eventId").distinct().count()
     assert got.count() == parsed.select("eventId").distinct().count()
     assert got.drop("partition", "offset", "kafkaTimestamp").exceptAll(
