@@ -33,7 +33,7 @@ def rebuild_state_from_lake(lake: DataFrame) -> DataFrame:
     earliest broker time), as a backfill of the state store."""
     rows = fill_reading_defaults(lake.where(F.col("roverId").isNotNull()
                                             & F.col("eventTime").isNotNull()))
-    payload = [c for c in rows.columns if c != "roverId"]
+    payload = [c for c in rows.columns if c not in ("roverId", "json", "eventDate")]
     order = F.struct(F.col("eventTime"), (-F.unix_micros("kafkaTimestamp")).alias("k"))
     winners = rows.groupBy("roverId").agg(F.max_by(F.struct(*payload), order).alias("w"))
     return to_fleet_state(winners.select("roverId", "w.*"))
@@ -76,7 +76,7 @@ def rover_deaths(lake: DataFrame, salts: int = 16) -> DataFrame:
     dead = F.col("status") == F.lit(C.STATUS_DEAD)
     first = (rows.where(dead).groupBy("roverId").agg(F.min("eventTime").alias("firstDeadAt"))
              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(int(salts) - 1)))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash("eventId", "kafkaTimestamp", "json"),
+    salted = rows.withColumn("_salt", F.pmod(F.hash("eventId", "kafkaTimestamp", "eventTime"),
                                              F.lit(int(salts))))
     j = salted.join(first, ["roverId", "_salt"])
     t, first_at = F.col("eventTime"), F.col("firstDeadAt")
@@ -206,8 +206,8 @@ def impossible_jumps(lake: DataFrame, tolerance_meters: float = 100.0,
 def aqi_grid_per_hour(lake: DataFrame, cell_degrees: float = 0.005) -> DataFrame:
     """Air quality mapped per hour and square grid cell of ``cell_degrees``.
 
-    Each archived reading counts once (redelivered copies share an eventId);
-    readings need an event time, an AQI and valid coordinates.  Cells are given
+    Each archived reading counts once: redelivered copies share an eventId, or the
+    rover and event time where the id is empty.  Readings need an event time, an AQI and valid coordinates.  Cells are given
     by integer indices floor(lat / cell), floor(lon / cell) and their south-west
     corner.  Aggregation combines rows inside each task first, so a crowded cell
     does not overload one task.
@@ -216,9 +216,12 @@ def aqi_grid_per_hour(lake: DataFrame, cell_degrees: float = 0.005) -> DataFrame
                       & F.col("airQualityIndex").isNotNull()
                       & F.col("latitude").between(-90.0, 90.0)
                       & F.col("longitude").between(-180.0, 180.0))
-    once = rows.groupBy("eventId").agg(*[F.min_by(c, F.struct("kafkaTimestamp", "json")).alias(c)
-                                         for c in ("roverId", "eventTime", "latitude", "longitude",
-                                                   "airQualityIndex")])
+    unnamed = F.col("eventId") == ""
+    reading = ["eventId", F.when(unnamed, F.col("roverId")).alias("_rover"),
+               F.when(unnamed, F.col("eventTime")).alias("_time")]
+    once = rows.groupBy(*reading).agg(F.min(F.struct(
+        "kafkaTimestamp", "roverId", "eventTime", "latitude", "longitude", "airQualityIndex"))
+        .alias("first")).select("first.*")
     hour = 3600 * MICROS_PER_SECOND
     us = F.unix_micros("eventTime")
     cells = once.select(

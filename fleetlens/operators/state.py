@@ -92,7 +92,7 @@ def latest_rover_state(decoded: DataFrame, **rules) -> DataFrame:
 def latest_state_from_raw(parsed_envelopes: DataFrame, **rules) -> DataFrame:
     """Fleet state straight from parsed raw messages, as the clean hop would give it:
     times truncated to milliseconds, clean defaults, arrival in broker order."""
-    readings = (parsed_envelopes.where(F.col("roverId").isNotNull())
+    readings = (parsed_envelopes.drop("json", "kafkaKey").where(F.col("roverId").isNotNull())
                 .withColumn("eventTime", truncate_to_millis(F.col("eventTime"))))
     return latest_rover_state_by(fill_reading_defaults(readings), RAW_ARRIVAL, **rules)
 

@@ -548,7 +548,11 @@ SELECT make_timestamptz(epoch_us(eventTime) - ((epoch_us(eventTime) % 3600000000
        CAST(floor(longitude / 0.005) AS BIGINT) * 0.005 AS cellLon,
        count(*) AS readings, count(DISTINCT roverId) AS rovers, avg(airQualityIndex) AS avgAqi,
        max(airQualityIndex) AS maxAqi
-FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY eventId ORDER BY kafkaTimestamp, json) AS rn
+FROM (SELECT * FROM (SELECT *, row_number() OVER (
+                         PARTITION BY eventId, CASE WHEN eventId = '' THEN roverId END,
+                                      CASE WHEN eventId = '' THEN eventTime END
+                         ORDER BY kafkaTimestamp, roverId NULLS FIRST, eventTime, latitude, longitude,
+                                  airQualityIndex) AS rn
                      FROM lake_history WHERE eventId IS NOT NULL AND eventTime IS NOT NULL
                      AND airQualityIndex IS NOT NULL AND latitude BETWEEN -90 AND 90
                      AND longitude BETWEEN -180 AND 180) x WHERE rn = 1) o

@@ -2,17 +2,23 @@
 
 Rows whose event time is unknown land in the default partition
 (``eventDate=__HIVE_DEFAULT_PARTITION__``) and read back with a null date.
+
+A lake that a stream writes is read by the stream's log of committed files, so rows
+added there by other means would stay unseen.  Backfills go to a folder of their
+own, and ``read_lake`` reads several folders as one lake.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens import schemas
+from fleetlens.sources.stores import path_exists
 
 
 def _as_date(value) -> dt.date:
@@ -30,7 +36,12 @@ def _date_range(df: DataFrame, start, end) -> DataFrame:
 
 
 def write_lake(rows: DataFrame, path: str, mode: str = "append") -> None:
-    """Write lake rows (the 17 lake columns) partitioned by eventDate."""
+    """Write lake rows (the 17 lake columns) partitioned by eventDate.
+
+    Refuses a folder that a stream writes to: readers wouldn't see the rows.
+    """
+    if path_exists(rows.sparkSession, f"{path.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream; write to another folder and read both")
     rows.select(*schemas.LAKE.names).write.mode(mode).partitionBy("eventDate").parquet(path)
 
 
@@ -41,9 +52,12 @@ def lake_sink(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
             .option("path", path).option("checkpointLocation", checkpoint))
 
 
-def read_lake(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
-    """Lake rows, optionally only event dates in [start, end] (partitions pruned)."""
-    return _date_range(spark.read.schema(schemas.LAKE).parquet(path), start, end)
+def read_lake(spark: SparkSession, path: str | list[str], start=None, end=None) -> DataFrame:
+    """Lake rows of one or more folders, optionally only event dates in [start, end]
+    (partitions pruned)."""
+    folders = [path] if isinstance(path, str) else path
+    lakes = [spark.read.schema(schemas.LAKE).parquet(folder) for folder in folders]
+    return _date_range(reduce(DataFrame.unionByName, lakes), start, end)
 
 
 def read_lake_stream(spark: SparkSession, path: str, start=None, end=None,

@@ -78,10 +78,3 @@ def read_state_versions(spark: SparkSession, *paths: str) -> DataFrame:
 def read_recorded_readings(spark: SparkSession, path: str) -> DataFrame:
     """Field-recorded readings with the raw record's 15 typed fields."""
     return spark.read.schema(schemas.RAW_RECORD).parquet(path)
-
-
-def latest_version(versions: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the one greatest by ``order`` (partial aggregation, skew-safe)."""
-    payload = [c for c in versions.columns if c not in keys]
-    best = F.max_by(F.struct(*payload), F.struct(*order)).alias("_best")
-    return versions.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*versions.columns)

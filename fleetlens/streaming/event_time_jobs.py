@@ -1,9 +1,9 @@
 """Event-time streaming with watermarks: deduplication and stale-rover events.
 
-Both bound their state with a watermark, so readings later than the watermark
-delay are dropped before the stateful step; that is the price of bounded state.
-The batch operators (``dedupe_by_event_id``, ``stale_episodes``) have no such
-bound and give the exact answer for replays.
+Both bound their state with a watermark on arrival times, so late uploads and rovers
+whose clocks are wrong lose nothing; only messages that arrive out of order by more
+than the watermark delay are dropped.  The batch operators (``dedupe_by_event_id``,
+``stale_episodes``) have no such bound and give the exact answer for replays.
 """
 
 from __future__ import annotations
@@ -76,7 +76,9 @@ def _stale_fold(limit_us: int):
                 out.append((rover, last + limit_us, int(t), "resumed"))
             last, open_from = int(t), None
         state.update((last, open_from))
-        state.setTimeoutTimestamp((last + limit_us) // 1000 + 1)
+        # A clock that runs ahead doesn't put the alarm off; a late upload raises it at once.
+        due = (min(last, int(batch["ingestUs"].iloc[-1])) + limit_us) // 1000 + 1
+        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
         if out:
             yield pd.DataFrame(out, columns=columns)
 
@@ -85,13 +87,16 @@ def _stale_fold(limit_us: int):
 
 def start_stale_events(clean_envelopes: DataFrame, root: str,
                        stale_after_seconds: float = C.STALE_AFTER_SECONDS,
-                       watermark: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+                       watermark: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
     """Emit ``stale`` when a rover stays silent past the limit (the watermark passes
-    its last reading + limit) and ``resumed`` when a reading ends a gap."""
+    its last reading + limit) and ``resumed`` when a reading ends a gap.
+
+    ``watermark`` is how far topic partitions may lag behind each other.
+    """
     readings = (decode_clean_records(clean_envelopes)
                 .where(F.col("roverId").isNotNull()
                        & (F.col("eventTime") > F.timestamp_micros(F.lit(0))))
-                .withWatermark("eventTime", watermark)
+                .withWatermark("ingestTime", watermark)
                 .withColumn("eventUs", F.unix_micros("eventTime"))
                 .withColumn("ingestUs", F.unix_micros("ingestTime")))
     events = readings.groupBy("roverId").applyInPandasWithState(

@@ -20,7 +20,7 @@ from fleetlens.operators.ingest import (
 from fleetlens.sources.lake import lake_sink, read_lake_stream
 from fleetlens.sources.stores import ensure_folder
 from fleetlens.sources.topics import topic_sink
-from fleetlens.streaming.runner import await_all, checkpoint, start
+from fleetlens.streaming.runner import await_all, checkpoint, runs_out, start
 
 
 def start_telemetry_ingest(raw_envelopes: DataFrame, root: str, *,
@@ -40,7 +40,7 @@ def start_telemetry_ingest(raw_envelopes: DataFrame, root: str, *,
     alerts = alert_sink or {"path": posixpath.join(root, "alert_topic"), "topic": C.ALERT_TOPIC}
     archive = start(lake_sink(lake_rows(parse_raw_telemetry(raw_envelopes)), lake,
                               checkpoint(root, "lake")), trigger)
-    if trigger is None or trigger.get("availableNow") or trigger.get("once"):
+    if runs_out(trigger):
         await_all([archive])
     ensure_folder(spark, lake)
     parsed = read_lake_stream(spark, lake)
