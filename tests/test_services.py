@@ -12,7 +12,9 @@ from fleetlens import schemas
 from fleetlens.operators.history import aqi_grid_per_hour
 from fleetlens.sources.lake import read_lake, write_lake
 from fleetlens.sources.topics import read_topic, read_topic_stream
+from fleetlens.sources.stores import write_version
 from fleetlens.streaming import event_time_jobs
+from fleetlens.streaming.alert_jobs import AlertStore
 from fleetlens.streaming.runner import await_all
 from fleetlens.streaming.services import run_pipeline
 
@@ -67,3 +69,19 @@ def test_stale_events_survive_a_wrong_clock(spark, scratch):
         read_topic_stream(spark, topic, max_files_per_trigger=1), os.path.join(scratch, "out"))])
     events = event_time_jobs.read_stale_events(spark, os.path.join(scratch, "out")).collect()
     assert ("calm", "resumed") in {(e.roverId, e.event) for e in events}
+
+
+def test_alerts_by_id_expire_after_their_last_write(spark, scratch):
+    store, noon = AlertStore(scratch), dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+
+    def store_batch(batch_id, *alerts):
+        rows = [{f.name: None for f in schemas.DECODED_ALERT} | {
+            "alertId": name, "ingestTime": noon + dt.timedelta(seconds=s), "partition": 0, "offset": s}
+            for name, s in alerts]
+        write_version(spark.createDataFrame(rows, schemas.DECODED_ALERT), store.by_id, batch_id)
+    store_batch(0, ("old", 0), ("renewed", 0))
+    store_batch(1, ("renewed", 200), ("edge", 100))
+    read = lambda as_of: sorted(r.alertId for r in store.read_by_id(spark, as_of).select("alertId").collect())
+    assert read(None) == ["edge", "old", "renewed"]
+    assert read("2026-03-01T12:06:40Z") == ["edge", "renewed"]      # exactly 300 s after "edge"
+    assert read("2026-03-01T12:06:41Z") == ["renewed"]
