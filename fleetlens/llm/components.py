@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.scratch import Scratch
-from fleetlens.operators.ordered import materialize
 
 
 def _ranked(node: str, turn: int) -> Column:
@@ -46,6 +45,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         later = labels.toDF("to", "component")
         labels = step.join(later, "to", "left").select(
             "node", F.coalesce("component", "to").alias("component"))
-    labels = materialize(labels)
+    labels = Scratch(edges.sparkSession, "component-labels").keep(labels)
     scratch.clear()
     return labels

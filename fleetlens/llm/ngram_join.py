@@ -21,18 +21,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
+from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.words import as_bytes, mix, shingle_sets
-from fleetlens.operators.ordered import materialize
 
-_PROFILE = "doc_id long, n_shingles long, entry long, outline binary, block int, counts binary"
+_PROFILE = "doc_id long, n_shingles long, entry long, outline binary, sketch binary, block int, counts binary"
 _LISTS = "bucket int, keys binary, entries binary, sizes binary, early binary"
 _SHARED = "bucket int, key long, entry long, size int, early boolean, near long"
 _BLOCKS = 64
 _OUTLINE_BITS = 4096
+_SKETCH_BITS = 1024                           # a folded outline, small enough to travel with lists
 
 
 def _entry(shingles: np.ndarray) -> int:
@@ -42,17 +43,25 @@ def _entry(shingles: np.ndarray) -> int:
 
 
 def _outline(shingles: np.ndarray) -> bytes:
-    """A bit for each remainder that an odd number of shingles has.
+    """A bit for each remainder that an odd number of shingles has; at least four bits a shingle.
 
     Two outlines differ in no more bits than the sets differ in shingles.
     """
-    odd = np.bincount((shingles % np.uint64(_OUTLINE_BITS)).astype(np.int64), minlength=_OUTLINE_BITS) & 1
+    bits = max(_OUTLINE_BITS, 1 << (4 * len(shingles) - 1).bit_length()) if len(shingles) else _OUTLINE_BITS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def _folded(outline: bytes, size: int) -> bytes:
+    """The outline that the same set has with fewer remainders."""
+    if len(outline) == size:
+        return outline
+    return np.bitwise_xor.reduce(np.frombuffer(outline, dtype=np.uint8).reshape(-1, size), axis=0).tobytes()
+
+
 def _profile(width: int, bits: int):
     """Per document its set size and entry; per task the shingle counts of a hashed table."""
-    names = ["doc_id", "n_shingles", "entry", "outline", "block", "counts"]
+    names = ["doc_id", "n_shingles", "entry", "outline", "sketch", "block", "counts"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, dtype=np.int64)
@@ -71,12 +80,13 @@ def _profile(width: int, bits: int):
             n = len(sizes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(entries, pa.int64()),
-                 pa.array(outlines, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                 pa.array(outlines, pa.binary()),
+                 pa.array([_folded(x, _SKETCH_BITS // 8) for x in outlines], pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
                 names)
         parts = [zlib.compress(p.astype(np.uint32).tobytes(), 1) for p in np.split(counts, _BLOCKS)]
         none = pa.nulls(_BLOCKS, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.nulls(_BLOCKS, pa.binary()), pa.array(range(_BLOCKS), pa.int32()),
+            [none, none, none, *[pa.nulls(_BLOCKS, pa.binary())] * 2, pa.array(range(_BLOCKS), pa.int32()),
              pa.array(parts, pa.binary())], names)
     return run
 
@@ -125,7 +135,9 @@ def _lists(width: int, percent: int, bits: int, buckets: int, rarity):
                 continue
             key, entry = np.concatenate(keys), np.concatenate(entries)
             size, first = np.concatenate(sizes), np.concatenate(early)
-            bucket = (mix(key) % np.uint64(buckets)).astype(np.int32)
+            key = mix(key)
+            # Four bytes tell a bucket's shingles apart; a chance collision adds a candidate, no link.
+            bucket, key = (key % np.uint64(buckets)).astype(np.int32), (key >> np.uint64(32)).astype(np.uint32)
             order = np.argsort(bucket, kind="stable")
             key, entry, size, first, bucket = (x[order] for x in (key, entry, size, first, bucket))
             cuts = np.flatnonzero(np.diff(bucket)) + 1
@@ -141,7 +153,9 @@ def _merge(percent: int):
     """Merge the lists of one bucket: what entries share a shingle with one of similar size."""
     def run(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
-        key, entry = read("keys", np.uint64), read("entries", np.int64)
+        bucket = table.column("bucket")[0].as_py()
+        key = read("keys", np.uint32).astype(np.uint64) | np.uint64(bucket << 32)
+        entry = read("entries", np.int64)
         size, early = read("sizes", np.int32), read("early", bool)
         order = np.lexsort((entry, size, key))
         key, entry, size, early = key[order], entry[order], size[order], early[order]
@@ -160,7 +174,6 @@ def _merge(percent: int):
         key, entry, size, early = key[order], entry[order], size[order], early[order]
         near, other = np.roll(entry, -1), np.roll(size, -1).astype(np.int64)
         fits = (np.roll(key, -1) == key) & (100 * np.minimum(size, other) >= percent * np.maximum(size, other))
-        bucket = table.column("bucket")[0].as_py()
         return pa.table({
             "bucket": pa.array(np.full(len(key), bucket, dtype=np.int32)),
             "key": pa.array(key.view(np.int64)), "entry": pa.array(entry), "size": pa.array(size),
@@ -173,15 +186,32 @@ def _may_link(percent: int, differing: np.ndarray, sizes: np.ndarray) -> np.ndar
     return (100 + percent) * differing <= (100 - percent) * sizes
 
 
-def _plausible(percent: int):
-    """Drop the pairs whose outlines already show too many differing shingles."""
+def _surely_links(percent: int, differing: int, sizes: int, bits: int) -> bool:
+    """Whether so few differing outline bits rule out that the sets differ too much to link.
+
+    Shingles vanish from an outline in pairs of equal remainder.  Of d differing ones, c
+    such pairs exist with a probability below (d * d / 2 / bits) ** c / c!; less than
+    1e-12 counts as never, as equal 64-bit hashes count as equal shingles.
+    """
+    least = (100 - percent) * sizes // (100 + percent) + 1      # differing shingles without a link
+    pairs = (least - differing + 1) // 2
+    expected = least * least / 2 / bits
+    return pairs > expected and pairs * math.log(expected) - math.lgamma(pairs + 1) < math.log(1e-12)
+
+
+def _judge(percent: int):
+    """Drop pairs whose outlines show too many differing shingles; tell the sure links from the rest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint64)
-                    .reshape(-1, _OUTLINE_BITS // 64) for c in ("outline_a", "outline_b"))
-            apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-            fits = _may_link(percent, apart, batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy())
-            yield batch.select(["a", "b"]).filter(pa.array(fits))
+            keep, sure = [], []
+            sizes = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()).tolist()
+            for x, y, n in zip(batch.column("outline_a").to_pylist(), batch.column("outline_b").to_pylist(), sizes):
+                size = min(len(x), len(y))
+                apart = (int.from_bytes(_folded(x, size)) ^ int.from_bytes(_folded(y, size))).bit_count()
+                keep.append((100 + percent) * apart <= (100 - percent) * n)
+                sure.append(keep[-1] and _surely_links(percent, apart, n, 8 * size))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(sure, pa.bool_())],
+                                             ["a", "b", "sure"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -190,9 +220,9 @@ def _across(percent: int):
     def run(table: pa.Table) -> pa.Table:
         col = lambda name: table.column(name).to_numpy()
         key, entry, size, early, part = (col(c) for c in ("key", "entry", "size", "early", "component"))
-        outline = np.frombuffer(b"".join(table.column("outline").to_pylist()), dtype=np.uint64)
+        outline = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64)
         order = np.lexsort((entry, key))
-        outline = outline.reshape(-1, _OUTLINE_BITS // 64)[order]
+        outline = outline.reshape(-1, _SKETCH_BITS // 64)[order]
         key, entry, size, early, part = (x[order] for x in (key, entry, size.astype(np.int64), early, part))
         found: list[np.ndarray] = [np.empty((0, 2), dtype=np.int64)]
         waiting = 0
@@ -244,7 +274,7 @@ def _probe(width: int, percent: int):
 
 def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              width: int = 5, percent: int = 75, count_bits: int = 22,
-                             entries_per_bucket: int = 2_000, neighbours: int = 4) -> DataFrame:
+                             entries_per_bucket: int = 10_000, broadcast_ids: int = 1_000_000) -> DataFrame:
     """Per document its shingle count and the smallest document id reachable by links.
 
     ``docs`` needs a unique long id and a text column; others are ignored.  Two
@@ -256,12 +286,13 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     ``count_bits``: the table that tells common from rare shingles has 2**count_bits
     bytes, however large the corpus; it steers the order of the lists only, never
-    what is found.  ``neighbours``: how many an entry of long lists is compared with in
-    the first round; the second covers the rest.
+    what is found.  ``broadcast_ids``: up to so many ids of documents to be read again are
+    sent to the texts; beyond that both are shuffled.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    profile = materialize(docs.mapInArrow(_profile(width, count_bits), _PROFILE))
+    keep = Scratch(spark, "ngram-join").keep
+    profile = keep(docs.mapInArrow(_profile(width, count_bits), _PROFILE))
     sets = profile.where("block is null").select("doc_id", "n_shingles", "entry")
     totals = sets.agg(F.sum("n_shingles"), F.count("entry")).first()
     if not totals[1]:
@@ -269,48 +300,46 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
                            F.lit(0).cast("long").alias("n_links"))
     rarity = spark.sparkContext.broadcast(_rarity(profile, count_bits, totals[0]))
     buckets = max(32, totals[1] // entries_per_bucket)
-    shared = materialize(
-        docs.mapInArrow(_lists(width, percent, count_bits, buckets, rarity), _LISTS)
-        .groupBy("bucket").applyInArrow(_merge(percent), _SHARED))
-
-    # One document stands for each entry that has candidates.
-    first = profile.where("entry is not null").groupBy("entry").agg(
-        F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"),
-        F.first("n_shingles").alias("n"))
-    outlines = first.select("entry", "outline", "n")
-    near = materialize(
-        shared.where("near is not null").select(
-            F.least("entry", "near").alias("a"), F.greatest("entry", "near").alias("b")).distinct()
-        .join(outlines.toDF("a", "outline_a", "n_a"), "a").join(outlines.toDF("b", "outline_b", "n_b"), "b")
-        .mapInArrow(_plausible(percent), "a long, b long"))
-    # A few neighbours each are enough to join near copies; entries that share only lists
-    # of two meet in this round alone, so those pairs all stay.
-    pairs_only = shared.groupBy("key").agg(F.count("*").alias("n"), F.min("entry").alias("a"),
-                                           F.max("entry").alias("b")).where("n = 2").select("a", "b").distinct()
-    turn = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))
-    near = materialize(near.withColumn("turn", turn).where(F.col("turn") <= neighbours).select("a", "b")
-                       .union(near.join(pairs_only, ["a", "b"], "left_semi")).distinct())
-    # The first round compares the only pair of a list of two.
-    long_lists = shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 2").select("key")
-    in_long = materialize(shared.drop("near").join(long_lists, "key"))
-    wanted = first.select("entry", "doc_id").join(
-        near.select("a").union(near.select("b")).union(in_long.select("entry")).distinct()
-        .withColumnRenamed("a", "entry"), "entry")
-    texts = materialize(docs.join(wanted.hint("shuffle_hash"), "doc_id").select("entry", "text"))
+    shared = keep(docs.mapInArrow(_lists(width, percent, count_bits, buckets, rarity), _LISTS)
+                  .groupBy("bucket").applyInArrow(_merge(percent), _SHARED))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                .select("a", "b", "text_a", "text_b"))
-        return materialize(both.mapInArrow(_probe(width, percent), "a long, b long"))
+    # One document stands for each entry; only entries with candidates need their outlines.
+    first = keep(profile.where("entry is not null").groupBy("entry").agg(F.min("doc_id").alias("doc_id")))
+    met = shared.select("entry").distinct().join(first, "entry")
+    outlines = keep(profile.select("doc_id", "outline", "sketch", F.col("n_shingles").alias("n"))
+                    .join(met, "doc_id").select("entry", "outline", "sketch", "n"))
 
-    near = links(near)
+    def links(pairs: DataFrame) -> DataFrame:
+        shapes = outlines.drop("sketch")
+        judged = keep(pairs.join(shapes.toDF("a", "outline_a", "n_a"), "a")
+                      .join(shapes.toDF("b", "outline_b", "n_b"), "b")
+                      .mapInArrow(_judge(percent), "a long, b long, sure boolean"))
+        unsure = judged.where("not sure").select("a", "b")
+        wanted = keep(unsure.select(F.explode(F.array("a", "b")).alias("entry")).distinct().join(first, "entry"))
+        few = wanted.count() <= broadcast_ids
+        texts = keep(docs.join(wanted.hint("broadcast" if few else "shuffle_hash"), "doc_id").select("entry", "text"))
+        probed = (unsure.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                  .select("a", "b", "text_a", "text_b").mapInArrow(_probe(width, percent), "a long, b long"))
+        return keep(judged.where("sure").select("a", "b").union(probed))
+
+    near = links(shared.where("near is not null").select(
+        F.least("entry", "near").alias("a"), F.greatest("entry", "near").alias("b")).distinct())
     groups = connected_components(near)
-    labelled = materialize(in_long.join(groups.withColumnRenamed("node", "entry"), "entry", "left")
-                           .withColumn("component", F.coalesce("component", "entry")))
-    open_lists = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = (labelled.join(open_lists.where("low < high").select("key"), "key")
-                .join(first.select("entry", "outline"), "entry"))
-    rest = links(labelled.groupBy("bucket").applyInArrow(_across(percent), "a long, b long").distinct())
+    # The first round compares the only pair of a list of two.
+    component = F.coalesce("component", "entry")
+    labelled = keep(shared.drop("near").join(groups.withColumnRenamed("node", "entry"), "entry", "left")
+                    .withColumn("component", component))
+    # A passage gives many lists of the same entries; one of them serves for all.
+    members = F.struct(F.sum(F.shiftright(F.xxhash64("entry"), 16)), F.sum(F.shiftright(F.xxhash64("entry", "size"), 16)))
+    open_lists = labelled.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+        members.alias("members")).where("n > 2 and low < high")
+    same = open_lists.groupBy("n", "members").agg(F.min("key").alias("list"), F.collect_list("key").alias("keys"))
+    postings = (labelled.join(same.select("list", F.explode("keys").alias("key")), "key")
+                .groupBy("list", "entry", "size", "component").agg(F.max("early").alias("early"))
+                .withColumnRenamed("list", "key").withColumn("bucket", F.shiftright("key", 32)))
+    rest = links(postings.join(outlines.select("entry", "sketch"), "entry")
+                 .groupBy("bucket").applyInArrow(_across(percent), "a long, b long").distinct())
     found = near.union(rest)
     groups = connected_components(found)
 
