@@ -19,8 +19,6 @@ class Scratch:
         self.spark = spark
         self.folder = fresh_location(spark, name)
         self.tables = 0
-        path, files = self._location()
-        files.deleteOnExit(path)
 
     def _location(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
@@ -30,6 +28,9 @@ class Scratch:
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
         df.write.parquet(path)
+        if self.tables == 1:
+            folder, files = self._location()
+            files.deleteOnExit(folder)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def clear(self) -> None:

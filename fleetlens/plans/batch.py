@@ -9,6 +9,7 @@ from fleetlens import config as C
 from fleetlens.functions import instant
 from fleetlens.operators import alerts as A
 from fleetlens.operators import decode as D
+from fleetlens.operators import gaps as G
 from fleetlens.operators import history as H
 from fleetlens.operators import ingest as I
 from fleetlens.operators import reports as R
@@ -350,3 +351,18 @@ def project_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Battery 100 seconds after each recorded reading."""
     return S.project_battery(t.recorded(spark, tables_dir), 100.0)
+
+
+def missing_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in each rover's sequence numbers over the raw topic."""
+    return G.missing_readings(t.parsed_raw(spark, tables_dir))
+
+
+def sensor_bias_per_rover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How high each rover's air sensor reads beside other rovers at the same place and hour."""
+    return G.sensor_bias_per_rover(I.dedupe_by_event_id(t.parsed_raw_envelopes(spark, tables_dir)))
+
+
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lasting conditions: runs of alerts of one rover and type."""
+    return A.alert_incidents(alerts_by_id(spark, tables_dir))

@@ -590,6 +590,31 @@ GROUP BY topic, "partition"
 })
 SQL.pop("replay_lake_to_clean_topic")
 
+SQL["missing_readings"] = f"""
+SELECT roverId, n AS lastBefore, after AS firstAfter, CAST(after AS BIGINT) - n - 1 AS missing
+FROM (SELECT roverId, n, lead(n) OVER (PARTITION BY roverId ORDER BY n) AS after
+      FROM (SELECT DISTINCT coalesce(kafkaKey, roverId) AS roverId, "sequence" AS n FROM ({PARSED_RAW}) p) d
+      WHERE roverId IS NOT NULL AND n IS NOT NULL) g
+WHERE CAST(after AS BIGINT) - n > 1"""
+SQL["alert_incidents"] = f"""
+SELECT roverId, alertType, min(eventTime) AS startedAt, max(eventTime) AS endedAt, count(*) AS alerts,
+       max(airQualityIndex) AS maxAqi, min(batteryPercent) AS minBattery
+FROM (SELECT *, sum(CASE WHEN epoch_us(eventTime) - epoch_us(before) <= 300000000 THEN 0 ELSE 1 END)
+                OVER (PARTITION BY roverId, alertType ORDER BY eventTime, alertId) AS incident
+      FROM (SELECT *, lag(eventTime) OVER (PARTITION BY roverId, alertType ORDER BY eventTime, alertId) AS before
+            FROM ({SQL["alerts_by_id"]}) a
+            WHERE roverId IS NOT NULL AND alertType IS NOT NULL AND eventTime > {EPOCH}) b) c
+GROUP BY roverId, alertType, incident"""
+SQL["sensor_bias_per_rover"] = f"""
+WITH r AS (SELECT roverId, airQualityRaw AS v, floor(latitude * 200) AS y, floor(longitude * 200) AS x,
+                  epoch_us(eventTime) // 3600000000 AS h
+           FROM ({SQL["dedupe_by_event_id"]}) d WHERE roverId IS NOT NULL AND eventTime IS NOT NULL
+           AND latitude IS NOT NULL AND longitude IS NOT NULL AND airQualityRaw IS NOT NULL)
+SELECT roverId, count(*) AS readings, avg(v - others) AS bias
+FROM (SELECT a.roverId, a.v, (SELECT avg(b.v) FROM r b WHERE b.y = a.y AND b.x = a.x AND b.h = a.h
+                              AND b.roverId <> a.roverId) AS others FROM r a) c
+WHERE others IS NOT NULL GROUP BY roverId"""
+
 
 def all_statements() -> dict[str, str]:
     return dict(SQL)
