@@ -12,7 +12,7 @@ from fleetlens.llm.bpe import decode_ids, encode_texts, word_encoder
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.main_text import main_text
 from fleetlens.llm.nearest import nearest_neighbours
-from fleetlens.llm.ngram_join import ngram_jaccard_components
+from fleetlens.llm.ngram_join import _folded, _outline, _surely_links, ngram_jaccard_components
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.sharding import shard_by_bytes
 from fleetlens.llm.target_likeness import likelihood_ratios, quality_rules
@@ -60,6 +60,24 @@ def test_similarity_groups_equal_brute_force(spark):
     assert ngram_jaccard_components(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_outlines_never_pass_sets_that_differ_too_much():
+    rng = np.random.default_rng(4)
+    sure = 0
+    for size in [40, 300, 2_000, 20_000] * 50:
+        shared = rng.integers(0, 2**63, size, dtype=np.uint64)
+        # Two sets with just too many differing shingles, and two with half as many.
+        for differing, links in ((2 * size // 6 + 2, False), (size // 6, True)):
+            own = rng.integers(0, 2**63, differing, dtype=np.uint64)
+            a, b = _outline(np.concatenate((shared, own[::2]))), _outline(np.concatenate((shared, own[1::2])))
+            n = min(len(a), len(b))
+            apart = (int.from_bytes(_folded(a, n)) ^ int.from_bytes(_folded(b, n))).bit_count()
+            assert apart <= differing
+            found = _surely_links(75, apart, 2 * size + differing, 8 * n)
+            assert links or not found
+            sure += found
+    assert sure >= 100
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
