@@ -4,16 +4,20 @@ A host's share of bad pages is estimated from labelled pages by empirical Bayes:
 each level (host, registered domain, suffix) is a beta-binomial whose prior is the
 posterior mean of the level above, and whose prior strength is fitted to how much
 the groups of that level really differ.  A host with few labelled pages therefore
-counts as its domain does, one with many speaks for itself.
+counts as its domain does, one with many speaks for itself, and one without any is
+judged by its domain, else by its suffix, else by all labelled pages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.ordered import materialize
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -38,11 +42,20 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _shrunk(groups: DataFrame, key: str, prior: Column) -> DataFrame:
-    """Adds ``strength`` and ``rate``: the group's bad share, shrunk towards ``prior``.
+def _domain(host: Column) -> Column:
+    return F.substring_index(host, ".", -2)
+
+
+def _suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
+def _shrunk(groups: DataFrame, prior: Column) -> tuple[DataFrame, float]:
+    """Adds ``rate`` and ``variance``: the group's bad share, shrunk towards ``prior``.
 
     The strength is the beta prior's sample size, fitted by moments: large when the
     groups differ no more than chance lets them, small when they really differ.
+    It is returned too.
     """
     share = F.col("bad") / F.col("n")
     spread = groups.where("n > 1").agg(
@@ -52,33 +65,47 @@ def _shrunk(groups: DataFrame, key: str, prior: Column) -> DataFrame:
     # E[between] = chance + (most - chance) / (strength + 1)
     fitted = (F.col("most") - F.col("chance")) / F.greatest(F.col("between") - F.col("chance"), F.lit(1e-9)) - 1
     strength = spread.select(F.greatest(F.lit(1.0), F.least(F.lit(1000.0), fitted)).alias("s")).first().s
-    strength = F.lit(1000.0 if strength is None else strength)
-    return groups.withColumn("strength", strength).withColumn(
-        "rate", (F.col("bad") + strength * prior) / (F.col("n") + strength))
+    strength = 1000.0 if strength is None else strength
+    rate = (F.col("bad") + strength * prior) / (F.col("n") + strength)
+    return groups.withColumn("rate", rate).withColumn(
+        "variance", F.col("rate") * (1 - F.col("rate")) / (F.col("n") + strength + 1)), strength
+
+
+def _unlabelled(groups: DataFrame, *strengths: float) -> DataFrame:
+    """``variance`` becomes that of a host without labels, so many levels below its group."""
+    for strength in strengths:
+        own = (F.col("rate") * (1 - F.col("rate")) - F.col("variance")) / (strength + 1)
+        groups = groups.withColumn("variance", F.col("variance") + own)
+    return groups
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """Posterior of each host's bad share from labelled pages (columns host, bad: boolean).
+    """Posterior of hosts' bad share from labelled pages (columns host, bad: boolean).
 
-    Returns ``host, domain, n, bad, rate, deviation``: the posterior mean and its
-    standard deviation.  Null hosts or outcomes are left out; hosts without labelled
-    pages have no row.
+    Returns ``level, name, n, bad, rate, deviation``: a row per labelled ``host``, per
+    ``domain`` and ``suffix`` of these, and one for ``all``.  ``rate`` and ``deviation``
+    are the posterior mean and standard deviation of the named host's share; at the
+    other levels, of any host there that has no labelled pages, so the deviation is
+    large where hosts differ much.  Null hosts or outcomes are left out.
     """
-    hosts = (outcomes.where("host is not null and bad is not null").groupBy("host")
-             .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-             .withColumn("domain", F.substring_index("host", ".", -2))
-             .withColumn("suffix", F.substring_index("host", ".", -1)))
-    total = hosts.agg(F.sum("bad"), F.sum("n")).first()
-    base = F.lit(((total[0] or 0) + 1.0) / ((total[1] or 0) + 2.0))
-    add = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*add), "suffix", base).select(
-        "suffix", F.col("rate").alias("above"))
-    domains = hosts.groupBy("suffix", "domain").agg(*add).join(suffixes, "suffix")
-    domains = _shrunk(domains, "domain", F.col("above")).select("domain", F.col("rate").alias("above"))
-    hosts = _shrunk(hosts.join(domains, "domain"), "host", F.col("above"))
-    size = F.col("n") + F.col("strength")
-    return hosts.select("host", "domain", "n", "bad", "rate",
-                        F.sqrt(F.col("rate") * (1 - F.col("rate")) / (size + 1)).alias("deviation"))
+    hosts = materialize(
+        outcomes.where("host is not null and bad is not null").groupBy("host")
+        .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
+        .withColumn("domain", _domain(F.col("host"))).withColumn("suffix", _suffix(F.col("host"))))
+    add = (F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    rate = (F.col("bad") + 1) / (F.col("n") + 2)
+    total = hosts.agg(*add).withColumn("rate", rate).withColumn("variance", rate * (1 - rate) / (F.col("n") + 3))
+    above = F.col("above")
+    suffixes, by_suffix = _shrunk(hosts.groupBy("suffix").agg(*add), F.lit(total.first().rate))
+    domains, by_domain = _shrunk(hosts.groupBy("suffix", "domain").agg(*add).join(
+        suffixes.select("suffix", F.col("rate").alias("above")), "suffix"), above)
+    hosts, by_host = _shrunk(hosts.join(domains.select("domain", F.col("rate").alias("above")), "domain"), above)
+    levels = {"host": (hosts, F.col("host")), "domain": (_unlabelled(domains, by_host), F.col("domain")),
+              "suffix": (_unlabelled(suffixes, by_domain, by_host), F.col("suffix")),
+              "all": (_unlabelled(total, by_suffix, by_domain, by_host), F.lit("all"))}
+    rows = [groups.select(F.lit(level).alias("level"), name.alias("name"), "n", "bad", "rate",
+                          F.sqrt("variance").alias("deviation")) for level, (groups, name) in levels.items()]
+    return materialize(reduce(DataFrame.union, rows))
 
 
 def url_verdicts(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[str, str]] = (),
@@ -90,17 +117,27 @@ def url_verdicts(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[
     and all subdomains where the path starts with its own, and the longest wins.
     Other pages are blocked when the host's bad share exceeds ``limit`` even at the
     lower posterior bound, ``certainty`` standard deviations below the mean.  Hosts
-    unknown to ``reputation`` are allowed, as are null and malformed addresses
-    (empty host and path).
+    without labelled pages have the ``bad_rate`` and bound of their domain, else of
+    their suffix, else of all.  Null and malformed addresses (empty host and path)
+    are allowed.
     """
     judged = pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"),
                           url_path(F.col(url)).alias("path"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    known = reputation.select("host", F.col("rate").alias("bad_rate"),
-                              (F.col("rate") - certainty * F.col("deviation")).alias("bound"))
+    known = reputation.select("level", "name", F.struct(
+        F.col("rate").alias("bad_rate"), (F.col("rate") - certainty * F.col("deviation")).alias("bound")).alias("found"))
+    at = lambda level: known.where(F.col("level") == level).select(F.col("name").alias(level), F.col("found").alias(f"by_{level}"))
+    # Looked up once per host, however many pages it has.
+    host = F.col("host")
+    hosts = (judged.where("host <> ''").select("host").distinct()
+             .withColumn("domain", _domain(host)).withColumn("suffix", _suffix(host))
+             .join(at("host"), "host", "left").join(at("domain"), "domain", "left").join(at("suffix"), "suffix", "left")
+             .join(F.broadcast(at("all")), F.lit(True), "left")
+             .select("host", F.coalesce("by_host", "by_domain", "by_suffix", "by_all").alias("found"))
+             .select("host", "found.*"))
     ruled = F.lit(None).cast("string")
     for rule, verdict in rules:
         ruled = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruled)
     own = F.when(F.col("bound") > limit, "block").otherwise("allow")
-    return judged.join(known, "host", "left").select(
+    return judged.join(hosts, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce(ruled, own).alias("verdict"), "bad_rate")

@@ -170,6 +170,22 @@ def test_url_rules_and_reputation(spark):
     assert [rows[i].rule for i in (3, 4, 5, 6)] == [None, "example.net/en/", "net/", None]
 
 
+def test_hosts_without_labels_count_as_their_domain_or_suffix(spark):
+    # Made-up hosts: all of spam.com and of .bad are bad, those of mixed.com half, all others good.
+    hosts = {f"{c}.spam.com": (20, 20) for c in "abc"} | {f"{c}.fine.org": (20, 0) for c in "abcdefghi"}
+    hosts |= {f"{c}.mixed.com": (20, 20 * (c < "c")) for c in "abcd"} | {f"{c}.{c}{c}.bad": (20, 20) for c in "abcd"}
+    outcomes = spark.createDataFrame([(h, i < bad) for h, (n, bad) in hosts.items() for i in range(n)],
+                                     "host string, bad boolean")
+    names = ["new.spam.com", "new.fine.org", "new.mixed.com", "a.mixed.com", "d.mixed.com", "new.new.bad", "new.new.xyz"]
+    pages = spark.createDataFrame([(i, f"http://{h}/x") for i, h in enumerate(names)] + [(7, None)],
+                                  "page_id long, url string")
+    rows = {r.page_id: r for r in url_verdicts(pages, host_reputation(outcomes)).collect()}
+    assert len(rows) == 8
+    assert [rows[i].verdict for i in range(8)] == ["block", "allow", "allow", "block", "allow", "block", "allow", "allow"]
+    assert rows[0].bad_rate > 0.9 and 0.4 < rows[2].bad_rate < 0.6 and rows[6].bad_rate is not None
+    assert rows[7].bad_rate is None
+
+
 def test_main_text_leaves_the_page_furniture():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=x>Home</a></nav>
     <div class="cookie-notice">We use cookies</div><div id=content><h1>Title</h1><p>First &amp; best,
