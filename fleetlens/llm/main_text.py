@@ -29,6 +29,13 @@ _BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details"
            "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "html", "li", "main", "ol", "p", "pre",
            "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | _DROPPED
 _ENDS_P = _BLOCKS - {"html", "body", "button", "select", "svg", "canvas", "object"} - _RAW
+_ROWS, _CELLS = {"tbody", "thead", "tfoot"}, {"td", "th"}
+_TABLE = {"table", "tr"} | _ROWS | _CELLS
+# Open elements that a start tag ends although their own end tag is missing, and where the search for them stops.
+_ENDS = {"li": ({"li"}, _BLOCKS - {"address", "div", "p", "li"})} | dict.fromkeys(
+    ("dt", "dd"), ({"dt", "dd"}, _BLOCKS - {"address", "div", "p", "dt", "dd"})) | dict.fromkeys(
+    _CELLS, (_CELLS, {"table"})) | {"tr": (_CELLS | {"tr"}, {"table"})} | dict.fromkeys(
+    _ROWS, (_TABLE - {"table"}, {"table"}))
 _UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|side|menu|nav(?:bar|igation)?|"
     r"breadcrumbs?|header|masthead|footer|comments?|disqus|replies|respond|cookies?|consent|gdpr|notice|alert|popup|"
@@ -37,24 +44,51 @@ _UNWANTED = re.compile(
 
 
 class _Block:
-    __slots__ = ("tag", "parent", "parts", "score", "links", "size")
+    __slots__ = ("tag", "parent", "parts", "score", "links", "size", "inline")
 
     def __init__(self, tag: str, parent: _Block | None):
         self.tag, self.parent = tag, parent
         self.parts: list[str | _Block] = []       # text and blocks in page order
         self.score, self.links, self.size = 0.0, 0, 0
+        # Inline tags that are blocks here, as one of them is dropped and needs its own end tag.
+        self.inline: frozenset[str] = parent.inline if parent else frozenset()
+        if parent and tag not in _BLOCKS:
+            self.inline |= {tag}
+
+
+def _parent_for(node: _Block, tag: str) -> _Block:
+    """The open block that a new one belongs to, after the ends that its start tag implies."""
+    if tag in _ENDS_P:
+        up = node
+        while up.parent and up.tag not in _BLOCKS:
+            up = up.parent
+        if up.tag == "p":
+            node = up.parent
+    if node.tag == "head":
+        node = node.parent
+    ended, stop = _ENDS.get(tag, ((), _BLOCKS))
+    up = node
+    while up.parent and up.tag not in stop:
+        if up.tag in ended:
+            node = up.parent
+        up = up.parent
+    return node
 
 
 def _tree(page: str) -> _Block:
-    """Blocks of a page without dropped elements; inline tags vanish into their block's text."""
+    """Blocks of a page without dropped elements; inline tags vanish into their block's text.
+
+    A dropped element is read like any other, so it ends where a browser ends it, but its
+    parent does not list it.
+    """
     root = node = _Block("root", None)
-    at, skip, depth, link = 0, "", 0, False
+    at, link = 0, False
     for token in _TOKEN.finditer(page):
         if token.start() < at:
             continue
         text, (close, tag, rest) = page[at:token.start()], token.groups()
         at = token.end()
-        if text and not skip:
+        if text:
             text = html.unescape(text)
             node.parts.append(text)
             if link:
@@ -62,23 +96,16 @@ def _tree(page: str) -> _Block:
         if not tag:
             continue
         tag = tag.lower()
-        if skip:                                   # inside a dropped element: only its end matters
-            depth += (tag == skip) * (-1 if close else not rest.endswith("/"))
-            if depth <= 0:
-                skip = ""
-            elif tag in _RAW and not close:
-                at = _after(page, tag, at)
-            continue
         if tag == "a":
             link = not close
         elif tag == "br" or tag == "hr":
             node.parts.append(" ")
         if close:
-            if tag in _BLOCKS:
+            if tag in _BLOCKS or tag in node.inline:
                 up = node
-                while up.parent and up.tag != tag:
+                while up.parent and up.tag != tag and (tag in _TABLE or up.tag not in _CELLS):
                     up = up.parent
-                if up.parent:
+                if up.parent and up.tag == tag:
                     node, link = up.parent, False
             continue
         if tag in _VOID:
@@ -86,17 +113,18 @@ def _tree(page: str) -> _Block:
         named = " ".join(filter(None, (x for m in _NAMED.findall(rest) for x in m))) if rest else ""
         if tag in _RAW:
             at = _after(page, tag, at)
-        elif tag in _DROPPED or tag not in ("html", "body", "article", "main") and (
-                named and _UNWANTED.search(named) or rest and _HIDDEN.search(rest)):
-            if not rest.endswith("/"):
-                skip, depth = tag, 1
-        elif tag in _BLOCKS:
-            if tag in _ENDS_P and node.tag == "p" or tag == node.tag and tag in ("li", "dt", "dd", "tr", "td", "th"):
-                node = node.parent
+            continue
+        dropped = tag in _DROPPED or tag not in ("html", "body", "article", "main") and bool(
+            named and _UNWANTED.search(named) or rest and _HIDDEN.search(rest))
+        if dropped and rest.endswith("/"):
+            continue
+        if dropped or tag in _BLOCKS or tag in node.inline:
+            node = _parent_for(node, tag)
             child = _Block(tag, node)
-            node.parts.append(child)
-            node, link = child, False
-    if not skip and at < len(page):
+            if not dropped:
+                node.parts.append(child)
+            node, link = child, link and tag not in _BLOCKS
+    if at < len(page):
         node.parts.append(html.unescape(page[at:]))
     return root
 

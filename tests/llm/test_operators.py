@@ -195,3 +195,21 @@ def test_main_text_leaves_the_page_furniture():
                                "Second paragraph, longer than the first one, by some words.")
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
     assert "TOKENIZER_DIR" in os.environ
+
+
+@pytest.mark.parametrize("page", [
+    "<div><p class=notice>Old<p>{}</div>",
+    "<div><p class=notice>Old <span class=ad>x<p>{}</div>",
+    "<div><p class=notice>Old<h2>{}</h2></div>",
+    "<div><ul><li class=share>Old<p>x<li>{}</ul></div>",
+    "<div><ul><li class=share>Old<ul><li>x</ul>y</ul><p>{}</div>",
+    "<table><tr><td class=ad>Old<td>{}</table>",
+    "<table><tr><td class=ad>Old<tr><td>{}</table>",
+    "<table><tr class=ad><td>Old<td>x<tr><td>{}</table>",
+    "<dl><dt class=ad>Old<dd>{}</dl>",
+    "<dl><dd class=ad>Old</dl><p>{}",
+    "<div><span class=ad>Old<span>x</span>y</span>{}</div>",
+    "<div><div class=ad>Old<div>x</div>y</div><p>{}</div>"])
+def test_dropped_elements_end_without_their_end_tag(page):
+    text = "The article, with some words, goes on."
+    assert main_text(page.format(text)) == text
