@@ -4,7 +4,7 @@ Every paragraph passes points for its length and commas to its parent and half o
 to its grandparent, less the share of its text that is links.  The container with the
 most points is the article; siblings of it that score well, or read like a paragraph,
 belong to it.  Menus, notices, comments and the like are left out by their tags or by
-the words in their class, id and role.
+their class, id and role, unless such a name stands on what holds the article.
 """
 
 from __future__ import annotations
@@ -36,20 +36,28 @@ _ENDS = {"li": ({"li"}, _BLOCKS - {"address", "div", "p", "li"})} | dict.fromkey
     ("dt", "dd"), ({"dt", "dd"}, _BLOCKS - {"address", "div", "p", "dt", "dd"})) | dict.fromkeys(
     _CELLS, (_CELLS, {"table"})) | {"tr": (_CELLS | {"tr"}, {"table"})} | dict.fromkeys(
     _ROWS, (_TABLE - {"table"}, {"table"}))
-_UNWANTED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|side|menu|nav(?:bar|igation)?|"
-    r"breadcrumbs?|header|masthead|footer|comments?|disqus|replies|respond|cookies?|consent|gdpr|notice|alert|popup|"
-    r"modal|overlay|newsletter|subscribe|signup|share|sharing|social|related|recommended|widget|toolbar|pagination|"
-    r"pager|contentinfo|complementary|search)(?:$|[\s_-])", re.I)
+# Whole names, perhaps with a place before them (site-header) or a part after them (menu-item).  Names that
+# tell of a layout or a state (has-sidebar, nav-open) don't match.
+_NAME = (r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|post|article|entry|blog|"
+         r"user|reader|google|email)[_-]+)?(?:%s)(?:[_-]+(?!(?:\S*[_-])?(?:open|opened|closed|collapsed|expanded|active|"
+         r"inactive|visible|fixed|sticky|enabled|disabled|on|off|none)(?:\s|$))\S*)?(?=\s|$)")
+_UNWANTED = re.compile(_NAME % (
+    r"banner|promo(?:tion)?|sidebar|side|menu|nav(?:bar|igation)?|"
+    r"breadcrumbs?|header|masthead|footer|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|share|sharing|"
+    r"social|related|recommended|widget|toolbar|pagination|pager|contentinfo|complementary|search"), re.I)
+# What readers, advertisers or the law add: never the article, even where it is longer.
+_ADDED = re.compile(_NAME % (
+    r"ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|comments?|disqus|replies|respond|cookies?|consent|gdpr"), re.I)
 
 
 class _Block:
-    __slots__ = ("tag", "parent", "parts", "score", "links", "size", "inline")
+    __slots__ = ("tag", "parent", "parts", "score", "links", "size", "inline", "doubt", "points")
 
     def __init__(self, tag: str, parent: _Block | None):
         self.tag, self.parent = tag, parent
         self.parts: list[str | _Block] = []       # text and blocks in page order
-        self.score, self.links, self.size = 0.0, 0, 0
+        self.score, self.links, self.size, self.points = 0.0, 0, 0, 0.0
+        self.doubt: re.Pattern | None = None      # by which name the block may be dropped
         # Inline tags that are blocks here, as one of them is dropped and needs its own end tag.
         self.inline: frozenset[str] = parent.inline if parent else frozenset()
         if parent and tag not in _BLOCKS:
@@ -76,7 +84,7 @@ def _parent_for(node: _Block, tag: str) -> _Block:
 
 
 def _tree(page: str) -> _Block:
-    """Blocks of a page without dropped elements; inline tags vanish into their block's text.
+    """Blocks of a page without dropped tags; inline tags vanish into their block's text.
 
     A dropped element is read like any other, so it ends where a browser ends it, but its
     parent does not list it.
@@ -114,13 +122,16 @@ def _tree(page: str) -> _Block:
         if tag in _RAW:
             at = _after(page, tag, at)
             continue
-        dropped = tag in _DROPPED or tag not in ("html", "body", "article", "main") and bool(
-            named and _UNWANTED.search(named) or rest and _HIDDEN.search(rest))
-        if dropped and rest.endswith("/"):
+        dropped, doubt = tag in _DROPPED, None
+        if not dropped and tag not in ("html", "body", "article", "main"):
+            dropped = bool(rest and _HIDDEN.search(rest))
+            doubt = next((x for x in (_ADDED, _UNWANTED) if named and x.search(named)), None)
+        if (dropped or doubt) and rest.endswith("/"):
             continue
-        if dropped or tag in _BLOCKS or tag in node.inline:
+        if dropped or doubt or tag in _BLOCKS or tag in node.inline:
             node = _parent_for(node, tag)
             child = _Block(tag, node)
+            child.doubt = doubt
             if not dropped:
                 node.parts.append(child)
             node, link = child, link and tag not in _BLOCKS
@@ -158,6 +169,35 @@ def _text(node: _Block) -> str:
     return " ".join("".join(parts).split())
 
 
+def _drop_by_name(root: _Block, blocks: list[_Block]) -> None:
+    """Take out blocks with an unwanted name, but none that holds the article.
+
+    That is one around a main element, around an article that is not part of another one
+    (as comments and related stories are), or, where no article or main element stands
+    outside such blocks, with most of the page's points.
+    """
+    total, mains, articles, inside, doubtful = dict.fromkeys(blocks, 0.0), set(), set(), set(), set()
+    for node in blocks:
+        if node.parent and (node.parent.tag == "article" or node.parent in inside):
+            inside.add(node)
+        if node.doubt or node.parent in doubtful:
+            doubtful.add(node)
+    for node in reversed(blocks):
+        # Comments and the like don't count for what is around them.
+        total[node] += node.points
+        if node.parent:
+            total[node.parent] += 0 if node.doubt is _ADDED else total[node]
+            if node.tag == "main" or node in mains:
+                mains.add(node.parent)
+            if node.tag == "article" or node in articles:
+                articles.add(node.parent)
+    marked = any(node.tag in ("article", "main") and total[node] and node not in doubtful for node in blocks)
+    for node in blocks:
+        if node.doubt and node not in mains and (node.doubt is _ADDED or not (
+                node in articles and node not in inside or not marked and 2 * total[node] > total[root])):
+            node.parent.parts = [p for p in node.parent.parts if p is not node]
+
+
 def main_text(page: str | None) -> str:
     """The article of one page; empty if it has none."""
     root = _tree(page or "")
@@ -165,14 +205,19 @@ def main_text(page: str | None) -> str:
     for node in blocks:
         own = " ".join("".join(p for p in node.parts if isinstance(p, str)).split())
         node.size = len(own)
-        if not own or not node.parent:
+        if own and node.parent:
+            node.points = (1 + own.count(",") + min(len(own) / 100, 3)) * (1 - min(1.0, node.links / len(own)))
+    if any(node.doubt for node in blocks):
+        _drop_by_name(root, blocks)
+        blocks = list(_walk(root))
+    for node in blocks:
+        if not node.points:
             continue
-        points = (1 + own.count(",") + min(len(own) / 100, 3)) * (1 - min(1.0, node.links / len(own)))
         # Text that stands in a container itself counts for that container.
         target = node.parent if node.tag not in ("div", "article", "main", "section", "body") else node
-        target.score += points
+        target.score += node.points
         if target.parent:
-            target.parent.score += points / 2
+            target.parent.score += node.points / 2
     for node in reversed(blocks):                  # sizes and links of whole subtrees
         if node.parent:
             node.parent.size += node.size
@@ -191,8 +236,8 @@ def main_text(page: str | None) -> str:
     for part in best.parent.parts:
         if isinstance(part, _Block) and part.size:
             density = part.links / part.size
-            if part is best or part.score >= 0.2 * best.score and density < 0.5 or (
-                    part.tag in ("p", "h1", "h2", "h3", "pre", "blockquote") and density < 0.25):
+            if part is best or not part.doubt and (part.score >= 0.2 * best.score and density < 0.5 or (
+                    part.tag in ("p", "h1", "h2", "h3", "pre", "blockquote") and density < 0.25)):
                 kept.append(_text(part))
     return " ".join(filter(None, kept))
 

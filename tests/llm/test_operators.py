@@ -213,3 +213,18 @@ def test_main_text_leaves_the_page_furniture():
 def test_dropped_elements_end_without_their_end_tag(page):
     text = "The article, with some words, goes on."
     assert main_text(page.format(text)) == text
+
+
+@pytest.mark.parametrize("page", [
+    *(f'<div id=content class="{name}"><p>{{}}</p></div><div class=related><p>Old, older, oldest, and more.</p></div>'
+      for name in ("has-sidebar", "no-sidebar", "with-comments", "nav-open", "two-col has-no-header wide")),
+    "<div class=sidebar><article><p>{}</p><div class=share>Old</div></article></div>",
+    "<div class='page widget'><main><p>{}</p></main></div>",
+    "<div class=banner><p>{}</p><p class=notice>Old</p></div><p class=ad>Old</p>",
+    "<div><p>{}</p></div><div class=post-comments><p>Old, older, oldest.</p><p>Old, older, oldest.</p></div>",
+    "<div class=notice><p>Old, older, oldest, old, older, oldest, old, older.</p></div><article><p>{}</p></article>",
+    "<article><p>{}</p><div class=related><article>Old</article></div></article>",
+    "<div class=site-header><p>Old</p></div><div><p>{}</p></div><div class=menu-item>Old</div>"])
+def test_names_of_the_layout_keep_the_article(page):
+    text = "The article, with some words, goes on, and on, and ends."
+    assert main_text(page.format(text)) == text
