@@ -11,6 +11,9 @@ compares every entry with one random neighbour in each of its lists, which
 already joins groups of near copies; the second compares all entries that share
 a list and are not yet in one component.  So a large group of near copies never
 turns into all of its pairs, and no link between components is lost.
+
+Links are counted afterwards: all sets of a component are compared with each other,
+in blocks that return one sum per set.
 """
 
 from __future__ import annotations
@@ -272,22 +275,55 @@ def _probe(width: int, percent: int):
     return run
 
 
+def _count_links(width: int, percent: int):
+    """Per set the documents that it links to, among one pair of blocks or many small components."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("component", "ascending"), ("block", "ascending")])
+        part, block, copies = (table.column(c).to_numpy() for c in ("component", "block", "copies"))
+        sets = list(shingle_sets(as_bytes(table.column("text")), width))
+        sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        names, ids = np.unique(np.concatenate(sets), return_inverse=True)
+        has = np.zeros(len(names), dtype=np.int32)
+        links = np.zeros(len(sets), dtype=np.int64)
+        crossed = table.column("low")[0].as_py() != table.column("high")[0].as_py()
+        cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [len(part)])).tolist()
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            # Two blocks are compared across only; each has a task for its own pairs.
+            second = first + int(np.searchsorted(block[first:last], block[first], "right")) if crossed else first
+            for x in range(first, second if crossed else last - 1):
+                at = max(x + 1, second)
+                if at == last:
+                    break
+                own = ids[starts[x]:starts[x + 1]]
+                has[own] = 1
+                both = np.add.reduceat(has[ids[starts[at]:starts[last]]], starts[at:last] - starts[at])
+                has[own] = 0
+                linked = (100 * both >= percent * (sizes[x] + sizes[at:last] - both)) & (both > 0)
+                links[x] += copies[at:last][linked].sum()
+                links[at:last] += linked * copies[x]
+        return pa.table({"entry": table.column("entry"), "links": pa.array(links)})
+    return run
+
+
 def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              width: int = 5, percent: int = 75, count_bits: int = 22,
-                             entries_per_bucket: int = 10_000, broadcast_ids: int = 1_000_000) -> DataFrame:
+                             entries_per_bucket: int = 10_000, broadcast_ids: int = 1_000_000,
+                             block_shingles: int = 500_000) -> DataFrame:
     """Per document its shingle count and the smallest document id reachable by links.
 
     ``docs`` needs a unique long id and a text column; others are ignored.  Two
     documents link when the Jaccard similarity of their sets of ``width``-word
     shingles is at least ``percent`` / 100.  Returns ``doc_id, n_shingles,
-    component_id, n_links`` where ``n_links`` counts the links that joined the
-    document's shingle set to others.  Null, empty and blank texts have no shingles
+    component_id, n_links`` where ``n_links`` counts the other documents that the
+    document links to, equal ones included.  Null, empty and blank texts have no shingles
     and stand alone; equal texts share a component; an empty table gives no rows.
 
     ``count_bits``: the table that tells common from rare shingles has 2**count_bits
     bytes, however large the corpus; it steers the order of the lists only, never
     what is found.  ``broadcast_ids``: up to so many ids of documents to be read again are
-    sent to the texts; beyond that both are shuffled.
+    sent to the texts; beyond that both are shuffled.  ``block_shingles``: larger
+    components are split into blocks of at most about so many shingles to count their links.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -304,7 +340,8 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
                   .groupBy("bucket").applyInArrow(_merge(percent), _SHARED))
 
     # One document stands for each entry; only entries with candidates need their outlines.
-    first = keep(profile.where("entry is not null").groupBy("entry").agg(F.min("doc_id").alias("doc_id")))
+    first = keep(profile.where("entry is not null").groupBy("entry")
+                 .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     met = shared.select("entry").distinct().join(first, "entry")
     outlines = keep(profile.select("doc_id", "outline", "sketch", F.col("n_shingles").alias("n"))
                     .join(met, "doc_id").select("entry", "outline", "sketch", "n"))
@@ -343,13 +380,35 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
     found = near.union(rest)
     groups = connected_components(found)
 
-    degree = found.select(F.explode(F.array("a", "b")).alias("entry")).groupBy("entry") \
-        .agg(F.count("*").alias("n_links"))
-    named = (first.join(groups.withColumnRenamed("node", "entry"), "entry", "left")
-             .join(degree, "entry", "left")
-             .select("entry", "doc_id", F.coalesce("component", "entry").alias("component"), "n_links"))
+    members = keep(groups.withColumnRenamed("node", "entry").join(first, "entry")
+                   .join(outlines.select("entry", "n"), "entry"))
+    size = members.agg(F.sum("n"), F.count("*")).first()
+    # No component is more than a small share of one task's work, in small tables either.
+    share = max(1, min(block_shingles, (size[0] or 0) // 16))
+    large = members.groupBy("component").agg(
+        F.ceil(F.sum("n") / share).cast("int").alias("blocks")).where("blocks > 1")
+    bins = max(32, (size[0] or 0) // block_shingles)
+    # A block meets every block of its component once; small components share tasks.
+    blocks, block = F.coalesce("blocks", F.lit(1)), F.col("block")
+    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
+        F.least(block, other).alias("low"), F.greatest(block, other).alias("high")))
+    tasks = (members.join(F.broadcast(large), "component", "left")
+             .withColumn("block", F.pmod(F.xxhash64("entry"), blocks).cast("int"))
+             .withColumn("bin", F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("component"), F.lit(bins)))
+                         .otherwise(F.col("component")))
+             .withColumn("alone", F.col("blocks").isNotNull()).withColumn("pairs", pairs)
+             .select("doc_id", "entry", "component", "copies", "block", "bin", "alone", "pairs"))
+    counted = (docs.join(tasks.hint("broadcast" if size[1] <= broadcast_ids else "shuffle_hash"), "doc_id")
+               .select("entry", "component", "copies", "block", "bin", "alone", "text", F.explode("pairs").alias("pair"))
+               .select("entry", "component", "copies", "block", "bin", "alone", "text", "pair.*")
+               .groupBy("bin", "alone", "low", "high").applyInArrow(_count_links(width, percent), "entry long, links long")
+               .groupBy("entry").agg(F.sum("links").alias("links")))
+
+    named = first.join(groups.withColumnRenamed("node", "entry"), "entry", "left").select(
+        "entry", "doc_id", "copies", F.coalesce("component", "entry").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = named.join(smallest, "component").select("entry", "component_id", "n_links")
+    names = named.join(smallest, "component").join(counted, "entry", "left").select(
+        "entry", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return sets.join(names, "entry", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

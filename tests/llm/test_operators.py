@@ -47,16 +47,21 @@ def test_similarity_groups_equal_brute_force(spark):
     for text in texts:
         words = (text or "").lower().split()
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
-    group = list(range(len(texts)))
+    group, links = list(range(len(texts))), [0] * len(texts)
     for a in range(len(texts)):
         for b in range(a):
             both = len(sets[a] & sets[b])
             if both and 100 * both >= 75 * len(sets[a] | sets[b]):
+                links[a] += 1
+                links[b] += 1
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
     found = {r.doc_id: r for r in ngram_jaccard_components(docs(spark, texts)).collect()}
     assert [found[i].component_id for i in range(len(texts))] == group
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
+    assert [found[i].n_links for i in range(len(texts))] == links and max(links) > 2
+    blocks = ngram_jaccard_components(docs(spark, texts), block_shingles=60).collect()
+    assert {r.doc_id: r for r in blocks} == found
     assert ngram_jaccard_components(docs(spark, texts).limit(0)).count() == 0
 
 
