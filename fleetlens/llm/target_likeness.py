@@ -42,16 +42,13 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     return counts
 
 
-def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 10_000,
-                      most_trusted: int = 20_000) -> list[float]:
+def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 10_000) -> list[float]:
     """Per bucket the log of its share in trusted text over its share in all of ``docs``.
 
     ``docs`` has doc_id and text; ``trusted_ids`` has the doc_id of trusted documents,
-    of which the ``most_trusted`` first in hash order serve.  Without any, all ratios
-    are 0.  Rare buckets are smoothed towards 0.
+    which are all counted.  Without any, all ratios are 0.  Rare buckets are smoothed towards 0.
     """
-    few = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
-    target = _bucket_counts(docs.join(F.broadcast(few), "doc_id", "left_semi"), buckets)
+    target = _bucket_counts(docs.join(trusted_ids.select("doc_id"), "doc_id", "left_semi"), buckets)
     raw = _bucket_counts(docs, buckets)
     total, all_raw = sum(target), sum(raw)
     if not total:

@@ -163,6 +163,11 @@ def test_rule_counts(spark):
     assert rows[2].kept and not rows[0].kept
 
 
+def test_all_trusted_documents_are_counted(spark):
+    table = spark.range(20_100).selectExpr("id as doc_id", "concat('w', id) as text")
+    assert max(map(abs, likelihood_ratios(table, table))) < 0.01
+
+
 def test_url_rules_and_reputation(spark):
     outcomes = spark.createDataFrame([("bad.example.com", True)] * 60 + [("good.example.com", False)] * 60, "host string, bad boolean")
     urls = [None, "no scheme", "http://BAD.example.com/x?u=http://good.example.com", "https://good.example.com/x",
