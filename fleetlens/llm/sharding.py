@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.ordered import materialize
 
+# A group of more than this part of all bytes is placed on its own.
+_LARGE = 4096
+
 
 def assign_longest_first(sizes: list[tuple[object, int]], shards: int) -> dict[object, int]:
     """Each (name, size) to the least-loaded shard, largest size first, ties by name."""
@@ -42,14 +45,17 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", te
     rows = materialize(docs.select(
         F.col(doc_id).alias("doc_id"), (F.octet_length(body) + 1).cast("long").alias("size"),
         F.crc32(body).alias("text_crc32"), F.unhex(F.md5(F.encode(F.col(text), "UTF-8"))).alias("digest")))
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    large = F.col("bytes") * _LARGE > total
     groups = (rows.groupBy("digest").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-              .withColumn("class", F.floor(F.log2("bytes")).cast("int"))
-              .withColumn("packet", F.pmod(F.xxhash64("digest"), F.lit(packets)).cast("int")))
+              .withColumn("class", F.when(large, -1).otherwise(F.floor(F.log2("bytes")).cast("int")))
+              .withColumn("packet", F.when(large, F.xxhash64("digest"))
+                          .otherwise(F.pmod(F.xxhash64("digest"), F.lit(packets)))))
     sums = groups.groupBy("class", "packet").agg(F.sum("bytes").alias("bytes"), F.sum("n").alias("n")).collect()
     placed = assign_longest_first([((r["class"], r.packet), r.bytes) for r in sums], shards)
     spark = docs.sparkSession
     where = spark.createDataFrame([(*name, shard) for name, shard in placed.items()],
-                                  "class int, packet int, shard int")
+                                  "class int, packet long, shard int")
     groups = groups.join(F.broadcast(where), ["class", "packet"]).select("digest", "shard")
 
     # Slots: numbered within slices of a shard, after the rows of all earlier slices.

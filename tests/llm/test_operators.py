@@ -138,6 +138,11 @@ def test_shards_are_even_and_keep_equal_texts(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots)
 
 
+def test_large_groups_of_equal_texts_are_placed_one_by_one(spark):
+    rows = shard_by_bytes(docs(spark, ["abcd"[i % 4] * 50 for i in range(80)]), shards=4, packets=1).collect()
+    assert len({r.shard for r in rows}) == 4
+
+
 def test_classifiers_learn_what_tells_the_labels_apart(spark):
     rng = random.Random(5)
     plain = lambda: " ".join(rng.choice(["tree", "river", "stone", "cloud", "field"]) for _ in range(30))
