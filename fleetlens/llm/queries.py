@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.bpe import decode_ids, encode_texts
+from fleetlens.llm.collocations import collocations
 from fleetlens.llm.labelled import in_fold, labelled_sample
 from fleetlens.llm.main_text import extract_main_text
 from fleetlens.llm.nearest import nearest_neighbours
@@ -16,9 +17,11 @@ from fleetlens.llm.ngram_join import ngram_jaccard_components
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality_fm import fit_quality, score_quality
 from fleetlens.llm.sharding import shard_by_bytes
+from fleetlens.llm.simhash import simhash_components
 from fleetlens.llm.target_likeness import likelihood_ratios, quality_rules
 from fleetlens.llm.toxicity import fit_toxicity, score_toxicity
 from fleetlens.llm.url_reputation import host_reputation, url_host, url_path, url_verdicts
+from fleetlens.llm.whitening import whiten
 from fleetlens.plans.tables import path
 
 # Labelled documents that a classifier is fitted on, at most.
@@ -113,3 +116,22 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = pages.select(url_host(F.col("url")).alias("host"), shown.alias("doc_id")).join(
         labels, "doc_id").select("host", bad.alias("bad"))
     return url_verdicts(pages, host_reputation(outcomes), URL_RULES)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along their first eight principal components, with variance one.
+
+    A deviation too large for a long is null.
+    """
+    rows = whiten(table(spark, tables_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in four bits or fewer."""
+    return simhash_components(table(spark, tables_dir, "documents"))

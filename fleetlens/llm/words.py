@@ -71,6 +71,14 @@ def slabs(texts: Iterable[bytes | None], limit: int = SLAB_BYTES) -> Iterator[li
         yield part
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes, the same wherever it stands; A-Z count as a-z."""
+    powers = _power_table(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_codes[data] * powers[:len(data), 0], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers[starts, 1])
+
+
 def slab_words(texts: list[bytes], terms: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of a slab in order, and the bounds of each text's words in them.
 
@@ -83,10 +91,7 @@ def slab_words(texts: list[bytes], terms: bool = False) -> tuple[np.ndarray, np.
     if not gap[0]:
         edges = np.concatenate(([0], edges))
     starts, ends = edges[0::2], edges[1::2]
-    powers = _power_table(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_codes[data] * powers[:len(data), 0], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers[starts, 1])
+    hashes = span_hashes(data, starts, ends)
     lengths = np.fromiter((len(t) + 1 for t in texts), dtype=np.int64, count=len(texts))
     bounds = np.concatenate(([0], np.searchsorted(starts, np.cumsum(lengths))))
     return hashes, bounds
