@@ -18,6 +18,8 @@ from fleetlens.operators.ordered import materialize
 
 _SYMBOLS = "#*$%&|<>"
 _WINDOW = 8
+_TABLE_BITS = 26                      # the table of trusted ids has 2**26 bits, or 8 MB
+_PAGE_BITS = 15                       # bits that Spark's bitmap functions put in one row
 
 
 def _words(text: Column) -> Column:
@@ -42,13 +44,31 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     return counts
 
 
+def _trusted_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """The documents named by ``trusted_ids``, moving few other texts.
+
+    A bit table of hashed ids, of the same small size for any corpus, goes to the documents first;
+    only those it lets through are shuffled to meet the ids themselves.
+    """
+    page, place = F.shiftright("slot", _PAGE_BITS), F.col("slot").bitwiseAND((1 << _PAGE_BITS) - 1)
+    slot = F.xxhash64("doc_id").bitwiseAND((1 << _TABLE_BITS) - 1)
+    ids = trusted_ids.select("doc_id")
+    pages = ids.select(slot.alias("slot")).groupBy(page.alias("page")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    seen = F.expr("shiftright(byte, cast(slot & 7 as int)) & 1") == 1
+    likely = (docs.select("doc_id", "text", slot.alias("slot")).withColumn("page", page)
+              .join(F.broadcast(pages), "page").withColumn("byte", byte).where(seen).select("doc_id", "text"))
+    # Spark would move a semi join ahead of the bit table, but keeps the order of inner joins.
+    return likely.join(ids.distinct().hint("merge"), "doc_id")
+
+
 def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 10_000) -> list[float]:
     """Per bucket the log of its share in trusted text over its share in all of ``docs``.
 
     ``docs`` has doc_id and text; ``trusted_ids`` has the doc_id of trusted documents,
     which are all counted.  Without any, all ratios are 0.  Rare buckets are smoothed towards 0.
     """
-    target = _bucket_counts(docs.join(trusted_ids.select("doc_id"), "doc_id", "left_semi"), buckets)
+    target = _bucket_counts(_trusted_documents(docs, trusted_ids), buckets)
     raw = _bucket_counts(docs, buckets)
     total, all_raw = sum(target), sum(raw)
     if not total:
