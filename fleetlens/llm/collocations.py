@@ -6,8 +6,8 @@ sums them to the counts of all shorter phrases, as each phrase is the prefix of
 windows that open with it.
 
 Most windows are unique, so before counting they are cut where they can't matter: a
-first pass counts hashed words and word pairs, and a window ends before a pair that is
-too rare to be part of any phrase.  Equal hashes only leave a window longer than needed.
+first pass counts the hashes of short runs of words, and a window ends before a run that
+is too rare to be part of any phrase.  Equal hashes only leave a window longer than needed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.words import as_bytes, mix, slabs, span_hashes
 
-_SLAB_BYTES = 1 << 21
+_ROWS = 1_000                         # texts held as Python objects at a time
 _PAGE_BITS = 15                       # bits that Spark's bitmap functions put in one row
 _BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"   # a phrase never runs across one of these
 _FOLD = bytes.maketrans(_BREAKS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -30,9 +30,12 @@ _FOLD = bytes.maketrans(_BREAKS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ",
 
 
 class _Slab:
-    """The words of some texts: their hashes by language, and which have a neighbour."""
+    """The words of some texts, and by language the hashes of all runs of up to ``widest`` words.
 
-    def __init__(self, texts: list[bytes], langs: np.ndarray):
+    ``runs`` has an entry per run length: the hashes, and whether such a run starts at each word.
+    """
+
+    def __init__(self, texts: list[bytes], langs: np.ndarray, widest: int):
         self.text = b"\n".join(texts).translate(_FOLD) + b"\n"
         data = np.frombuffer(self.text, dtype=np.uint8)
         broken = data == ord("\n")
@@ -43,36 +46,40 @@ class _Slab:
         self.langs = langs[self.owner]
         self.words = span_hashes(data, starts, ends) + self.langs
         piece = np.cumsum(broken)[starts]
-        self.joined = np.append(piece[1:] == piece[:-1], False)[:len(starts)]
-        self.pairs = mix(self.words * np.uint64(3) + np.roll(self.words, -1))
+        joined = np.append(piece[1:] == piece[:-1], False)[:len(starts)]
+        self.runs = [(mix(self.words), np.ones(len(starts), dtype=bool))]
+        for i in range(1, widest):
+            hashes, whole = self.runs[-1]
+            self.runs.append((mix(hashes + np.roll(self.words, -i)), whole & np.roll(joined, 1 - i)))
 
 
-def _read(batch: pa.RecordBatch) -> Iterator[tuple[_Slab, list[str]]]:
+def _read(batch: pa.RecordBatch, widest: int) -> Iterator[tuple[_Slab, list[str]]]:
     langs = batch.column("lang").to_pylist()
     # Python's own hash of a text differs from process to process.
     codes = {lang: span_hashes(np.frombuffer(lang.encode() + b" ", dtype=np.uint8), np.array([0]),
                                np.array([len(lang.encode())]))[0] for lang in set(langs)}
-    at = 0
-    for texts in slabs(as_bytes(batch.column("text")), _SLAB_BYTES):
-        names = langs[at:at + len(texts)]
-        at += len(texts)
-        yield _Slab(texts, np.array([codes[x] for x in names], dtype=np.uint64)), names
+    for part in range(0, len(langs), _ROWS):
+        at, texts_of = part, as_bytes(batch.column("text").slice(part, _ROWS))
+        for texts in slabs(texts_of):
+            names = langs[at:at + len(texts)]
+            at += len(texts)
+            yield _Slab(texts, np.array([codes[x] for x in names], dtype=np.uint64), widest), names
 
 
-def _slot_counts(bits: int):
-    """How often words and pairs of neighbours fall on each slot of a hashed table."""
+def _slot_counts(bits: int, widest: int):
+    """How often runs of up to ``widest`` words fall on each slot of a hashed table."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab, _ in _read(batch):
-                hashes = np.concatenate((mix(slab.words), slab.pairs[slab.joined]))
+            for slab, _ in _read(batch, widest):
+                hashes = np.concatenate([hashes[whole] for hashes, whole in slab.runs])
                 slots, n = np.unique(hashes >> np.uint64(64 - bits), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(n)], ["slot", "n"])
     return run
 
 
-def _common_slots(docs: DataFrame, bits: int, least: int) -> np.ndarray:
-    """One bit per slot: whether at least ``least`` words or pairs fall on it."""
-    slots = docs.mapInArrow(_slot_counts(bits), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+def _common_slots(docs: DataFrame, bits: int, widest: int, least: int) -> np.ndarray:
+    """One bit per slot: whether at least ``least`` runs fall on it."""
+    slots = docs.mapInArrow(_slot_counts(bits, widest), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     pages = slots.where(F.col("n") >= least).groupBy(F.shiftright("slot", _PAGE_BITS).alias("page")).agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND((1 << _PAGE_BITS) - 1)).alias("bits"))
     size = (1 << _PAGE_BITS) // 8
@@ -82,8 +89,8 @@ def _common_slots(docs: DataFrame, bits: int, least: int) -> np.ndarray:
     return table
 
 
-def _windows(bits: int, longest: int, common):
-    """The window that opens at each word, cut before the first pair that is too rare."""
+def _windows(bits: int, widest: int, longest: int, common):
+    """The window that opens at each word, cut before the first run that is too rare."""
     columns = ["lang", *[f"w{i}" for i in range(longest)], "n"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,15 +101,14 @@ def _windows(bits: int, longest: int, common):
             return (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
         for batch in batches:
-            for slab, names in _read(batch):
-                goes_on = slab.joined.copy()
-                goes_on[goes_on] = known(slab.pairs[goes_on])
-                inside = known(mix(slab.words))
-                key, length = slab.langs, np.zeros(len(inside), dtype=np.int8)
+            for slab, names in _read(batch, widest):
+                frequent = [whole & known(hashes) for hashes, whole in slab.runs]
+                key, length, inside = slab.langs, np.zeros(len(slab.words), dtype=np.int8), True
                 for i in range(longest):
+                    run = min(i + 1, widest)                 # that ends with the window's next word
+                    inside = inside & np.roll(frequent[run - 1], run - 1 - i)
                     key = np.where(inside, mix(key + np.roll(slab.words, -i)), key)
                     length += inside
-                    inside = inside & np.roll(goes_on, -i)
                 _, first, n = np.unique(key, return_index=True, return_counts=True)
                 words = pa.array(slab.text.split(), pa.binary())
                 picked = [words.take(pa.array(np.minimum(first + i, len(words) - 1), mask=length[first] <= i))
@@ -122,15 +128,16 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
 
     Returns ``lang, words, a``; the row without words has the language's total of words.
     A-Z are lower-cased; phrases end at punctuation and line ends.  A null language is
-    ``und``; null and empty texts have no words.  ``table_bits``: the table of rare words and pairs has
+    ``und``; null and empty texts have no words.  ``table_bits``: the table of rare runs has
     2**table_bits bits, however large the corpus.  A fuller table only lets more windows
     through; the counts are the same.
     """
     docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    common = docs.sparkSession.sparkContext.broadcast(_common_slots(docs, table_bits, least))
+    widest = max(1, longest - 1)
+    common = docs.sparkSession.sparkContext.broadcast(_common_slots(docs, table_bits, widest, least))
     window = [f"w{i}" for i in range(longest)]
     schema = "lang string, " + "".join(f"{w} string, " for w in window) + "n long"
-    counted = docs.mapInArrow(_windows(table_bits, longest, common), schema).groupBy("lang", *window).agg(
+    counted = docs.mapInArrow(_windows(table_bits, widest, longest, common), schema).groupBy("lang", *window).agg(
         F.sum("n").alias("n"))
     words = F.array_compact(F.array(*window))
     # A window's padding is no word: such rows repeat the count of a shorter phrase.
