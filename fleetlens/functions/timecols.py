@@ -13,8 +13,9 @@ EPOCH_MICROS = 0
 # 0001-01-01T00:00:00Z, the default instant of an absent time field.
 YEAR_ONE_MICROS = -62_135_596_800 * MICROS_PER_SECOND
 
-_DATE_AND_TIME = r"^[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}[T ]"
-_ZONE_SUFFIX = r"([Zz]|[+-][0-9]{2}:?[0-9]{2})$"
+# Date and time to the minute at least, then seconds, fraction and zone if given.
+_ISO_8601 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def instant(value) -> Column:
@@ -39,11 +40,13 @@ def parse_instant(text: Column) -> Column:
     """ISO-8601 text to a UTC instant.
 
     A ``Z`` or ``+hh:mm`` suffix is honoured, a text without a zone is read as
-    UTC, fractions beyond microseconds are truncated and anything unparsable or
-    without a full date and time gives null.
+    UTC, seconds may be missing, fractions beyond microseconds are truncated and any
+    other text gives null.
     """
-    zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_DATE_AND_TIME), F.try_to_timestamp(zoned))
+    minute, rest = F.substring(text, 1, 16), F.substring(text, 17, 100)
+    full = F.when(rest.startswith(":"), text).otherwise(F.concat(minute, F.lit(":00"), rest))
+    zoned = F.when(text.rlike(_ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
+    return F.when(text.rlike(_ISO_8601), F.try_to_timestamp(zoned))
 
 
 def micros_between(later: Column, earlier: Column) -> Column:

@@ -53,13 +53,13 @@ def decode_envelope(envelopes: DataFrame) -> DataFrame:
 def parse_telemetry(decoded: DataFrame, into: str = "payload") -> DataFrame:
     """Parse ``json`` permissively into the 13-field raw struct ``into``.
 
-    A missing, null or mistyped field becomes null while the others stand; a
-    value that is not a single JSON object gives a null struct.  Field names are
-    case-sensitive.
+    A missing, null or mistyped field becomes null while the others stand; text
+    after a complete JSON object is ignored; any other value gives a struct of nulls or a null
+    struct.  Field names are case-sensitive.
     """
     text = F.col("json")
-    return parse_once(decoded, F.when(single_object(text), F.from_json(text, schemas.RAW_PARSE, STRICT_JSON)),
-                      into)
+    begins = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
+    return parse_once(decoded, F.when(begins, F.from_json(text, schemas.RAW_PARSE, STRICT_JSON)), into)
 
 
 def _identified(into: str = "payload") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetlens.operators.decode import decode_clean_records
-from fleetlens.operators.ingest import parse_raw_telemetry
+from fleetlens.operators.ingest import parse_raw_telemetry, rejected_raw_messages
 from fleetlens.sources.stores import version_path, write_version
 from fleetlens.sources.topics import read_topic_stream
 from tests.builders import clean, envelopes
@@ -22,12 +22,15 @@ def test_a_folder_of_parts_streams_whole_whatever_its_name(spark, scratch, parts
     assert spark.read.parquet(out).count() == 9
 
 
-def test_only_a_single_standard_json_object_is_a_message(spark):
+def test_text_after_an_object_is_ignored_in_raw_messages_only(spark):
     # Deliberately malformed, made up for this test.
-    bad = ['{"eventId":"a"} {"eventId":"b"}', '{"eventId":"c"} junk }', "{'eventId':'d'}"]
-    messages = envelopes(spark, [*bad, '{"eventId":"e"}'])
-    assert [r.eventId for r in parse_raw_telemetry(messages).collect()] == ["e"]
-    assert decode_clean_records(envelopes(spark, bad)).count() == 0
+    trailing = ['{"eventId":"a"} {"eventId":"b"}', '{"eventId":"c"} junk }', ' {"eventId":"d"}}']
+    broken = ["{'eventId':'e'}", '[{"eventId":"f"}]', 'junk {"eventId":"g"}', '{"eventId":"h","lat":1', '{"eventId":"i" "lat":1}']
+    messages = envelopes(spark, [*trailing, *broken])
+    assert [r.eventId for r in parse_raw_telemetry(messages).collect()] == ["a", "c", "d"]
+    assert parse_raw_telemetry(messages).count() == len(trailing)
+    assert rejected_raw_messages(messages).count() == len(broken)
+    assert decode_clean_records(messages).count() == 0
 
 
 def test_values_that_are_not_numbers_or_full_instants_are_null(spark):

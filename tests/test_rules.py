@@ -70,6 +70,13 @@ def test_permissive_raw_parse(spark, text, expected):
 
 @pytest.mark.parametrize("text,instant", [
     ("nope", None),
+    ("2024-01-01T07:05Z", "2024-01-01 07:05:00.000000"),
+    ("2024-01-01T07:05+01:00", "2024-01-01 06:05:00.000000"),
+    ("2024-01-01T07:05", "2024-01-01 07:05:00.000000"),
+    ("2024-1-1T7:5:1Z", None),
+    ("2024-01-01T07:05:01 Z", None),
+    ("2024-01-01T07:05:01Z\n", None),
+    ("2024-13-01T07:05:01Z", None),
     ("2024-01-01T01:30:00+02:00", "2023-12-31 23:30:00.000000"),
     ("2024-01-01T00:00:00.1239999Z", "2024-01-01 00:00:00.123999"),
     ("2024-01-01T00:00:00", "2024-01-01 00:00:00.000000"),
