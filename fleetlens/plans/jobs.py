@@ -16,8 +16,8 @@ from fleetlens.operators import state as ST
 from fleetlens.plans import tables as t
 from fleetlens.plans.tables import CAPTURE_CLOSE
 from fleetlens.session import fresh_location
-from fleetlens.sources.lake import read_lake, write_lake
-from fleetlens.streaming import alert_jobs, event_time_jobs, refresh, state_jobs
+from fleetlens.sources.lake import compact_lake, read_lake, write_lake
+from fleetlens.streaming import alert_jobs, curation_job, event_time_jobs, live_store, refresh, state_jobs
 from fleetlens.streaming.ingest_job import start_telemetry_ingest
 from fleetlens.streaming.runner import await_all
 
@@ -37,6 +37,20 @@ def lake_backfill(spark: SparkSession, tables_dir: str, root: str | None = None)
     return read_lake(spark, lake)
 
 
+def lake_compaction_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rewrite the archive at a new location in few files per date, without redelivered copies."""
+    target = posixpath.join(root or fresh_location(spark, "lake-compaction"), "lake")
+    compact_lake(t.lake(spark, tables_dir), target)
+    return read_lake(spark, target)
+
+
+def curated_telemetry_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Curate the captured raw topic; return its trusted readings, once each."""
+    root = root or fresh_location(spark, "curated-telemetry")
+    await_all([curation_job.start_curation(t.topic_stream(spark, tables_dir, "raw_messages"), root)])
+    return curation_job.CuratedTelemetry(root).readings(spark)
+
+
 def alert_store_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the alert service over the captured alert topic; return the alert log."""
     root = root or fresh_location(spark, "alert-store")
@@ -78,6 +92,14 @@ def state_materializer_job(spark: SparkSession, tables_dir: str, as_of=CAPTURE_C
     return state_jobs.states_at(spark, root, as_of)
 
 
+def live_store_job(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE, root: str | None = None) -> DataFrame:
+    """Keep the dashboard's live store from the clean and alert topics; return its values alive at as_of."""
+    root = root or fresh_location(spark, "live-store")
+    await_all([live_store.start_live_store(t.topic_stream(spark, tables_dir, "clean_messages"),
+                                           t.topic_stream(spark, tables_dir, "alert_messages"), root)])
+    return live_store.LiveStore(root).values(spark, as_of)
+
+
 def fleet_view_from_clean_topic(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE,
                                 root: str | None = None) -> DataFrame:
     """The dashboard path end to end: the state service (with expiry) runs over the

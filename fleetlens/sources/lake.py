@@ -45,6 +45,25 @@ def write_lake(rows: DataFrame, path: str, mode: str = "append") -> None:
     rows.select(*schemas.LAKE.names).write.mode(mode).partitionBy("eventDate").parquet(path)
 
 
+def compact_lake(rows: DataFrame, path: str, file_bytes: int = 256 << 20) -> None:
+    """Write lake rows to a new folder in few files per date, each message once.
+
+    Rows that differ in kafkaTimestamp only are copies that redelivery archived again; the
+    earliest stays.  Each date gets one file per ``file_bytes`` of its text.  Copies agree on
+    their date and file, so the shuffle that deals rows to files also brings copies together.
+    """
+    message = [c for c in schemas.LAKE.names if c != "kafkaTimestamp"]
+    text = F.coalesce(F.octet_length("json"), F.lit(0)) + 100          # the other columns are short
+    plan = rows.groupBy("eventDate").agg(F.ceil(F.sum(text) / file_bytes).alias("files"))
+    files = plan.agg(F.sum("files")).first()[0] or 1
+    plan = plan.withColumnRenamed("eventDate", "planned")
+    dealt = (rows.join(plan, F.col("eventDate").eqNullSafe(F.col("planned"))).drop("planned")
+             .withColumn("file", F.pmod(F.xxhash64(*message), F.col("files")))
+             .repartition(int(files), "eventDate", "file"))
+    once = dealt.groupBy("file", *message).agg(F.min("kafkaTimestamp").alias("kafkaTimestamp"))
+    write_lake(once, path, mode="errorifexists")
+
+
 def lake_sink(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Streaming append of lake rows; the file sink's log makes it exactly once."""
     return (rows.select(*schemas.LAKE.names).writeStream.format("parquet")
