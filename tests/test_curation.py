@@ -98,7 +98,7 @@ def test_many_small_files_become_few_and_stay_so(spark, data_root, scratch):
     compact_lake(old, f"{scratch}/new")
     new = read_lake(spark, f"{scratch}/new")
     assert {len(f) for f in data_files(f"{scratch}/new").values()} == {1}
-    compact_lake(new, f"{scratch}/again", file_bytes=20_000)
+    compact_lake(new, f"{scratch}/again", file_bytes=5_000)
     again = read_lake(spark, f"{scratch}/again")
     assert max(map(len, data_files(f"{scratch}/again").values())) > 1
     assert new.exceptAll(again).count() == again.exceptAll(new).count() == 0
