@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
+# What a "<" may begin.  A quote opens a value only after "="; elsewhere it is a character like any other.
+_TOKEN = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*))")
+_ATTRIBUTES = re.compile(r"(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+(?=>)")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 # Elements whose content is not markup, and elements that never belong to an article.
@@ -32,10 +35,14 @@ _ENDS_P = _BLOCKS - {"html", "body", "button", "select", "svg", "canvas", "objec
 _ROWS, _CELLS = {"tbody", "thead", "tfoot"}, {"td", "th"}
 _TABLE = {"table", "tr"} | _ROWS | _CELLS
 # Open elements that a start tag ends although their own end tag is missing, and where the search for them stops.
-_ENDS = {"li": ({"li"}, _BLOCKS - {"address", "div", "p", "li"})} | dict.fromkeys(
-    ("dt", "dd"), ({"dt", "dd"}, _BLOCKS - {"address", "div", "p", "dt", "dd"})) | dict.fromkeys(
-    _CELLS, (_CELLS, {"table"})) | {"tr": (_CELLS | {"tr"}, {"table"})} | dict.fromkeys(
-    _ROWS, (_TABLE - {"table"}, {"table"}))
+_ITEMS = ({"li"}, _BLOCKS - {"address", "div", "p", "li"})
+_TERMS = ({"dt", "dd"}, _BLOCKS - {"address", "div", "p", "dt", "dd"})
+_ENDS = {"li": _ITEMS, "dt": _TERMS, "dd": _TERMS} | dict.fromkeys(_CELLS, (_CELLS, {"table"})) | {
+    "tr": (_CELLS | {"tr"}, {"table"})} | dict.fromkeys(_ROWS, (_TABLE - {"table"}, {"table"}))
+# For each such search, the tags that it looks for or stops at.
+_MARKS = {"li": set.union(*_ITEMS), "dd": set.union(*_TERMS), "table": _TABLE, "block": _BLOCKS, "cell": _CELLS}
+_MARK_OF = {"li": "li", "dt": "dd", "dd": "dd"} | dict.fromkeys(_TABLE, "table")
+_MARKS_AT = {tag: [mark for mark, tags in _MARKS.items() if tag in tags] for tag in _BLOCKS}
 # Whole names, perhaps with a place before them (site-header) or a part after them (menu-item).  Names that
 # tell of a layout or a state (has-sidebar, nav-open) don't match.
 _NAME = (r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|post|article|entry|blog|"
@@ -51,7 +58,7 @@ _ADDED = re.compile(_NAME % (
 
 
 class _Block:
-    __slots__ = ("tag", "parent", "parts", "score", "links", "size", "inline", "doubt", "points")
+    __slots__ = ("tag", "parent", "parts", "score", "links", "size", "inline", "doubt", "points", "depth", "near")
 
     def __init__(self, tag: str, parent: _Block | None):
         self.tag, self.parent = tag, parent
@@ -62,24 +69,24 @@ class _Block:
         self.inline: frozenset[str] = parent.inline if parent else frozenset()
         if parent and tag not in _BLOCKS:
             self.inline |= {tag}
+        self.depth = parent.depth + 1 if parent else 0
+        # The closest open block for each kind of search, so that none climbs a deep page step by step.
+        self.near: dict[str, _Block] = parent.near if parent else {}
+        if parent and (marks := _MARKS_AT.get(tag)):
+            self.near = self.near | dict.fromkeys(marks, self)
 
 
 def _parent_for(node: _Block, tag: str) -> _Block:
     """The open block that a new one belongs to, after the ends that its start tag implies."""
     if tag in _ENDS_P:
-        up = node
-        while up.parent and up.tag not in _BLOCKS:
-            up = up.parent
-        if up.tag == "p":
+        up = node.near.get("block")
+        if up and up.tag == "p":
             node = up.parent
     if node.tag == "head":
         node = node.parent
-    ended, stop = _ENDS.get(tag, ((), _BLOCKS))
-    up = node
-    while up.parent and up.tag not in stop:
-        if up.tag in ended:
+    if tag in _ENDS:
+        while (up := node.near.get(_MARK_OF[tag])) and up.tag in _ENDS[tag][0]:
             node = up.parent
-        up = up.parent
     return node
 
 
@@ -90,17 +97,31 @@ def _tree(page: str) -> _Block:
     parent does not list it.
     """
     root = node = _Block("root", None)
-    at, link = 0, False
-    for token in _TOKEN.finditer(page):
-        if token.start() < at:
-            continue
-        text, (close, tag, rest) = page[at:token.start()], token.groups()
-        at = token.end()
+    opened: dict[str, list[_Block]] = defaultdict(list)      # open blocks by tag, the innermost last
+    at, start, link, quoted = 0, 0, False, True
+    while start < len(page):
+        token = _TOKEN.search(page, start)
+        text, start = page[at:token.start() if token else len(page)], token.end() if token else len(page)
         if text:
             text = html.unescape(text)
             node.parts.append(text)
             if link:
                 node.links += len(text.strip())
+        if not token:
+            break
+        comment, declaration, close, tag = token.groups()
+        if comment:
+            end = page.find("-->", start - 2)
+            at = start = end + 3 if end >= 0 else len(page)
+            continue
+        # After a value whose quote never closes, quotes no longer count: each text is read once or twice.
+        match = _ATTRIBUTES.match(page, start) if quoted and tag else None
+        quoted = quoted and bool(match or declaration)
+        end = match.end() if match else page.find(">", start)
+        if end < 0:                                          # a tag that the page's end cuts off
+            break
+        rest, at = page[start:end], end + 1
+        start = at
         if not tag:
             continue
         tag = tag.lower()
@@ -109,18 +130,15 @@ def _tree(page: str) -> _Block:
         elif tag == "br" or tag == "hr":
             node.parts.append(" ")
         if close:
-            if tag in _BLOCKS or tag in node.inline:
-                up = node
-                while up.parent and up.tag != tag and (tag in _TABLE or up.tag not in _CELLS):
-                    up = up.parent
-                if up.parent and up.tag == tag:
-                    node, link = up.parent, False
+            ended, cell = opened[tag][-1] if opened.get(tag) else None, node.near.get("cell")
+            if ended and (tag in _TABLE or not cell or ended.depth > cell.depth):
+                node, link = _leave(node, ended.parent, opened), False
             continue
         if tag in _VOID:
             continue
         named = " ".join(filter(None, (x for m in _NAMED.findall(rest) for x in m))) if rest else ""
         if tag in _RAW:
-            at = _after(page, tag, at)
+            at = start = _after(page, tag, at)
             continue
         dropped, doubt = tag in _DROPPED, None
         if not dropped and tag not in ("html", "body", "article", "main"):
@@ -129,17 +147,24 @@ def _tree(page: str) -> _Block:
         if (dropped or doubt) and rest.endswith("/"):
             continue
         if dropped or doubt or tag in _BLOCKS or tag in node.inline:
-            node = _parent_for(node, tag)
+            node = _leave(node, _parent_for(node, tag), opened)
             child = _Block(tag, node)
+            opened[tag].append(child)
             child.doubt = doubt
             if not dropped:
                 node.parts.append(child)
             node, link = child, link and tag not in _BLOCKS
-    if at < len(page):
-        node.parts.append(html.unescape(page[at:]))
     return root
 
 
+def _leave(node: _Block, to: _Block, opened: dict[str, list[_Block]]) -> _Block:
+    """Close the open blocks from ``node`` up to its ancestor ``to``."""
+    while node is not to:
+        opened[node.tag].pop()
+        node = node.parent
+    return to
+
+
 def _after(page: str, tag: str, at: int) -> int:
     """Where a raw element that opens before ``at`` ends."""
     end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -192,10 +217,10 @@ def _drop_by_name(root: _Block, blocks: list[_Block]) -> None:
             if node.tag == "article" or node in articles:
                 articles.add(node.parent)
     marked = any(node.tag in ("article", "main") and total[node] and node not in doubtful for node in blocks)
-    for node in blocks:
-        if node.doubt and node not in mains and (node.doubt is _ADDED or not (
-                node in articles and node not in inside or not marked and 2 * total[node] > total[root])):
-            node.parent.parts = [p for p in node.parent.parts if p is not node]
+    out = {node for node in blocks if node.doubt and node not in mains and (node.doubt is _ADDED or not (
+        node in articles and node not in inside or not marked and 2 * total[node] > total[root]))}
+    for parent in {node.parent for node in out}:
+        parent.parts = [p for p in parent.parts if isinstance(p, str) or p not in out]
 
 
 def main_text(page: str | None) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -243,3 +244,23 @@ def test_dropped_elements_end_without_their_end_tag(page):
 def test_names_of_the_layout_keep_the_article(page):
     text = "The article, with some words, goes on, and on, and ends."
     assert main_text(page.format(text)) == text
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<article><p><a href=it's>One</a> two three</p><p>Don't lose this, please.</p><p>End.</p></article>",
+     "One two three Don't lose this, please. End."),
+    ('<p class="x>One two three</p>', "One two three"),
+    ("<p title = 'a > b' data-x=\"c > d\">One, two</p>", "One, two"),
+    ("<p a='b' c\">One, 5 < 6 and 7 > 6</p><!-- > --><!x><p>two</p><p", "One, 5 < 6 and 7 > 6 two"),
+    ("<div><p>One, two</p><!-- left open <p>three</p></div>", "One, two")])
+def test_broken_tags_cost_no_text(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("part", [
+    "<a ", "<a b=\"", "<a b='>", "<!", "<!-- ", "<div>", "<div></p>", "<div><li></li>", "<span class=ad>", "<div class=ad>x</div>",
+    "<td><div></section>", "<ul><li>", "<dl><dd><p>", "&amp", "<script>", "<p class=a-"])
+def test_long_broken_pages_are_read_in_linear_time(part):
+    start = time.process_time()
+    main_text("<section><p>One, two.</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
