@@ -122,3 +122,19 @@ def with_position(df: DataFrame, order: list[str], name: str = "rank",
     local = Window.partitionBy("_pos_part").orderBy(*order)
     return (joined.withColumn(name, (F.col("_pos_offset") + F.row_number().over(local))
                               .cast("int")).drop("_pos_part", "_pos_offset"))
+
+
+def with_running_sums(df: DataFrame, order: str, columns: list[str], partitions: int | None = None) -> DataFrame:
+    """Each of ``columns`` replaced by its total over all rows up to this one in ``order``.
+
+    Computed in parallel like ``with_position``; ``order`` must be unique.
+    """
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tagged = materialize(df.repartitionByRange(n, order).withColumn("_sum_part", F.spark_partition_id()))
+    before = Window.orderBy("_sum_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = tagged.groupBy("_sum_part").agg(*[F.sum(c).alias(c) for c in columns])
+    offsets = parts.select("_sum_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias("_sum_" + c) for c in columns])
+    local = Window.partitionBy("_sum_part").orderBy(order)
+    rest = [c for c in df.columns if c not in columns]
+    return tagged.join(F.broadcast(offsets), "_sum_part").select(
+        *rest, *[(F.sum(c).over(local) + F.col("_sum_" + c)).alias(c) for c in columns])
