@@ -11,12 +11,15 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens import schemas
+from fleetlens.functions import instant
+from fleetlens.operators import alerts as A
 from fleetlens.operators import ingest as I
 from fleetlens.operators import state as ST
 from fleetlens.plans import tables as t
 from fleetlens.plans.tables import CAPTURE_CLOSE
 from fleetlens.session import fresh_location
 from fleetlens.sources.lake import compact_lake, read_lake, write_lake
+from fleetlens.sources.stores import look_up, write_for_lookup
 from fleetlens.streaming import alert_jobs, curation_job, event_time_jobs, live_store, refresh, state_jobs
 from fleetlens.streaming.ingest_job import start_telemetry_ingest
 from fleetlens.streaming.runner import await_all
@@ -121,6 +124,20 @@ def compact_state_store(spark: SparkSession, tables_dir: str, root: str | None =
     return spark.read.schema(schemas.STORED_STATE).parquet(target)
 
 
+def alerted_rovers(spark: SparkSession, tables_dir: str, as_of=CAPTURE_CLOSE, root: str | None = None) -> DataFrame:
+    """The present state of just those rovers that the current alert feed names.
+
+    Current states are stored for lookup once; the feed is bounded, so its rover ids go to the scan
+    as a filter.
+    """
+    states = posixpath.join(root or fresh_location(spark, "alerted-rovers"), "states")
+    write_for_lookup(ST.current_stored_states(t.state_versions(spark, tables_dir)), states, "roverId")
+    feed = A.alert_feed_at(t.decoded_alerts(spark, tables_dir), as_of)
+    ids = [r.roverId for r in feed.select("roverId").distinct().collect() if r.roverId is not None]
+    found = look_up(spark, states, schemas.STORED_STATE, "roverId", ids)
+    return A.alerted_rovers(feed, ST.live_states(found, instant(as_of)))
+
+
 def dedupe_stream_watermark(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Streaming eventId deduplication within a watermark over the raw topic."""
     root = root or fresh_location(spark, "dedupe-stream")

@@ -75,6 +75,21 @@ def read_state_versions(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema(schemas.STORED_STATE).parquet(*paths)
 
 
+def write_for_lookup(rows: DataFrame, path: str, key: str) -> None:
+    """Write a new table from which rows of a few keys can be read without the rest.
+
+    Files cover separate ranges of ``key`` and carry Bloom filters of it, so a reader skips
+    those without the keys it asks for.
+    """
+    (rows.repartitionByRange(key).sortWithinPartitions(key).write.mode("errorifexists")
+     .option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(path))
+
+
+def look_up(spark: SparkSession, path: str, schema: T.StructType, key: str, values: list) -> DataFrame:
+    """The rows of the given keys in a table of ``write_for_lookup``; meant for up to some hundred keys."""
+    return spark.read.schema(schema).parquet(path).where(F.col(key).isin(values))
+
+
 def read_recorded_readings(spark: SparkSession, path: str) -> DataFrame:
     """Field-recorded readings with the raw record's 15 typed fields."""
     return spark.read.schema(schemas.RAW_RECORD).parquet(path)
