@@ -65,13 +65,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_
 
     ``queries`` has the columns of ``vectors``; a query never finds its own id.  All
     vectors are searched, in blocks of about ``block_rows``; blocks of queries meet blocks
-    of vectors, so no task holds more than one of each.  Vectors that are not ``usable``
-    take no part.  Ties go to the smaller id; an empty table gives no rows.
+    of vectors, so no task holds more than one of each.  Vectors that are not ``usable``,
+    or of another length than most, take no part.  Ties go to the smaller id; an empty table gives no rows.
     """
     pick = lambda df: df.select(F.col(vec_id).cast("long").alias("id"),
                                 F.col(vector).cast("array<double>").alias("v")).where(usable(F.col("v")))
     vectors, queries = pick(vectors), pick(queries)
-    blocks = max(1, -(-vectors.count() // block_rows))
+    size = F.size("v")
+    usual = vectors.groupBy(size.alias("size")).count().orderBy(F.desc("count"), "size").first()
+    length, rows = usual or (0, 0)
+    vectors, queries = vectors.where(size == length), queries.where(size == length)
+    blocks = max(1, -(-rows // block_rows))
     groups = max(1, -(-queries.count() // block_rows))
     own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -264,3 +264,11 @@ def test_long_broken_pages_are_read_in_linear_time(part):
     start = time.process_time()
     main_text("<section><p>One, two.</p>" + part * (1_000_000 // len(part)))
     assert time.process_time() - start < 20
+
+
+def test_vectors_of_another_length_take_no_part_in_the_search(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 6)] + [(6, [1.0]), (7, [1.0, 2.0, 3.0]), (8, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in nearest_neighbours(vectors, vectors, k=2).collect()}
+    assert found == {(1, 1): (2, 1.0), (1, 2): (3, 2.0), (2, 1): (1, 1.0), (2, 2): (3, 1.0), (3, 1): (2, 1.0),
+                     (3, 2): (4, 1.0), (4, 1): (3, 1.0), (4, 2): (5, 1.0), (5, 1): (4, 1.0), (5, 2): (3, 2.0)}
