@@ -12,8 +12,8 @@ already joins groups of near copies; the second compares all entries that share
 a list and are not yet in one component.  So a large group of near copies never
 turns into all of its pairs, and no link between components is lost.
 
-Links are counted afterwards: all sets of a component are compared with each other,
-in blocks that return one sum per set.
+Long lists are cut into a grid of blocks that many tasks compare, so no task holds a
+whole list.
 """
 
 from __future__ import annotations
@@ -219,35 +219,37 @@ def _judge(percent: int):
 
 
 def _across(percent: int):
-    """All pairs of one bucket's lists that can be similar and lie in different components."""
+    """All pairs of one grid cell's lists that can be similar and lie in different components."""
     def run(table: pa.Table) -> pa.Table:
-        col = lambda name: table.column(name).to_numpy()
-        key, entry, size, early, part = (col(c) for c in ("key", "entry", "size", "early", "component"))
+        table = table.sort_by([("key", "ascending"), ("entry", "ascending")])
+        key, entry, size, early, part, row, column = (
+            table.column(c).to_numpy() for c in ("key", "entry", "size", "early", "component", "row", "column"))
+        size = size.astype(np.int64)
         outline = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64)
-        order = np.lexsort((entry, key))
-        outline = outline.reshape(-1, _SKETCH_BITS // 64)[order]
-        key, entry, size, early, part = (x[order] for x in (key, entry, size.astype(np.int64), early, part))
+        outline = outline.reshape(-1, _SKETCH_BITS // 64)
         found: list[np.ndarray] = [np.empty((0, 2), dtype=np.int64)]
         waiting = 0
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(key)) + 1, [len(key)]))
         for first, last in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            p = part[first:last]
+            p, r, c = part[first:last], row[first:last], column[first:last]
             if last - first < 2 or (p == p[0]).all():
                 continue
-            e, n, soon, shape = (x[first:last] for x in (entry, size, early, outline))
-            names, counts = np.unique(p, return_counts=True)
-            rest = np.flatnonzero(p != names[counts.argmax()])    # the largest component needs no rows
-            rows = max(1, 1_000_000 // len(p))
-            for at in range(0, len(rest), rows):
-                i = rest[at:at + rows][:, None]
-                smaller = (n[i] < n) | ((n[i] == n) & (e[i] < e))
-                ok = (p[i] != p) & (100 * np.minimum(n[i], n) >= percent * np.maximum(n[i], n))
-                ok &= np.where(smaller, soon[i], soon)
+            if r.all() and c.all():                   # a whole list: its largest component needs no rows
+                names, counts = np.unique(p, return_counts=True)
+                r = p != names[counts.argmax()]
+            left, right = np.flatnonzero(r) + first, np.flatnonzero(c) + first
+            rows = max(1, 1_000_000 // max(1, len(right)))
+            n, e, soon, p = size[right], entry[right], early[right], part[right]
+            for at in range(0, len(left), rows):
+                i = left[at:at + rows][:, None]
+                smaller = (size[i] < n) | ((size[i] == n) & (entry[i] < e))
+                ok = (part[i] != p) & (100 * np.minimum(size[i], n) >= percent * np.maximum(size[i], n))
+                ok &= np.where(smaller, early[i], soon)
                 x, y = np.nonzero(ok)
-                x = i[x, 0]
-                apart = np.bitwise_count(shape[x] ^ shape[y]).sum(axis=1, dtype=np.int64)
-                fits = _may_link(percent, apart, n[x] + n[y])
-                a, b = e[x[fits]], e[y[fits]]
+                x, y = i[x, 0], right[y]
+                apart = np.bitwise_count(outline[x] ^ outline[y]).sum(axis=1, dtype=np.int64)
+                fits = _may_link(percent, apart, size[x] + size[y])
+                a, b = entry[x[fits]], entry[y[fits]]
                 found.append(np.stack((np.minimum(a, b), np.maximum(a, b)), axis=1))
                 waiting += len(a)
                 if waiting > 2_000_000:
@@ -257,6 +259,32 @@ def _across(percent: int):
     return run
 
 
+def _grid(postings: DataFrame, list_rows: int) -> DataFrame:
+    """Deal the postings to cells: a list of up to ``list_rows`` is one, a longer one a grid.
+
+    In a grid every posting is a column of some cells; those outside the list's largest
+    component are rows of others too, so each pair of different components meets.
+    """
+    counts = postings.groupBy("key", "component").count()
+    long = (counts.groupBy("key").agg(F.sum("count").alias("n"), F.max("count").alias("most"),
+                                      F.max_by("component", "count").alias("main"))
+            .where(F.col("n") > list_rows)
+            .select("key", "main", F.ceil(F.col("n") / list_rows).cast("int").alias("columns"),
+                    F.ceil((F.col("n") - F.col("most")) / list_rows).cast("int").alias("rows")))
+    cell = lambda i, j, row, column: F.struct(
+        i.alias("i"), j.alias("j"), F.lit(row).alias("row"), F.lit(column).alias("column"))
+    own = lambda count: F.pmod(F.xxhash64("entry"), F.col(count)).cast("int")
+    upto = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    as_column = F.transform(upto("rows"), lambda i: cell(i, own("columns"), False, True))
+    as_row = F.transform(upto("columns"), lambda j: cell(own("rows"), j, True, False))
+    cells = (F.when(F.col("main").isNull(), F.array(cell(F.lit(0), F.lit(0), True, True)))
+             .when(F.col("component") == F.col("main"), as_column).otherwise(F.concat(as_column, as_row)))
+    return (postings.join(long, "key", "left").withColumn("cell", F.explode(cells))
+            .withColumn("bin", F.when(F.col("main").isNull(), F.col("bucket")).otherwise(F.col("key")))
+            .withColumn("long", F.col("main").isNotNull())
+            .select("bin", "long", "key", "entry", "size", "early", "component", "sketch", "cell.*"))
+
+
 def _probe(width: int, percent: int):
     """Keep the pairs whose sets reach the required overlap, probing one set in the other."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,55 +303,38 @@ def _probe(width: int, percent: int):
     return run
 
 
-def _count_links(width: int, percent: int):
-    """Per set the documents that it links to, among one pair of blocks or many small components."""
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("block", "ascending")])
-        part, block, copies = (table.column(c).to_numpy() for c in ("component", "block", "copies"))
-        sets = list(shingle_sets(as_bytes(table.column("text")), width))
-        sizes = np.array([len(s) for s in sets], dtype=np.int64)
-        starts = np.concatenate(([0], np.cumsum(sizes)))
-        names, ids = np.unique(np.concatenate(sets), return_inverse=True)
-        has = np.zeros(len(names), dtype=np.int32)
-        links = np.zeros(len(sets), dtype=np.int64)
-        crossed = table.column("low")[0].as_py() != table.column("high")[0].as_py()
-        cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [len(part)])).tolist()
-        for first, last in zip(cuts[:-1], cuts[1:]):
-            # Two blocks are compared across only; each has a task for its own pairs.
-            second = first + int(np.searchsorted(block[first:last], block[first], "right")) if crossed else first
-            for x in range(first, second if crossed else last - 1):
-                at = max(x + 1, second)
-                if at == last:
-                    break
-                own = ids[starts[x]:starts[x + 1]]
-                has[own] = 1
-                both = np.add.reduceat(has[ids[starts[at]:starts[last]]], starts[at:last] - starts[at])
-                has[own] = 0
-                linked = (100 * both >= percent * (sizes[x] + sizes[at:last] - both)) & (both > 0)
-                links[x] += copies[at:last][linked].sum()
-                links[at:last] += linked * copies[x]
-        return pa.table({"entry": table.column("entry"), "links": pa.array(links)})
-    return run
+def _look_up(rows: DataFrame, names: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` left-joined with ``names``, whose column ``n`` tells how many rows each key has.
+
+    Keys of more than a thousandth of all ``total`` rows, so a thousand at most, are sent to
+    the rows; the rest is shuffled, and rows without a key stay where they are.
+    """
+    often = F.col("n") * 1000 > total
+    hot, cold = F.broadcast(names.where(often).drop("n")), names.where(~often).drop("n")
+    others = rows.where(F.col(key).isNotNull()).join(hot, key, "left_anti").join(cold, key, "left")
+    return (rows.join(hot, key).unionByName(others)
+            .unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True))
 
 
 def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              width: int = 5, percent: int = 75, count_bits: int = 22,
                              entries_per_bucket: int = 10_000, broadcast_ids: int = 1_000_000,
-                             block_shingles: int = 500_000) -> DataFrame:
+                             list_rows: int = 50_000) -> DataFrame:
     """Per document its shingle count and the smallest document id reachable by links.
 
     ``docs`` needs a unique long id and a text column; others are ignored.  Two
     documents link when the Jaccard similarity of their sets of ``width``-word
     shingles is at least ``percent`` / 100.  Returns ``doc_id, n_shingles,
-    component_id, n_links`` where ``n_links`` counts the other documents that the
-    document links to, equal ones included.  Null, empty and blank texts have no shingles
+    component_id, linked_to``.  ``linked_to`` is one document that this one links to
+    directly, or null if there is none: the links of a group are not listed or counted in
+    full, as they grow with its square.  Null, empty and blank texts have no shingles
     and stand alone; equal texts share a component; an empty table gives no rows.
 
     ``count_bits``: the table that tells common from rare shingles has 2**count_bits
     bytes, however large the corpus; it steers the order of the lists only, never
     what is found.  ``broadcast_ids``: up to so many ids of documents to be read again are
-    sent to the texts; beyond that both are shuffled.  ``block_shingles``: larger
-    components are split into blocks of at most about so many shingles to count their links.
+    sent to the texts; beyond that both are shuffled.  ``list_rows``: longer lists
+    of the index are compared in blocks of about so many entries.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -333,7 +344,7 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
     totals = sets.agg(F.sum("n_shingles"), F.count("entry")).first()
     if not totals[1]:
         return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
-                           F.lit(0).cast("long").alias("n_links"))
+                           F.lit(None).cast("long").alias("linked_to"))
     rarity = spark.sparkContext.broadcast(_rarity(profile, count_bits, totals[0]))
     buckets = max(32, totals[1] // entries_per_bucket)
     shared = keep(docs.mapInArrow(_lists(width, percent, count_bits, buckets, rarity), _LISTS)
@@ -341,8 +352,9 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     # One document stands for each entry; only entries with candidates need their outlines.
     first = keep(profile.where("entry is not null").groupBy("entry")
-                 .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    met = shared.select("entry").distinct().join(first, "entry")
+                 .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")))
+    documents = first.select("entry", "doc_id")
+    met = shared.select("entry").distinct().join(documents, "entry")
     outlines = keep(profile.select("doc_id", "outline", "sketch", F.col("n_shingles").alias("n"))
                     .join(met, "doc_id").select("entry", "outline", "sketch", "n"))
 
@@ -352,7 +364,7 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
                       .join(shapes.toDF("b", "outline_b", "n_b"), "b")
                       .mapInArrow(_judge(percent), "a long, b long, sure boolean"))
         unsure = judged.where("not sure").select("a", "b")
-        wanted = keep(unsure.select(F.explode(F.array("a", "b")).alias("entry")).distinct().join(first, "entry"))
+        wanted = keep(unsure.select(F.explode(F.array("a", "b")).alias("entry")).distinct().join(documents, "entry"))
         few = wanted.count() <= broadcast_ids
         texts = keep(docs.join(wanted.hint("broadcast" if few else "shuffle_hash"), "doc_id").select("entry", "text"))
         probed = (unsure.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -372,43 +384,27 @@ def ngram_jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
         members.alias("members")).where("n > 2 and low < high")
     same = open_lists.groupBy("n", "members").agg(F.min("key").alias("list"), F.collect_list("key").alias("keys"))
-    postings = (labelled.join(same.select("list", F.explode("keys").alias("key")), "key")
-                .groupBy("list", "entry", "size", "component").agg(F.max("early").alias("early"))
-                .withColumnRenamed("list", "key").withColumn("bucket", F.shiftright("key", 32)))
-    rest = links(postings.join(outlines.select("entry", "sketch"), "entry")
-                 .groupBy("bucket").applyInArrow(_across(percent), "a long, b long").distinct())
+    postings = keep(labelled.join(same.select("list", F.explode("keys").alias("key")), "key")
+                    .groupBy("list", "entry", "size", "component").agg(F.max("early").alias("early"))
+                    .withColumnRenamed("list", "key").withColumn("bucket", F.shiftright("key", 32))
+                    .join(outlines.select("entry", "sketch"), "entry"))
+    rest = links(_grid(postings, list_rows).groupBy("bin", "long", "i", "j")
+                 .applyInArrow(_across(percent), "a long, b long").distinct())
     found = near.union(rest)
     groups = connected_components(found)
 
-    members = keep(groups.withColumnRenamed("node", "entry").join(first, "entry")
-                   .join(outlines.select("entry", "n"), "entry"))
-    size = members.agg(F.sum("n"), F.count("*")).first()
-    # No component is more than a small share of one task's work, in small tables either.
-    share = max(1, min(block_shingles, (size[0] or 0) // 16))
-    large = members.groupBy("component").agg(
-        F.ceil(F.sum("n") / share).cast("int").alias("blocks")).where("blocks > 1")
-    bins = max(32, (size[0] or 0) // block_shingles)
-    # A block meets every block of its component once; small components share tasks.
-    blocks, block = F.coalesce("blocks", F.lit(1)), F.col("block")
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
-        F.least(block, other).alias("low"), F.greatest(block, other).alias("high")))
-    tasks = (members.join(F.broadcast(large), "component", "left")
-             .withColumn("block", F.pmod(F.xxhash64("entry"), blocks).cast("int"))
-             .withColumn("bin", F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("component"), F.lit(bins)))
-                         .otherwise(F.col("component")))
-             .withColumn("alone", F.col("blocks").isNotNull()).withColumn("pairs", pairs)
-             .select("doc_id", "entry", "component", "copies", "block", "bin", "alone", "pairs"))
-    counted = (docs.join(tasks.hint("broadcast" if size[1] <= broadcast_ids else "shuffle_hash"), "doc_id")
-               .select("entry", "component", "copies", "block", "bin", "alone", "text", F.explode("pairs").alias("pair"))
-               .select("entry", "component", "copies", "block", "bin", "alone", "text", "pair.*")
-               .groupBy("bin", "alone", "low", "high").applyInArrow(_count_links(width, percent), "entry long, links long")
-               .groupBy("entry").agg(F.sum("links").alias("links")))
-
-    named = first.join(groups.withColumnRenamed("node", "entry"), "entry", "left").select(
-        "entry", "doc_id", "copies", F.coalesce("component", "entry").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = named.join(smallest, "component").join(counted, "entry", "left").select(
-        "entry", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sets.join(names, "entry", "left").select(
+    partner = found.union(found.select("b", "a")).toDF("entry", "other").groupBy("entry").agg(F.min("other").alias("other"))
+    partner = partner.join(documents.toDF("other", "partner"), "other").select("entry", "partner")
+    linked = keep(groups.withColumnRenamed("node", "entry").join(first, "entry").join(partner, "entry"))
+    smallest = keep(linked.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")))
+    linked = _look_up(linked, smallest, "component", linked.count()).select("entry", "component_id", "partner")
+    names = keep(first.join(linked, "entry", "left").select(
+        "entry", "n", "last", F.col("doc_id").alias("first"), "partner",
+        F.coalesce("component_id", "doc_id").alias("component_id")))
+    # Of equal sets, the first document has a partner of its own; the others link to the first.
+    doc, other = F.col("doc_id"), F.col("last") != F.col("first")
+    linked_to = F.when(doc != F.col("first"), F.col("first")).otherwise(
+        F.coalesce("partner", F.when(other, F.col("last"))))
+    return _look_up(sets, names, "entry", totals[1]).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        linked_to.alias("linked_to"))

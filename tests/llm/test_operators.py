@@ -42,30 +42,40 @@ def made_up_texts():
     return texts
 
 
-def test_similarity_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("list_rows", [50_000, 3])         # the second cuts nearly every list
+def test_similarity_groups_equal_brute_force(spark, list_rows):
     texts = made_up_texts()
     sets = []
     for text in texts:
         words = (text or "").lower().split()
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
-    group, links = list(range(len(texts))), [0] * len(texts)
+    group, links = list(range(len(texts))), [set() for _ in texts]
     for a in range(len(texts)):
         for b in range(a):
             both = len(sets[a] & sets[b])
             if both and 100 * both >= 75 * len(sets[a] | sets[b]):
-                links[a] += 1
-                links[b] += 1
+                links[a].add(b)
+                links[b].add(a)
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
-    found = {r.doc_id: r for r in ngram_jaccard_components(docs(spark, texts)).collect()}
+    found = {r.doc_id: r for r in ngram_jaccard_components(docs(spark, texts), list_rows=list_rows).collect()}
+    assert len(found) == len(texts)
     assert [found[i].component_id for i in range(len(texts))] == group
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
-    assert [found[i].n_links for i in range(len(texts))] == links and max(links) > 2
-    blocks = ngram_jaccard_components(docs(spark, texts), block_shingles=60).collect()
-    assert {r.doc_id: r for r in blocks} == found
+    for i, known in enumerate(links):
+        assert found[i].linked_to in known if known else found[i].linked_to is None
     assert ngram_jaccard_components(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_documents_of_one_template_are_told_apart_in_blocks(spark):
+    rng = random.Random(8)
+    template = " ".join(f"t{i}" for i in range(60))
+    texts = [template + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(40)]
+    texts += [texts[0] + " end", texts[7] + " end"]
+    found = {r.doc_id: r.component_id for r in ngram_jaccard_components(docs(spark, texts), list_rows=8).collect()}
+    assert found == {i: i for i in range(40)} | {40: 0, 41: 7}
+
+
 def test_outlines_never_pass_sets_that_differ_too_much():
     rng = np.random.default_rng(4)
     sure = 0
