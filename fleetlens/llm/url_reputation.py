@@ -21,6 +21,14 @@ from fleetlens.operators.ordered import materialize
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
+# Common suffixes of several labels under which anyone can register a name.
+SUFFIXES = (
+    "ac.jp", "ac.nz", "ac.uk", "ac.za", "co.id", "co.il", "co.in", "co.jp", "co.ke", "co.kr", "co.nz", "co.th",
+    "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.pl",
+    "com.sg", "com.tr", "com.tw", "com.ua", "edu.au", "edu.cn", "gov.au", "gov.br", "gov.cn", "gov.in", "gov.uk",
+    "ne.jp", "net.au", "net.br", "net.cn", "nhs.uk", "or.jp", "or.kr", "org.au", "org.br", "org.cn", "org.nz",
+    "org.uk", "org.za", "sch.uk")
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
@@ -42,12 +50,20 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _domain(host: Column) -> Column:
-    return F.substring_index(host, ".", -2)
+def _tail(host: Column, suffixes: Sequence[str], more: int) -> Column:
+    """The host's suffix, with up to ``more`` labels before it."""
+    last = lambda labels: F.substring_index(host, ".", -labels)
+    found = last(1 + more)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        listed = [s for s in suffixes if s.count(".") + 1 == labels]
+        found = F.when(last(labels).isin(listed), last(labels + more)).otherwise(found)
+    return found
 
 
-def _suffix(host: Column) -> Column:
-    return F.substring_index(host, ".", -1)
+def _with_site(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    """Adds each host's registered ``domain`` and its ``suffix``."""
+    host = F.col("host")
+    return hosts.withColumn("domain", _tail(host, suffixes, 1)).withColumn("suffix", _tail(host, suffixes, 0))
 
 
 def _shrunk(groups: DataFrame, prior: Column) -> tuple[DataFrame, float]:
@@ -79,7 +95,7 @@ def _unlabelled(groups: DataFrame, *strengths: float) -> DataFrame:
     return groups
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Posterior of hosts' bad share from labelled pages (columns host, bad: boolean).
 
     Returns ``level, name, n, bad, rate, deviation``: a row per labelled ``host``, per
@@ -87,11 +103,13 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     are the posterior mean and standard deviation of the named host's share; at the
     other levels, of any host there that has no labelled pages, so the deviation is
     large where hosts differ much.  Null hosts or outcomes are left out.
+
+    A registered domain is one label and its suffix: one of ``suffixes`` (the longest that
+    fits), else the host's last label.
     """
-    hosts = materialize(
+    hosts = materialize(_with_site(
         outcomes.where("host is not null and bad is not null").groupBy("host")
-        .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-        .withColumn("domain", _domain(F.col("host"))).withColumn("suffix", _suffix(F.col("host"))))
+        .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad")), suffixes))
     add = (F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     rate = (F.col("bad") + 1) / (F.col("n") + 2)
     total = hosts.agg(*add).withColumn("rate", rate).withColumn("variance", rate * (1 - rate) / (F.col("n") + 3))
@@ -110,7 +128,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 def url_verdicts(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[str, str]] = (),
                  page_id: str = "page_id", url: str = "url", limit: float = 0.35,
-                 certainty: float = 1.0) -> DataFrame:
+                 certainty: float = 1.0, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Per page ``page_id, host, path, rule, verdict, bad_rate``.
 
     ``rules`` are (rule, verdict) pairs; a rule like ``example.com/de/`` fits its host
@@ -118,7 +136,7 @@ def url_verdicts(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[
     Other pages are blocked when the host's bad share exceeds ``limit`` even at the
     lower posterior bound, ``certainty`` standard deviations below the mean.  Hosts
     without labelled pages have the ``bad_rate`` and bound of their domain, else of
-    their suffix, else of all.  Null and malformed addresses (empty host and path)
+    their suffix, else of all; ``suffixes`` must be those of ``reputation``.  Null and malformed addresses (empty host and path)
     are allowed.
     """
     judged = pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"),
@@ -128,9 +146,7 @@ def url_verdicts(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[
         F.col("rate").alias("bad_rate"), (F.col("rate") - certainty * F.col("deviation")).alias("bound")).alias("found"))
     at = lambda level: known.where(F.col("level") == level).select(F.col("name").alias(level), F.col("found").alias(f"by_{level}"))
     # Looked up once per host, however many pages it has.
-    host = F.col("host")
-    hosts = (judged.where("host <> ''").select("host").distinct()
-             .withColumn("domain", _domain(host)).withColumn("suffix", _suffix(host))
+    hosts = (_with_site(judged.where("host <> ''").select("host").distinct(), suffixes)
              .join(at("host"), "host", "left").join(at("domain"), "domain", "left").join(at("suffix"), "suffix", "left")
              .join(F.broadcast(at("all")), F.lit(True), "left")
              .select("host", F.coalesce("by_host", "by_domain", "by_suffix", "by_all").alias("found"))

@@ -196,6 +196,21 @@ def test_url_rules_and_reputation(spark):
     assert [rows[i].rule for i in (3, 4, 5, 6)] == [None, "example.net/en/", "net/", None]
 
 
+def test_sites_under_a_suffix_of_two_labels_are_judged_apart(spark):
+    # Made-up hosts of two sites that share the suffix co.uk.
+    outcomes = spark.createDataFrame([(f"{c}.{site}.co.uk", site == "spam") for c in "abcdefgh" for site in ("spam", "fine")
+                                      for _ in range(20)], "host string, bad boolean")
+    pages = spark.createDataFrame([(1, "http://new.spam.co.uk/"), (2, "http://new.fine.co.uk/"), (3, "http://spam.co.uk"),
+                                   (4, "http://co.uk/"), (5, "http://uk/")], "page_id long, url string")
+    reputation = host_reputation(outcomes)
+    assert {r.name for r in reputation.where("level = 'domain'").collect()} == {"spam.co.uk", "fine.co.uk"}
+    assert {r.name for r in reputation.where("level = 'suffix'").collect()} == {"co.uk"}
+    found = {r.page_id: r.verdict for r in url_verdicts(pages, reputation).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "allow"}
+    one = host_reputation(outcomes, suffixes=()).where("level = 'domain'").collect()
+    assert [r.name for r in one] == ["co.uk"]
+
+
 def test_hosts_without_labels_count_as_their_domain_or_suffix(spark):
     # Made-up hosts: all of spam.com and of .bad are bad, those of mixed.com half, all others good.
     hosts = {f"{c}.spam.com": (20, 20) for c in "abc"} | {f"{c}.fine.org": (20, 0) for c in "abcdefghi"}
