@@ -16,7 +16,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     labels = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     some = [labels.where(F.col("label") == kind).orderBy(*order).limit(rows // 2) for kind in (0, 1)]
-    return docs.join(F.broadcast(some[0].union(some[1])), "doc_id").select("doc_id", "text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(some[0].union(some[1])), "doc_id")
 
 
 def in_fold(doc_id: str, parts: int, fold: int):
