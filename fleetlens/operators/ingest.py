@@ -50,8 +50,8 @@ def decode_envelope(envelopes: DataFrame) -> DataFrame:
         F.col("timestamp").alias("kafkaTimestamp"), F.col("value").cast("string").alias("json"))
 
 
-def parse_telemetry(decoded: DataFrame, into: str = "payload") -> DataFrame:
-    """Parse ``json`` permissively into the 13-field raw struct ``into``.
+def parse_telemetry(decoded: DataFrame, into: str = "payload", fields=schemas.RAW_PARSE) -> DataFrame:
+    """Parse ``json`` permissively into the struct ``into`` (the 13 raw fields unless told otherwise).
 
     A missing, null or mistyped field becomes null while the others stand; text
     after a complete JSON object is ignored; any other value gives a struct of nulls or a null
@@ -59,7 +59,7 @@ def parse_telemetry(decoded: DataFrame, into: str = "payload") -> DataFrame:
     """
     text = F.col("json")
     begins = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
-    return parse_once(decoded, F.when(begins, F.from_json(text, schemas.RAW_PARSE, STRICT_JSON)), into)
+    return parse_once(decoded, F.when(begins, F.from_json(text, fields, STRICT_JSON)), into)
 
 
 def _identified(into: str = "payload") -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens import config as C
 from fleetlens.functions import instant
 from fleetlens.operators import alerts as A
+from fleetlens.operators import anomalies, plumes
 from fleetlens.operators import decode as D
 from fleetlens.operators import gaps as G
 from fleetlens.operators import history as H
@@ -366,3 +367,13 @@ def sensor_bias_per_rover(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lasting conditions: runs of alerts of one rover and type."""
     return A.alert_incidents(alerts_by_id(spark, tables_dir))
+
+
+def pollution_plumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas of polluted air in the archive, followed from hour to hour."""
+    return plumes.pollution_plumes(t.lake(spark, tables_dir))
+
+
+def telemetry_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived readings that fit neither their rover's normal behaviour nor the fleet's."""
+    return anomalies.telemetry_anomalies(t.lake(spark, tables_dir))

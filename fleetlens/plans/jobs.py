@@ -15,6 +15,9 @@ from fleetlens.functions import instant
 from fleetlens.operators import alerts as A
 from fleetlens.operators import ingest as I
 from fleetlens.operators import state as ST
+from fleetlens.operators.air_model import air_model, corner_sums, estimate_air, usable_readings
+from fleetlens.operators.ordered import materialize
+from fleetlens.operators.reprocess import REPROCESSED, reprocess_archive
 from fleetlens.plans import tables as t
 from fleetlens.plans.tables import CAPTURE_CLOSE
 from fleetlens.session import fresh_location
@@ -47,6 +50,27 @@ def lake_compaction_job(spark: SparkSession, tables_dir: str, root: str | None =
     return read_lake(spark, target)
 
 
+def lake_reprocess_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the archive at a new location from the messages it keeps; return it with what was recovered."""
+    target = posixpath.join(root or fresh_location(spark, "lake-reprocess"), "lake")
+    write_lake(reprocess_archive(t.lake(spark, tables_dir)), target, "errorifexists", REPROCESSED.names)
+    return spark.read.schema(REPROCESSED).parquet(target).select(*REPROCESSED.names)
+
+
+def air_quality_model(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Learn air quality by place and time from the archive and store the model under ``root``.
+
+    Returns every usable reading beside the estimate of the model without the readings of its rover.
+    """
+    root = root or fresh_location(spark, "air-model")
+    readings = materialize(usable_readings(t.lake(spark, tables_dir)))
+    by_rover, model = posixpath.join(root, "by_rover"), posixpath.join(root, "model")
+    corner_sums(readings).write.parquet(by_rover)
+    sums = spark.read.parquet(by_rover)
+    air_model(sums).write.parquet(model)
+    return estimate_air(readings, spark.read.parquet(model), without=sums).select("eventId", "airQualityRaw", "estimate")
+
+
 def curated_telemetry_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Curate the captured raw topic; return its trusted readings, once each."""
     root = root or fresh_location(spark, "curated-telemetry")

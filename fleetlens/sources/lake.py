@@ -35,14 +35,14 @@ def _date_range(df: DataFrame, start, end) -> DataFrame:
     return df
 
 
-def write_lake(rows: DataFrame, path: str, mode: str = "append") -> None:
-    """Write lake rows (the 17 lake columns) partitioned by eventDate.
+def write_lake(rows: DataFrame, path: str, mode: str = "append", columns: list[str] = schemas.LAKE.names) -> None:
+    """Write lake rows (the 17 lake columns unless told otherwise) partitioned by eventDate.
 
     Refuses a folder that a stream writes to: readers wouldn't see the rows.
     """
     if path_exists(rows.sparkSession, f"{path.rstrip('/')}/_spark_metadata"):
         raise ValueError(f"{path} is written by a stream; write to another folder and read both")
-    rows.select(*schemas.LAKE.names).write.mode(mode).partitionBy("eventDate").parquet(path)
+    rows.select(*columns).write.mode(mode).partitionBy("eventDate").parquet(path)
 
 
 def compact_lake(rows: DataFrame, path: str, file_bytes: int = 256 << 20) -> None:
