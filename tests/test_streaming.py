@@ -190,6 +190,26 @@ def test_refresh_ticks_equal_batch_views(spark, data_root, scratch):
         assert (r.total, r.healthy, r.warning, r.stale, r.dead) == tuple(want)
 
 
+def test_a_refresh_reads_only_versions_since_the_last_kept_states(spark, scratch):
+    from fleetlens.sources.stores import read_state_versions, write_version
+    from fleetlens.streaming.refresh import recent_state_versions
+    from tests.builders import stored
+
+    states, root = f"{scratch}/states", f"{scratch}/refresh"
+    current = lambda versions: {r.roverId: (r.batch_id, r.lastEventId) for r in state.current_stored_states(versions).collect()}
+    for tick in range(8):
+        rows = [{"batch_id": tick, "roverId": f"rover-{r}", "lastEventId": f"{tick}-{r}"} for r in (tick % 3, 9)]
+        write_version(stored(spark, rows), states, tick)
+        found = current(recent_state_versions(spark, states, root, tick, keep_every=3))
+        assert found == current(read_state_versions(spark, states)), tick
+    # A rover slipped into an old version stays unseen: refresh 8 starts from the states kept by refresh 6.
+    stored(spark, [{"batch_id": 1, "roverId": "late"}]).drop("batch_id").write.mode("append").parquet(f"{states}/batch_id=1")
+    assert "late" in current(read_state_versions(spark, states))
+    assert current(recent_state_versions(spark, states, root, 8, keep_every=3)) == found
+    # Without kept states, as after moving to a new root, everything is read.
+    assert "late" in current(recent_state_versions(spark, states, f"{scratch}/other", 8, keep_every=3))
+
+
 def test_fleet_view_from_clean_topic_composes_the_service(spark, data_root, scratch):
     from fleetlens.plans import jobs
 
