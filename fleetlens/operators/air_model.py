@@ -114,7 +114,10 @@ def estimate_air(points: DataFrame, model: DataFrame, without: DataFrame | None
     keys = ["_cell"] + (["roverId"] if without is not None else [])
     placed = points.withColumn("_cell", _cell())
     wanted = placed.select(*keys).distinct().select(*keys, F.posexplode(F.array(*_nodes(F.col("_cell")))).alias("i", "node"))
-    found = wanted.join(model, "node", "left")
+    # Every cell asks for the corner of the whole, which is one row; the others are spread over tasks.
+    whole, local = F.col("node.grid") == 0, F.col("node.grid") > 0
+    found = (wanted.where(whole).join(F.broadcast(model.where(whole)), "node", "left")
+             .unionByName(wanted.where(local).join(model.where(local), "node", "left")))
     weight, total = F.coalesce("weight", F.lit(0)), F.coalesce("total", F.lit(0))
     if without is not None:
         own = without.select("node", "roverId", F.col("weight").alias("own"), F.col("total").alias("ownTotal"))
