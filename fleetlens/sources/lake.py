@@ -11,7 +11,9 @@ own, and ``read_lake`` reads several folders as one lake.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,23 +47,28 @@ def write_lake(rows: DataFrame, path: str, mode: str = "append", columns: list[s
     rows.select(*columns).write.mode(mode).partitionBy("eventDate").parquet(path)
 
 
-def compact_lake(rows: DataFrame, path: str, file_bytes: int = 256 << 20) -> None:
+def compact_lake(rows: DataFrame, path: str, file_bytes: int = 256 << 20, part_bytes: int = 32 << 20) -> None:
     """Write lake rows to a new folder in few files per date, each message once.
 
     Rows that differ in kafkaTimestamp only are copies that redelivery archived again; the
-    earliest stays.  Each date gets one file per ``file_bytes`` of its text.  Copies agree on
-    their date and file, so the shuffle that deals rows to files also brings copies together.
+    earliest stays.  Copies are compared in parts of about ``part_bytes`` of text, so a task needs
+    little memory however large the archive is.  What remains gets one file per ``file_bytes`` of each
+    date's text, each file from a task of its own.
     """
     message = [c for c in schemas.LAKE.names if c != "kafkaTimestamp"]
     text = F.coalesce(F.octet_length("json"), F.lit(0)) + 100          # the other columns are short
-    plan = rows.groupBy("eventDate").agg(F.ceil(F.sum(text) / file_bytes).alias("files"))
-    files = plan.agg(F.sum("files")).first()[0] or 1
-    plan = plan.withColumnRenamed("eventDate", "planned")
-    dealt = (rows.join(plan, F.col("eventDate").eqNullSafe(F.col("planned"))).drop("planned")
-             .withColumn("file", F.pmod(F.xxhash64(*message), F.col("files")))
-             .repartition(int(files), "eventDate", "file"))
-    once = dealt.groupBy("file", *message).agg(F.min("kafkaTimestamp").alias("kafkaTimestamp"))
-    write_lake(once, path, mode="errorifexists")
+    day = F.unix_date("eventDate")
+    dates = rows.groupBy(day.alias("day")).agg(F.sum(text).alias("bytes")).collect()
+    counts = [math.ceil(d.bytes / file_bytes) for d in dates]
+    starts = [0, *accumulate(counts)]
+    plan = rows.sparkSession.createDataFrame(
+        [(d.day, n, start) for d, n, start in zip(dates, counts, starts)], "day int, files int, start int")
+    parts = math.ceil(sum(d.bytes for d in dates) / part_bytes)
+    once = (rows.withColumn("hash", F.xxhash64(*message)).repartition(max(parts, 1), "hash")
+            .groupBy("hash", *message).agg(F.min("kafkaTimestamp").alias("kafkaTimestamp")))
+    dealt = once.join(F.broadcast(plan), day.eqNullSafe(plan["day"])).repartitionById(
+        max(starts[-1], 1), (F.col("start") + F.pmod("hash", "files")).cast("int"))
+    write_lake(dealt, path, mode="errorifexists")
 
 
 def lake_sink(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

@@ -105,3 +105,10 @@ def test_many_small_files_become_few_and_stay_so(spark, data_root, scratch):
     assert old.count() == source.count() > new.count()
     rest = [c for c in schemas.LAKE.names if c != "kafkaTimestamp"]
     assert new.count() == source.select(*rest).distinct().count()
+
+
+def test_each_file_of_the_new_archive_has_a_task_of_its_own(spark, data_root, scratch):
+    source = spark.read.parquet(f"{data_root}/sf0.001/lake_history.parquet")
+    compact_lake(source, f"{scratch}/new", file_bytes=5_000, part_bytes=20_000)
+    tasks = [name.split("-")[1] for files in data_files(f"{scratch}/new").values() for name in files]
+    assert len(tasks) == len(set(tasks)) > 10
