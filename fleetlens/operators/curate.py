@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens import schemas
 from fleetlens.operators.ingest import decode_envelope, normalize_telemetry, parse_telemetry
 
 QUARANTINE_COLUMNS = ["partition", "offset", "kafkaTimestamp", "kafkaKey", "json", "reason"]
-_POSITION = ["partition", "offset"]
+POSITION = ["partition", "offset"]
 
 
 def _has_text(c: Column) -> Column:
@@ -38,15 +37,20 @@ def judge_messages(envelopes: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", unusable_reason())
 
 
-def first_arrivals(judged: DataFrame) -> DataFrame:
-    """The usable message of each eventId that arrived first, as a reading.
+def later_copies(usable: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Usable messages whose eventId arrived before, in ``usable`` itself or among the ids of ``earlier``.
 
-    Only positions are compared; the messages themselves, with their long texts, are not aggregated.
+    Needs only the eventId, broker time and position of the messages, so their long texts stay where they are.
     """
-    usable = judged.where(F.col("reason").isNull())
-    first = usable.groupBy("eventId").agg(F.min(F.struct("kafkaTimestamp", *_POSITION)).alias("first"))
-    return usable.join(first.select("first.partition", "first.offset"), _POSITION).select(
-        *_POSITION, *schemas.PARSED_COLUMNS)
+    first = usable.groupBy("eventId").agg(F.min(F.struct("kafkaTimestamp", *POSITION)).alias("first"))
+    new = first.join(earlier, "eventId", "left_anti").select("first.partition", "first.offset")
+    return usable.join(new, POSITION, "left_anti")
+
+
+def without(messages: DataFrame, positions: DataFrame, few: int = 1_000_000) -> DataFrame:
+    """The messages at other positions; up to ``few`` positions are sent to the messages, more are joined by a shuffle."""
+    how = "broadcast" if positions.count() <= few else "shuffle_hash"
+    return messages.join(positions.hint(how), POSITION, "left_anti")
 
 
 def quarantined(judged: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
-from fleetlens.operators.curate import first_arrivals, judge_messages, quarantined
-from fleetlens.sources.stores import read_versions, write_version
+from fleetlens.operators.curate import POSITION, judge_messages, later_copies, quarantined, without
+from fleetlens.sources.stores import read_version, read_versions, write_version
 from fleetlens.streaming.runner import checkpoint, start
 
 _TYPES = {f.name: f for f in schemas.PARSED_ENVELOPE.fields}
@@ -46,22 +46,22 @@ class CuratedTelemetry:
         """Sort one micro-batch into the tables.
 
         A retried batch is judged against earlier batches only, so each table it had already
-        written stays right.
+        written stays right.  Messages are parsed again for each table: their texts would fill memory and
+        disk if they were kept, and only the positions of copies decide which messages are readings.
         """
         spark = envelopes.sparkSession
-        judged = judge_messages(envelopes).persist()
+        judged = judge_messages(envelopes)
+        usable = judged.where(F.col("reason").isNull())
+        places = usable.select("kafkaTimestamp", *_COPIES.names).persist()
         try:
             earlier = read_versions(spark, self._path("readings"), schemas.PARSED_ENVELOPE).where(
                 F.col("batch_id") < batch_id).select("eventId")
-            write_version(first_arrivals(judged).join(earlier, "eventId", "left_anti"), self._path("readings"), batch_id)
-            stored = read_versions(spark, self._path("readings"), schemas.PARSED_ENVELOPE).where(
-                F.col("batch_id") == batch_id).select("partition", "offset")
-            again = judged.where(F.col("reason").isNull()).select(*_COPIES.names).join(
-                stored, ["partition", "offset"], "left_anti")
-            write_version(again, self._path("copies"), batch_id)
-            write_version(quarantined(judged), self._path("quarantine"), batch_id)
+            write_version(later_copies(places, earlier).select(*_COPIES.names), self._path("copies"), batch_id)
         finally:
-            judged.unpersist()
+            places.unpersist()
+        copies = read_version(spark, self._path("copies"), batch_id, _COPIES).select(*POSITION)
+        write_version(without(usable, copies).select(*schemas.PARSED_ENVELOPE.names), self._path("readings"), batch_id)
+        write_version(quarantined(judged), self._path("quarantine"), batch_id)
 
 
 def start_curation(raw_envelopes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:

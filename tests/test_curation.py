@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.operators.curate import judge_messages
+from fleetlens.operators.curate import judge_messages, without
 from fleetlens.plans import jobs
 from fleetlens.sources.lake import compact_lake, read_lake, write_lake
+from fleetlens.streaming import curation_job
 from fleetlens.streaming.curation_job import CuratedTelemetry
 from tests.builders import at, envelopes, iso
 
@@ -53,6 +54,26 @@ def test_copies_are_found_within_and_across_batches(spark, scratch):
     assert positions(tables.quarantine(spark)) == [(0, 1), (0, 7)]
 
 
+def test_texts_are_neither_shuffled_nor_kept(spark, scratch, monkeypatch):
+    plans, write = {}, curation_job.write_version
+
+    def noting_plans(rows, path, batch_id):
+        plans[os.path.basename(path)] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path, batch_id)
+
+    monkeypatch.setattr(curation_job, "write_version", noting_plans)
+    CuratedTelemetry(scratch).add(envelopes(spark, [raw("a"), raw("a"), "junk"]), 0)
+    for table in ("readings", "quarantine"):
+        assert "hashpartitioning" not in plans[table] and "InMemoryTableScan" not in plans[table]
+
+
+def test_many_copies_are_left_out_like_few(spark):
+    messages = spark.range(9).selectExpr("0 AS partition", "id AS offset", "'text' AS json")
+    copies = messages.where("offset % 3 = 2").select("partition", "offset")
+    assert positions(without(messages, copies)) == positions(without(messages, copies, few=1)) == [
+        (0, i) for i in (0, 1, 3, 4, 6, 7)]
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
 def test_a_captured_topic_is_accounted_for(spark, data_root, scratch, tables):
     folder = os.path.join(data_root, tables)
